@@ -81,11 +81,13 @@ def summarize(anchors: DataFrame, blocks: Sequence[Block], sources: Mapping[str,
     """One row per anchor with every block's aggregates and their empty values.
 
     ``keep`` lists anchor columns to carry into the result (default: the key).
+    Anchors sharing a key value pool their matches into one row, as a group-by
+    on the key does.
     """
     groups: dict[tuple, list[Block]] = {}
     for b in blocks:
         groups.setdefault(b.fuse_key(), []).append(b)
-    base = anchors.select(*dict.fromkeys([*(keep or anchor_key), *anchor_key]))
+    base = anchors.select(*dict.fromkeys([*(keep or anchor_key), *anchor_key])).distinct()
     keyed = anchors.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in anchor_key]))
     result = base
     for members in groups.values():

@@ -260,7 +260,7 @@ def valid_at(anchors: DataFrame, stay_intervals: DataFrame, kind: str, columns:
     match, and one row with nulls for an anchor without any."""
     iv = stay_intervals.where(F.col("kind") == kind).select("stay_id", "starttime", "endtime", *columns)
     keyed = anchors.select("stay_id", T)
-    matches = valid_at_join(keyed, iv, ["stay_id"], "starttime", "endtime", T).select("stay_id", T, *columns)
+    matches = valid_at_join(keyed.distinct(), iv, ["stay_id"], "starttime", "endtime", T).select("stay_id", T, *columns)
     return with_unmatched(keyed, matches, ["stay_id", T])
 
 
@@ -271,16 +271,19 @@ def sofa_at(anchors: DataFrame, stay_intervals: DataFrame) -> DataFrame:
 
 
 def nearest_height(anchors: DataFrame, stay_events: DataFrame) -> DataFrame:
-    """Height charted closest to T for the patient, before or after it."""
+    """Height charted closest to T for the patient, before or after it.
+
+    One row per anchor stay; anchors sharing a stay pool their candidates."""
     heights = stay_events.where(F.col("category") == "height").select("subject_id", "charttime", "amount")
     out = nearest_value(anchors.select("stay_id", "subject_id", T), heights, ["subject_id"], "charttime",
                         "amount", T, KEY, "height")
-    return out.select("stay_id", "height")
+    return out.select("stay_id", "height").distinct()
 
 
 def body_mass_index(weight, height):
     """``weight / (height / 100)^2``; null when either is null or height is 0."""
-    return safe_divide(weight, F.pow(height / F.lit(100.0), F.lit(2.0)))
+    metres = height / F.lit(100.0)
+    return safe_divide(weight, metres * metres)
 
 
 def weight_and_bmi(anchors: DataFrame, stay_intervals: DataFrame, stay_events: DataFrame) -> DataFrame:

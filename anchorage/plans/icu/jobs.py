@@ -35,26 +35,26 @@ def _blocks(spark: SparkSession, root: str, blocks: list, columns: list[str]) ->
 
 # --- stored stages -----------------------------------------------------------
 
-def store_procedure_events(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+def extubation_procedure_events(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """Stage 1 stored as ``in_extubation``, replacing earlier content."""
     store = store or default_store(spark)
     data = IcuData(spark, root)
     return store.write(data.in_extubation, "in_extubation")
 
 
-def store_cohort(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+def extubation_cohort(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """Stage 2 from the stored ``in_extubation``, stored as ``extubation_cohort``."""
     store = store or default_store(spark)
-    in_ext = store_procedure_events(spark, root, store)
+    in_ext = extubation_procedure_events(spark, root, store)
     data = IcuData(spark, root)
     cohort = stages.index_cohort(in_ext, data.read("admissions", ["hadm_id", "age"]))
     return store.write(cohort, "extubation_cohort")
 
 
-def store_labels(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+def extubation_outcome_labels(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """Stage 3 from the stored cohort and ``in_extubation``, stored as ``extubation_labels``."""
     store = store or default_store(spark)
-    cohort = store_cohort(spark, root, store)
+    cohort = extubation_cohort(spark, root, store)
     data = IcuData(spark, root)
     labels = stages.outcome_labels(cohort, store.read("in_extubation"), data.read("admissions"),
                                    data.read("ventilation_durations"))
