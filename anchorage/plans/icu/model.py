@@ -68,7 +68,7 @@ def out_of_fold_scores(rows: DataFrame, features: list[str]) -> DataFrame:
     for k in range(FOLDS):
         train = rows.where(F.col("fold") != k)
         test = rows.where(F.col("fold") == k)
-        model = _pipeline(features).fit(train)
+        model = _pipeline(_usable(train, features)).fit(train)
         parts.append(model.transform(test).select(
             "stay_id", "hadm_id", F.col("label").cast("int").alias("label"),
             vector_to_array("probability")[1].alias("score")))
