@@ -210,19 +210,33 @@ def invasive_ventilation_blocks() -> list[Block]:
 
 # --- sources ---------------------------------------------------------------
 
+class _Sources(dict):
+    """Source relations built on first use, so a job reads only the tables it needs."""
+
+    def __init__(self, factories: dict):
+        super().__init__()
+        self._factories = factories
+
+    def __missing__(self, name: str) -> DataFrame:
+        self[name] = self._factories[name]()
+        return self[name]
+
+
 def block_sources(read) -> dict[str, DataFrame]:
     """Source relations by name; ``read(name, columns)`` reads a study table."""
-    drugs = read("drug_intervals", ["stay_id", "subject_id", "drug_class", "drug", "starttime", "endtime"])
-    return {
-        "vital_signs": read("vital_signs"),
-        "lab_results": read("lab_results"),
-        "blood_gas": read("blood_gas"),
-        "ventilator_charting": read("ventilator_charting"),
-        "stay_events": read("stay_events", ["stay_id", "charttime", "category", "item", "amount", "flag"]),
+    def drugs():
+        return read("drug_intervals", ["stay_id", "subject_id", "drug_class", "drug", "starttime", "endtime"])
+
+    return _Sources({
+        "vital_signs": lambda: read("vital_signs"),
+        "lab_results": lambda: read("lab_results"),
+        "blood_gas": lambda: read("blood_gas"),
+        "ventilator_charting": lambda: read("ventilator_charting"),
+        "stay_events": lambda: read("stay_events", ["stay_id", "charttime", "category", "item", "amount", "flag"]),
         "drug_intervals": drugs,
-        "drug_endpoints": interval_endpoints(drugs, "starttime", "endtime"),
-        "ventilation_durations": read("ventilation_durations"),
-    }
+        "drug_endpoints": lambda: interval_endpoints(drugs(), "starttime", "endtime"),
+        "ventilation_durations": lambda: read("ventilation_durations"),
+    })
 
 
 def summarize_blocks(anchors: DataFrame, blocks: list[Block], sources: dict[str, DataFrame]) -> DataFrame:

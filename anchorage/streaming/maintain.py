@@ -41,10 +41,13 @@ PLACEHOLDER = "is_placeholder"
 
 PROCEDURE_COLUMNS = ["subject_id", "hadm_id", "stay_id", "itemid", "starttime"]
 VENTILATION_COLUMNS = ["stay_id", "starttime", "endtime", "ventilation_status"]
-VITAL_MEASURES = {"heart_rate": F.col("heart_rate"), "resp_rate": F.col("resp_rate"),
-                  "mbp": F.coalesce(F.col("mbp"), F.col("mbp_ni")), "sbp": F.coalesce(F.col("sbp"), F.col("sbp_ni")),
-                  "dbp": F.coalesce(F.col("dbp"), F.col("dbp_ni")), "temperature": F.col("temperature"),
-                  "spo2": F.col("spo2")}
+VITAL_MEASURES = ["heart_rate", "resp_rate", "mbp", "sbp", "dbp", "temperature", "spo2"]
+
+
+def _vital_readings() -> dict[str, Column]:
+    """Per-reading measures; pressures prefer the invasive value over the cuff."""
+    fallback = {"mbp": "mbp_ni", "sbp": "sbp_ni", "dbp": "dbp_ni"}
+    return {m: F.coalesce(F.col(m), F.col(fallback[m])) if m in fallback else F.col(m) for m in VITAL_MEASURES}
 
 
 def key_bucket(col: str, buckets: int = BUCKETS) -> Column:
@@ -241,7 +244,7 @@ def vital_means_handler(store: TableStore, anchors: DataFrame):
     keyed = anchors.select("stay_id", "subject_id", "extubate_time").withColumn(BUCKET, key_bucket("stay_id"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        readings = batch.select("subject_id", "charttime", *[e.alias(m) for m, e in VITAL_MEASURES.items()])
+        readings = batch.select("subject_id", "charttime", *[e.alias(m) for m, e in _vital_readings().items()])
         pairs = range_join(keyed.select("stay_id", "subject_id", "extubate_time"), readings, ["subject_id"],
                            "charttime", TimeWindow.lookback(LOOKBACK), "extubate_time")
         deltas = pairs.groupBy("stay_id").agg(*[
