@@ -138,25 +138,27 @@ def range_join(anchors: DataFrame, events: DataFrame, on: Mapping[str, str] | Se
     keys = _pairs(on)
     carry = [c for c in events.columns if c not in anchors.columns]
     needed = list(dict.fromkeys([*keys.values(), time, *carry]))
-    ev = events.select(*[F.col(c).alias(_EV + c) for c in needed]).where(F.col(_EV + time).isNotNull())
-    an = anchors
     t = F.col(_EV + time)
-    conds: list[Column] = []
+    a_extra: dict[str, Column] = {}
+    e_extra: dict[str, Column] = {}
     if window.lower is not None:
-        an = an.withColumn("__lo", shift_time(anchor_time, window.lower))
+        a_extra["__lo"] = shift_time(anchor_time, window.lower)
     if window.upper is not None:
-        an = an.withColumn("__hi", shift_time(anchor_time, window.upper))
+        a_extra["__hi"] = shift_time(anchor_time, window.upper)
     if window.bounded:
         width = bucket_hours or choose_bucket_hours(window)
-        an = an.withColumn("__b", F.explode(F.sequence(bucket_id("__lo", width), bucket_id("__hi", width))))
-        ev = ev.withColumn("__b", bucket_id(t, width))
-        conds.append(an["__b"] == ev["__b"])
+        a_extra["__b"] = F.explode(F.sequence(bucket_id(a_extra["__lo"], width), bucket_id(a_extra["__hi"], width)))
+        e_extra["__b"] = bucket_id(t, width)
     else:
         n = salts or UNBOUNDED_SALTS
         if n > 1:
-            an = an.withColumn("__s", F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
-            ev = ev.withColumn("__s", F.pmod(F.xxhash64(*[F.col(_EV + c) for c in needed]), F.lit(n)).cast("int"))
-            conds.append(an["__s"] == ev["__s"])
+            a_extra["__s"] = F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+            e_extra["__s"] = F.pmod(F.xxhash64(*[F.col(_EV + c) for c in needed]), F.lit(n)).cast("int")
+    an = anchors.select("*", *[e.alias(k) for k, e in a_extra.items()])
+    ev = events.where(F.col(time).isNotNull()).select(*[F.col(c).alias(_EV + c) for c in needed])
+    if e_extra:
+        ev = ev.select("*", *[e.alias(k) for k, e in e_extra.items()])
+    conds: list[Column] = [an[k] == ev[k] for k in e_extra]
     conds.extend(an[a] == ev[_EV + e] for a, e in keys.items())
     if window.lower is not None:
         conds.append(ev[_EV + time] >= an["__lo"] if window.lower_closed else ev[_EV + time] > an["__lo"])

@@ -19,6 +19,7 @@ from anchorage.plans.icu import blocks as B
 from anchorage.plans.icu.codes import IO_TIME_CAP_HOURS
 from anchorage.plans.icu.data import included, stay_anchors
 from anchorage.plans.icu.stages import LABEL_COLUMNS
+from anchorage.session import cut_lineage
 
 KEY_COLUMNS = ["subject_id", "hadm_id", "stay_id", "starttime", "endtime", "extubate_time"]
 OUTCOME_COLUMNS = LABEL_COLUMNS[2:]
@@ -83,8 +84,10 @@ def feature_table(cohort: DataFrame, labels: DataFrame, read) -> DataFrame:
     sofa = B.valid_at(anchors, stay_intervals, "sofa", B.SOFA_COLUMNS).drop(B.T)
     weight = B.valid_at(anchors, stay_intervals, "weight", ["weight"]).drop(B.T)
     height = B.nearest_height(anchors, stay_events)
-    summary = summarize(anchors, feature_blocks(), B.block_sources(read), B.KEY, B.T)
-    label_cols = labels.select("stay_id", *OUTCOME_COLUMNS)
+    # Both parts are anchor-sized; materialising them keeps the assembly plan small
+    # and means a lost executor does not recompute every block.
+    summary = cut_lineage(summarize(anchors, feature_blocks(), B.block_sources(read), B.KEY, B.T))
+    label_cols = cut_lineage(labels.select("stay_id", *OUTCOME_COLUMNS))
     out = (attrs.join(sofa, "stay_id", "left").join(weight, "stay_id", "left").join(height, "stay_id", "left")
            .join(summary, "stay_id", "left").join(label_cols, "stay_id", "left"))
     derived = {
