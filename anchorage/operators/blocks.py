@@ -61,7 +61,7 @@ def _or(conds: Sequence[Column]) -> Column:
 
 
 def summarize_group(anchors: DataFrame, events: DataFrame, blocks: Sequence[Block],
-                    anchor_key: Sequence[str], anchor_time: str) -> DataFrame:
+                    anchor_key: Sequence[str], anchor_time: str, broadcast: bool = False) -> DataFrame:
     """Aggregates of blocks sharing one join: one row per matched anchor key."""
     first = blocks[0]
     masks = [b.where for b in blocks]
@@ -71,16 +71,19 @@ def summarize_group(anchors: DataFrame, events: DataFrame, blocks: Sequence[Bloc
     match_cols = [a for a, _ in first.on]
     a_cols = list(dict.fromkeys([*anchor_key, *match_cols, anchor_time]))
     pairs = range_join(anchors.select(*a_cols), events, dict(first.on), first.time, first.window,
-                       anchor_time, salts=first.salts, residual=first.residual)
+                       anchor_time, salts=first.salts, residual=first.residual, broadcast_anchors=broadcast)
     exprs = [agg.expr(b.where if keep_mask else None) for b in blocks for agg in b.aggs]
     return pairs.groupBy(*anchor_key).agg(*exprs)
 
 
 def summarize(anchors: DataFrame, blocks: Sequence[Block], sources: Mapping[str, DataFrame],
-              anchor_key: Sequence[str], anchor_time: str, keep: Sequence[str] | None = None) -> DataFrame:
+              anchor_key: Sequence[str], anchor_time: str, keep: Sequence[str] | None = None,
+              broadcast: bool = False) -> DataFrame:
     """One row per anchor with every block's aggregates and their empty values.
 
-    ``keep`` lists anchor columns to carry into the result (default: the key).
+    ``keep`` lists anchor columns to carry into the result (default: the key);
+    ``broadcast`` ships the anchors to the event scans (only for anchors of a
+    checked small size).
     Anchors sharing a key value pool their matches into one row, as a group-by
     on the key does.
     """
@@ -92,7 +95,7 @@ def summarize(anchors: DataFrame, blocks: Sequence[Block], sources: Mapping[str,
     result = base
     for members in groups.values():
         events = sources[members[0].source]
-        summary = summarize_group(keyed, events, members, anchor_key, anchor_time)
+        summary = summarize_group(keyed, events, members, anchor_key, anchor_time, broadcast)
         result = result.join(summary, list(anchor_key), "left")
     finals = [agg.final() for b in blocks for agg in b.aggs]
     return result.select(*base.columns, *finals)

@@ -127,9 +127,14 @@ def lookup_join(anchors: DataFrame, dim: DataFrame, on: Mapping[str, str] | Sequ
 def range_join(anchors: DataFrame, events: DataFrame, on: Mapping[str, str] | Sequence[str],
                time: str, window: TimeWindow, anchor_time: str, *,
                bucket_hours: int | None = None, salts: int | None = None,
-               residual: Callable[[DataFrame], Column] | None = None) -> DataFrame:
+               residual: Callable[[DataFrame], Column] | None = None,
+               broadcast_anchors: bool = False) -> DataFrame:
     """Inner join of events to anchors on keys and a time window around T.
 
+    ``broadcast_anchors`` ships the anchor side to every task instead of
+    shuffling the events; pass it only when the anchors' size is known to be
+    small (see ``anchorage.session.fits_broadcast``).
+
     Returns one row per matching (anchor, event) pair with all anchor columns
     and the event columns (an event column named like an anchor column is
     dropped, so project the event side first).  ``residual`` is an extra
@@ -155,6 +160,8 @@ def range_join(anchors: DataFrame, events: DataFrame, on: Mapping[str, str] | Se
             a_extra["__s"] = F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
             e_extra["__s"] = F.pmod(F.xxhash64(*[F.col(_EV + c) for c in needed]), F.lit(n)).cast("int")
     an = anchors.select("*", *[e.alias(k) for k, e in a_extra.items()])
+    if broadcast_anchors:
+        an = F.broadcast(an)
     ev = events.where(F.col(time).isNotNull()).select(*[F.col(c).alias(_EV + c) for c in needed])
     if e_extra:
         ev = ev.select("*", *[e.alias(k) for k, e in e_extra.items()])

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from anchorage.plans.icu.stages import index_cohort, procedure_events
-from anchorage.session import cut_lineage
+from anchorage.session import cut_lineage, fits_broadcast
 from anchorage.sources.tables import Tables
 
 ANCHOR_COLUMNS = ["subject_id", "hadm_id", "stay_id", "extubate_time"]
@@ -51,3 +51,9 @@ class IcuData:
     @cached_property
     def anchors(self) -> DataFrame:
         return stay_anchors(self.cohort)
+
+    @cached_property
+    def broadcast_anchors(self) -> bool:
+        """Whether the anchors may be broadcast: only a materialised cohort of
+        counted, bounded size qualifies."""
+        return self.reuse and fits_broadcast(self.anchors)

@@ -64,7 +64,7 @@ def feature_blocks() -> list:
             *B.invasive_ventilation_blocks()]
 
 
-def feature_table(cohort: DataFrame, labels: DataFrame, read) -> DataFrame:
+def feature_table(cohort: DataFrame, labels: DataFrame, read, broadcast: bool = False) -> DataFrame:
     """Assemble the wide table from the stored cohort and labels.
 
     ``read(name, columns)`` reads a study table.  All included anchors appear,
@@ -86,7 +86,8 @@ def feature_table(cohort: DataFrame, labels: DataFrame, read) -> DataFrame:
     height = B.nearest_height(anchors, stay_events)
     # Both parts are anchor-sized; materialising them keeps the assembly plan small
     # and means a lost executor does not recompute every block.
-    summary = cut_lineage(summarize(anchors, feature_blocks(), B.block_sources(read), B.KEY, B.T))
+    summary = cut_lineage(summarize(anchors, feature_blocks(), B.block_sources(read), B.KEY, B.T,
+                                    broadcast=broadcast))
     label_cols = cut_lineage(labels.select("stay_id", *OUTCOME_COLUMNS))
     out = (attrs.join(sofa, "stay_id", "left").join(weight, "stay_id", "left").join(height, "stay_id", "left")
            .join(summary, "stay_id", "left").join(label_cols, "stay_id", "left"))

@@ -251,7 +251,7 @@ def extubation_feature_table(spark: SparkSession, root: str) -> DataFrame:
     data = IcuData(spark, root, reuse=True)
     labels = stages.outcome_labels(data.cohort, data.in_extubation, data.read("admissions"),
                                    data.read("ventilation_durations"))
-    return feature_table(data.cohort, labels, data.read)
+    return feature_table(data.cohort, labels, data.read, broadcast=data.broadcast_anchors)
 
 
 def feature_table_missingness(spark: SparkSession, root: str) -> DataFrame:

@@ -2,7 +2,11 @@
 
 import pytest
 
+from anchorage.operators.blocks import summarize
+from anchorage.plans.icu import blocks as B
 from anchorage.plans.icu import jobs
+from anchorage.plans.icu.data import IcuData
+from anchorage.plans.icu.features import feature_blocks
 
 JOBS = ["vital_sign_window_means", "sbt_history_features", "overlap_exposure_flags", "sofa_at_extubation",
         "nearest_height", "extubation_outcome_labels", "antibiotic_exposure_features", "lab_source_preference"]
@@ -27,9 +31,10 @@ def test_scans_read_only_needed_columns_and_push_filters(spark, data_dir):
     assert "wbc" not in scan[0] and "alt" not in scan[0]
 
 
-def test_feature_table_scans_each_event_source_once(spark, data_dir):
-    plan = _plan(jobs.extubation_feature_table(spark, f"{data_dir}/sf0.001"))
-    for table, expected in (("vital_signs.parquet", 1), ("lab_results.parquet", 1), ("blood_gas.parquet", 1),
-                            ("ventilator_charting.parquet", 1)):
+def test_feature_blocks_scan_each_event_source_once(spark, data_dir):
+    data = IcuData(spark, f"{data_dir}/sf0.001")
+    summary = summarize(data.anchors, feature_blocks(), B.block_sources(data.read), B.KEY, B.T)
+    plan = _plan(summary)
+    for table in ("vital_signs.parquet", "lab_results.parquet", "blood_gas.parquet", "ventilator_charting.parquet"):
         scans = [line for line in plan.splitlines() if "FileScan" in line and table in line]
-        assert len(scans) == expected, (table, len(scans))
+        assert len(scans) == 1, (table, len(scans))
