@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from anchorage.functions.time import rounded_elapsed
 from anchorage.functions.values import capped, prefer_source
+from anchorage.operators.assemble import assemble_features
 from anchorage.operators.blocks import summarize
 from anchorage.operators.temporal import lookup_join
 from anchorage.plans.icu import blocks as B
@@ -89,8 +90,8 @@ def feature_table(cohort: DataFrame, labels: DataFrame, read, broadcast: bool =
     summary = cut_lineage(summarize(anchors, feature_blocks(), B.block_sources(read), B.KEY, B.T,
                                     broadcast=broadcast))
     label_cols = cut_lineage(labels.select("stay_id", *OUTCOME_COLUMNS))
-    out = (attrs.join(sofa, "stay_id", "left").join(weight, "stay_id", "left").join(height, "stay_id", "left")
-           .join(summary, "stay_id", "left").join(label_cols, "stay_id", "left"))
+    parts = [(sofa, ["stay_id"]), (weight, ["stay_id"]), (height, ["stay_id"]), (summary, ["stay_id"]),
+             (label_cols, ["stay_id"])]
     derived = {
         "bmi": B.body_mass_index(F.col("weight"), F.col("height")),
         "io_time": capped(rounded_elapsed("intime", "extubate_time", "hour"), float(IO_TIME_CAP_HOURS)),
@@ -111,7 +112,7 @@ def feature_table(cohort: DataFrame, labels: DataFrame, read, broadcast: bool =
         if c in _ZERO_WHEN_MISSING:
             e = F.coalesce(e, F.lit(0))
         cols.append(e.alias(c))
-    return out.select(*cols)
+    return assemble_features(attrs, parts, cols)
 
 
 def missingness(features: DataFrame) -> DataFrame:
