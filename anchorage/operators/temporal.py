@@ -24,7 +24,6 @@ Scale notes
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce

@@ -10,7 +10,6 @@ history for breathing trials and ventilation.
 
 from __future__ import annotations
 
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -15,7 +15,7 @@ from anchorage.operators.sets import union_sources
 from anchorage.plans.icu import audits
 from anchorage.plans.icu import blocks as B
 from anchorage.plans.icu import stages
-from anchorage.plans.icu.codes import NIV_OR_HIGHFLOW_STATUSES, VASOPRESSORS
+from anchorage.plans.icu.codes import NIV_OR_HIGHFLOW_STATUSES
 from anchorage.plans.icu.data import IcuData, included
 from anchorage.plans.icu.features import feature_table, missingness
 from anchorage.sources.store import TableStore

@@ -5,7 +5,6 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from anchorage.plans.icu import jobs
-from anchorage.session import build_session
 
 
 def test_recent_success_flags_are_nested(spark, data_dir):

@@ -5,7 +5,6 @@ from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 from anchorage.operators.temporal import (TimeWindow, interval_endpoints, nearest_value, range_join,
                                           valid_at_join)

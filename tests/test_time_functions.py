@@ -1,6 +1,5 @@
 from datetime import datetime, timedelta
 
-from pyspark.sql import functions as F
 
 from anchorage.functions.time import bucket_id, rounded_elapsed, shift_time
 
