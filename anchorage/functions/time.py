@@ -26,7 +26,7 @@ def _col(c: Column | str) -> Column:
 
 
 def shift_time(t: Column | str, delta: timedelta) -> Column:
-    """``t`` moved by a signed day-time interval (F1)."""
+    """``t`` moved by a signed day-time interval."""
     micros = (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
     sign = 1 if micros >= 0 else -1
     micros = abs(micros)
@@ -44,12 +44,12 @@ def elapsed_us(start: Column | str, end: Column | str) -> Column:
 
 
 def elapsed(start: Column | str, end: Column | str, unit: str) -> Column:
-    """Signed fractional ``unit``s from ``start`` to ``end``, unrounded (F2)."""
+    """Signed fractional ``unit``s from ``start`` to ``end``, unrounded."""
     return elapsed_us(start, end) / F.lit(float(MICROS[unit]))
 
 
 def rounded_elapsed(start: Column | str, end: Column | str, unit: str, places: int = 4) -> Column:
-    """F2 rounded to ``places`` decimals, halves away from zero (F3)."""
+    """Elapsed time rounded to ``places`` decimals, halves away from zero."""
     step = MICROS[unit] // 10 ** places
     us = elapsed_us(start, end)
     shifted = F.abs(us) + F.lit(step // 2)
@@ -58,7 +58,7 @@ def rounded_elapsed(start: Column | str, end: Column | str, unit: str, places: i
 
 
 def time_gap(t1: Column | str, t2: Column | str) -> Column:
-    """Absolute distance in microseconds (F5)."""
+    """Absolute distance in microseconds."""
     return F.abs(elapsed_us(t1, t2))
 
 

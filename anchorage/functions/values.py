@@ -26,17 +26,17 @@ def exact_mean(c: Column | str, scale: int = SUM_SCALE) -> Column:
 
 
 def fill_default(c: Column | str, value) -> Column:
-    """A missing score or total becomes ``value`` (F6)."""
+    """A missing score or total becomes ``value``."""
     return F.coalesce(_col(c), F.lit(value))
 
 
 def prefer_source(primary: Column | str, backup: Column | str) -> Column:
-    """The primary value, else the backup (F7)."""
+    """The primary value, else the backup."""
     return F.coalesce(_col(primary), _col(backup))
 
 
 def capped(value: Column | str, cap) -> Column:
-    """The smaller of ``cap`` and ``value``; a null value gives ``cap`` (F4)."""
+    """The smaller of ``cap`` and ``value``; a null value gives ``cap``."""
     return F.least(F.lit(cap), _col(value))
 
 
@@ -46,5 +46,5 @@ def safe_divide(numerator: Column | str, denominator: Column | str) -> Column:
 
 
 def contains_keyword(c: Column | str, word: str) -> Column:
-    """Case-insensitive substring test (F9)."""
+    """Case-insensitive substring test."""
     return F.lower(_col(c)).contains(word.lower())

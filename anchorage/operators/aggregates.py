@@ -50,18 +50,18 @@ def _c(c: Column | str) -> Column:
 
 
 def window_mean(name: str, col: Column | str | None = None) -> Agg:
-    """A1: unweighted mean of the non-null values; null when none."""
+    """Unweighted mean of the non-null values; null when none."""
     src = _c(col or name)
     return Agg(name, lambda m: exact_mean(_m(src, m)))
 
 
 def fallback_mean(name: str, primary: str, backup: str) -> Agg:
-    """A2: per row the primary reading, else the backup, then the mean."""
+    """Per row the primary reading, else the backup, then the mean."""
     return Agg(name, lambda m: exact_mean(_m(F.coalesce(F.col(primary), F.col(backup)), m)))
 
 
 def valid_range_mean(name: str, col: str, lo: float, hi: float) -> Agg:
-    """A3: mean over values within ``[lo, hi]``; the row still counts elsewhere."""
+    """Mean over values within ``[lo, hi]``; the row still counts elsewhere."""
     v = F.col(col)
     return Agg(name, lambda m: exact_mean(_m(F.when(v.between(lo, hi), v), m)))
 
@@ -72,68 +72,68 @@ def filtered_mean(name: str, col: str, keep: Column) -> Agg:
 
 
 def window_min(name: str, col: str | None = None) -> Agg:
-    """A4: the lowest value; null when none."""
+    """The lowest value; null when none."""
     src = F.col(col or name)
     return Agg(name, lambda m: F.min(_m(src, m)))
 
 
 def window_total(name: str, col: str) -> Agg:
-    """A5: total of the non-null values; 0 when none."""
+    """Total of the non-null values; 0 when none."""
     return Agg(name, lambda m: exact_sum(_m(F.col(col), m)), empty=0.0, dtype="double")
 
 
 def category_total(name: str, category: str, value: str, amount: str) -> Agg:
-    """A6: total amount of rows whose category equals ``value`` exactly; 0 when none."""
+    """Total amount of rows whose category equals ``value`` exactly; 0 when none."""
     keep = F.col(category) == F.lit(value)
     return Agg(name, lambda m: exact_sum(_m(F.when(keep, F.col(amount)), m)), empty=0.0, dtype="double")
 
 
 def success_count(name: str, flag: str) -> Agg:
-    """A7: number of successes (sum of a 0/1 flag); 0 when none."""
+    """Number of successes (sum of a 0/1 flag); 0 when none."""
     return Agg(name, lambda m: F.sum(_m(F.col(flag), m)), empty=0, dtype="bigint")
 
 
 def failure_count(name: str, flag: str) -> Agg:
-    """A7: number of failures (sum of 1 - flag); a null flag counts as neither."""
+    """Number of failures (sum of 1 - flag); a null flag counts as neither."""
     return Agg(name, lambda m: F.sum(_m(F.lit(1) - F.col(flag), m)), empty=0, dtype="bigint")
 
 
 def horizon_flag(name: str, flag: str, time: str, anchor_time: str, hours: int) -> Agg:
-    """A8: 1 if some row at or after T - hours has flag 1, else 0."""
+    """1 if some row at or after T - hours has flag 1, else 0."""
     recent = F.col(time) >= shift_time(anchor_time, -timedelta(hours=hours))
     return Agg(name, lambda m: F.max(_m(F.when(recent, F.col(flag)).otherwise(F.lit(0)), m)),
                empty=0, dtype="int")
 
 
 def exposure_flag(name: str) -> Agg:
-    """A9: 1 if any event matched the anchor, else 0 (a semi-join kept as a column)."""
+    """1 if any event matched the anchor, else 0 (a semi-join kept as a column)."""
     return Agg(name, lambda m: F.max(_m(F.lit(1), m)), empty=0, dtype="int")
 
 
 def distinct_count(name: str, col: str) -> Agg:
-    """A10: exact, case-sensitive number of distinct non-null values; 0 when none."""
+    """Exact, case-sensitive number of distinct non-null values; 0 when none."""
     return Agg(name, lambda m: F.count_distinct(_m(F.col(col), m)), empty=0, dtype="bigint")
 
 
 def keyword_flag(name: str, col: str, word: str) -> Agg:
-    """A11: 1 if some value contains ``word`` ignoring case, else 0."""
+    """1 if some value contains ``word`` ignoring case, else 0."""
     hit = F.when(contains_keyword(col, word), F.lit(1)).otherwise(F.lit(0))
     return Agg(name, lambda m: F.max(_m(hit, m)), empty=0, dtype="int")
 
 
 def first_time(name: str, col: str) -> Agg:
-    """A12: the earliest time; null when none."""
+    """The earliest time; null when none."""
     return Agg(name, lambda m: F.min(_m(F.col(col), m)))
 
 
 def total_duration(name: str, start: str, end: str, unit: str) -> Agg:
-    """A13: sum of interval lengths in ``unit``, unclipped and unrounded; rows
+    """Sum of interval lengths in ``unit``, unclipped and unrounded; rows
     with a null end are skipped; null when nothing counts."""
     us = elapsed_us(start, end)
     return Agg(name, lambda m: F.sum(_m(us, m)) / F.lit(float(MICROS[unit])), dtype="double")
 
 
 def clipped_duration(name: str, start: str, end: str, anchor_time: str, unit: str) -> Agg:
-    """A14: sum of interval lengths cut off at T (a null end counts as T)."""
+    """Sum of interval lengths cut off at T (a null end counts as T)."""
     us = elapsed_us(start, F.least(F.col(end), F.col(anchor_time)))
     return Agg(name, lambda m: F.sum(_m(us, m)) / F.lit(float(MICROS[unit])), dtype="double")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 
 def assemble_features(anchors: DataFrame, parts: Sequence[tuple[DataFrame, Sequence[str]]],
                       columns: Sequence[Column | str]) -> DataFrame:
-    """Left-join each ``(part, keys)`` to the anchors, then select ``columns`` (J11).
+    """Left-join each ``(part, keys)`` to the anchors, then select ``columns``.
 
     Parts are summaries with one row per key (or validity lookups that may
     repeat an anchor on purpose); joining many parts on the same key reuses the

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 def event_rank(df: DataFrame, key: Sequence[str], time: str, out: str = "rank") -> DataFrame:
     """Rank of each row by time within its key; ties share a rank and leave a
-    gap, null times last; rows with a null key form one group (W1)."""
+    gap, null times last; rows with a null key form one group."""
     w = Window.partitionBy(*key).orderBy(F.col(time).asc_nulls_last())
     return df.withColumn(out, F.rank().over(w).cast("bigint"))
 
 
 def top1_per_group(df: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Exactly one row per key: the first by ``order`` (W2).
+    """Exactly one row per key: the first by ``order``.
 
     Spark plans the filter on ``row_number() == 1`` as a group limit, so each
     partition keeps only its current best row per key before the sort finishes.

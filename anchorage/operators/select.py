@@ -13,32 +13,32 @@ from anchorage.functions.time import shift_time
 
 
 def project_rename(df: DataFrame, mapping: Mapping[str, str | Column]) -> DataFrame:
-    """Select and rename: ``{output name: input column or expression}`` (P1)."""
+    """Select and rename: ``{output name: input column or expression}``."""
     return df.select(*[(F.col(v) if isinstance(v, str) else v).alias(k) for k, v in mapping.items()])
 
 
 def filter_code_set(df: DataFrame, col: str, codes: Sequence) -> DataFrame:
-    """Rows whose code is in ``codes``; null codes drop (P2)."""
+    """Rows whose code is in ``codes``; null codes drop."""
     return df.where(F.col(col).isin(list(codes)))
 
 
 def filter_equals(df: DataFrame, col: str, value) -> DataFrame:
-    """Rows whose column equals ``value`` exactly (P3)."""
+    """Rows whose column equals ``value`` exactly."""
     return df.where(F.col(col) == F.lit(value))
 
 
 def decode_codes(col: str, mapping: Mapping) -> Column:
-    """The label of each code, null for codes not in ``mapping`` (P4)."""
+    """The label of each code, null for codes not in ``mapping``."""
     pairs = [F.lit(x) for kv in mapping.items() for x in kv]
     return F.try_element_at(F.create_map(*pairs), F.col(col))
 
 
 def anchor_window(df: DataFrame, time: str, lookback: timedelta,
                   start: str = "starttime", end: str = "endtime") -> DataFrame:
-    """Adds ``start = T - lookback`` and ``end = T`` (P5)."""
+    """Adds ``start = T - lookback`` and ``end = T``."""
     return df.withColumns({start: shift_time(time, -lookback), end: F.col(time)})
 
 
 def exclusion_flag(rules: Sequence[Column]) -> Column:
-    """1 if any rule is true, else 0; a rule that is unknown does not exclude (P6)."""
+    """1 if any rule is true, else 0; a rule that is unknown does not exclude."""
     return F.when(reduce(lambda a, b: a | b, rules), F.lit(1)).otherwise(F.lit(0)).cast("int")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 
 def distinct_events(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """One row per distinct value of ``cols``; nulls count as equal (U1).
+    """One row per distinct value of ``cols``; nulls count as equal.
 
     Runs as a hash aggregate with map-side combining, so repeated rows collapse
     before the shuffle.
@@ -18,6 +18,6 @@ def distinct_events(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def union_sources(dfs: Sequence[DataFrame], cols: Sequence[str]) -> DataFrame:
-    """A deduplicating union of several sources over ``cols`` (U2)."""
+    """A deduplicating union of several sources over ``cols``."""
     parts = [d.select(*cols) for d in dfs]
     return reduce(lambda a, b: a.unionByName(b), parts).distinct()

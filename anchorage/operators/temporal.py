@@ -61,22 +61,22 @@ class TimeWindow:
 
     @staticmethod
     def lookback(length: timedelta) -> "TimeWindow":
-        """``[T - length, T)``: the anchor's own lookback window (J2, J3)."""
+        """``[T - length, T)``: the anchor's own lookback window."""
         return TimeWindow(-length, timedelta(0), True, False)
 
     @staticmethod
     def history(until: timedelta = timedelta(0)) -> "TimeWindow":
-        """``(-inf, T + until)``: everything strictly before (J5)."""
+        """``(-inf, T + until)``: everything strictly before."""
         return TimeWindow(None, until, True, False)
 
     @staticmethod
     def horizon(length: timedelta) -> "TimeWindow":
-        """``(T, T + length]``: follow-up up to a horizon (J6)."""
+        """``(T, T + length]``: follow-up up to a horizon."""
         return TimeWindow(timedelta(0), length, False, True)
 
     @staticmethod
     def followup() -> "TimeWindow":
-        """``[T, inf)``: everything at or after T (J7)."""
+        """``[T, inf)``: everything at or after T."""
         return TimeWindow(timedelta(0), None, True, False)
 
     @property
@@ -108,7 +108,7 @@ def _pairs(on: Mapping[str, str] | Sequence[str]) -> dict[str, str]:
 
 def lookup_join(anchors: DataFrame, dim: DataFrame, on: Mapping[str, str] | Sequence[str],
                 columns: Sequence[str] | Mapping[str, str]) -> DataFrame:
-    """Left equi-join attaching attribute columns of a dimension table (J1).
+    """Left equi-join attaching attribute columns of a dimension table.
 
     ``columns`` lists dimension columns to attach, or maps new names to them.
     Anchors without a dimension row get nulls; a repeated dimension key repeats
@@ -180,7 +180,7 @@ def range_join(anchors: DataFrame, events: DataFrame, on: Mapping[str, str] | Se
 def interval_endpoints(intervals: DataFrame, start: str, end: str, point: str = "point") -> DataFrame:
     """One row per non-null endpoint of each interval, the time in ``point``.
 
-    An endpoint join (J8) is a point range join over these rows: an interval
+    An endpoint join is a point range join over these rows: an interval
     counts when its start or its end lies in the window.  An interval with both
     ends inside appears twice, which changes no flag or distinct count.
     """
@@ -192,7 +192,7 @@ def interval_endpoints(intervals: DataFrame, start: str, end: str, point: str =
 def valid_at_join(anchors: DataFrame, intervals: DataFrame, on: Mapping[str, str] | Sequence[str],
                   start: str, end: str, anchor_time: str, *, bucket_hours: int = 24,
                   max_buckets: int = MAX_INTERVAL_BUCKETS, salts: int | None = None) -> DataFrame:
-    """Inner point-in-time join: intervals with ``start < T <= end`` (J9).
+    """Inner point-in-time join: intervals with ``start < T <= end``.
 
     Not deduplicated: overlapping intervals give one row each.  Intervals
     spanning at most ``max_buckets`` buckets are repeated per bucket and meet
@@ -235,7 +235,7 @@ def with_unmatched(anchors: DataFrame, matches: DataFrame, keys: Sequence[str])
 def nearest_value(anchors: DataFrame, events: DataFrame, on: Mapping[str, str] | Sequence[str],
                   time: str, value: str, anchor_time: str, group_keys: Sequence[str],
                   out: str, *, salts: int | None = None) -> DataFrame:
-    """The value of the event closest in time to T, before or after it (J10, W2).
+    """The value of the event closest in time to T, before or after it.
 
     Candidates are all events with the anchor's key.  The winner has the smallest
     absolute time gap; events with a null time come after all others; ties go to
