@@ -2,8 +2,8 @@
 
 Differences are taken in whole microseconds with ``timestamp_diff`` so that no
 time-zone or daylight-saving rule enters, and rounding of elapsed time is done
-in exact integer arithmetic: halves round away from zero, as the study's
-``round(numeric, 4)`` does, with no floating-point double rounding.
+in exact integer arithmetic: halves round away from zero, with no
+floating-point double rounding.
 """
 
 from __future__ import annotations

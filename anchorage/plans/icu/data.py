@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import OrderedDict
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,29 @@ from anchorage.session import cut_lineage, fits_broadcast
 from anchorage.sources.tables import Tables
 
 ANCHOR_COLUMNS = ["subject_id", "hadm_id", "stay_id", "extubate_time"]
+COHORT_INPUTS = ["procedureevents", "admissions"]
+# Materialised cohorts of this process, by session, folder and input fingerprint.
+_SHARED_COHORTS: "OrderedDict[tuple, DataFrame]" = OrderedDict()
+_SHARED_LIMIT = 8
+
+
+def shared_cohort(spark: SparkSession, tables: Tables) -> DataFrame:
+    """The cohort of ``tables``, materialised once per session and input state.
+
+    Jobs of one session that read the same, unchanged inputs reuse the stored
+    (checkpointed) cohort instead of rebuilding it; a rewritten input file
+    changes the fingerprint and the cohort is rebuilt.
+    """
+    key = (spark.sparkContext.applicationId, tables.root, tables.fingerprint(COHORT_INPUTS))
+    if key in _SHARED_COHORTS:
+        _SHARED_COHORTS.move_to_end(key)
+        return _SHARED_COHORTS[key]
+    cohort = cut_lineage(index_cohort(procedure_events(tables.read("procedureevents")),
+                                      tables.read("admissions", ["hadm_id", "age"])))
+    _SHARED_COHORTS[key] = cohort
+    while len(_SHARED_COHORTS) > _SHARED_LIMIT:
+        _SHARED_COHORTS.popitem(last=False)
+    return cohort
 
 
 def included(cohort: DataFrame) -> DataFrame:
@@ -25,10 +49,11 @@ def stay_anchors(cohort: DataFrame) -> DataFrame:
 
 
 class IcuData:
-    """Reads the study tables from one folder and derives the cohort in-plan.
+    """Reads the study tables from one folder and provides the derived cohort.
 
-    ``reuse=True`` materialises the cohort once (checkpoint folder or persist),
-    for jobs that read it many times.
+    The cohort is materialised once per session and input state (see
+    ``shared_cohort``); ``reuse=True`` marks jobs that read it many times and
+    may broadcast it when its counted size allows.
     """
 
     def __init__(self, spark: SparkSession, root: str, reuse: bool = False):
@@ -45,8 +70,7 @@ class IcuData:
 
     @cached_property
     def cohort(self) -> DataFrame:
-        co = index_cohort(self.in_extubation, self.read("admissions", ["hadm_id", "age"]))
-        return cut_lineage(co) if self.reuse else co
+        return shared_cohort(self.spark, self.tables)
 
     @cached_property
     def anchors(self) -> DataFrame:

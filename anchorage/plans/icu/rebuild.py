@@ -12,7 +12,6 @@ inputs rebuild from scratch.
 
 from __future__ import annotations
 
-import hashlib
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 
 from anchorage.plans.icu import stages
 from anchorage.plans.icu.features import feature_table
-from anchorage.sources.store import TableStore, _hadoop_path
+from anchorage.sources.store import TableStore
 from anchorage.sources.tables import Tables
 
 STORE_DATABASE = "extubation"
@@ -31,17 +30,7 @@ INPUTS = ["procedureevents", "patients", "admissions", "icustays", "vital_signs"
 
 def input_fingerprint(spark: SparkSession, tables: Tables) -> str:
     """Hash of the input files' paths, sizes and modification times (metadata only)."""
-    parts = []
-    for name in INPUTS:
-        fs, path = _hadoop_path(spark, tables.path(name))
-        if not fs.exists(path):
-            parts.append(f"{name}:missing")
-            continue
-        files = fs.listFiles(path, True)
-        while files.hasNext():
-            st = files.next()
-            parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
-    return hashlib.sha256("\n".join(sorted(parts)).encode()).hexdigest()[:16]
+    return tables.fingerprint(INPUTS)
 
 
 def _marker(stage: str) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from anchorage.functions.time import rounded_elapsed
 from anchorage.operators.aggregates import first_time, total_duration
-from anchorage.operators.rank import event_rank
+from anchorage.operators.rank import spread_rank
 from anchorage.operators.select import (anchor_window, decode_codes, exclusion_flag, filter_code_set,
                                         filter_equals)
 from anchorage.operators.sets import distinct_events
@@ -38,7 +38,8 @@ def procedure_events(procedureevents: DataFrame) -> DataFrame:
 def index_cohort(in_extubation: DataFrame, ages: DataFrame) -> DataFrame:
     """Stage 2: one anchor per distinct extubation, ranked within its admission.
 
-    ``ext_num`` is the rank by time within ``hadm_id`` (ties share a rank);
+    ``ext_num`` is the rank by time within ``hadm_id`` (ties share a rank),
+    computed over range partitions so no admission gathers in one task;
     ``excluded`` is 1 for patients under 18 or for later extubations of an
     admission, and a missing age alone never excludes.  Excluded rows are kept.
     ``ages`` has ``hadm_id, age``.
@@ -47,7 +48,7 @@ def index_cohort(in_extubation: DataFrame, ages: DataFrame) -> DataFrame:
         filter_equals(in_extubation, "procedure", EXTUBATION)
         .select("subject_id", "hadm_id", "stay_id", F.col("charttime").alias("extubate_time")),
         ["subject_id", "hadm_id", "stay_id", "extubate_time"])
-    ranked = event_rank(ext, ["hadm_id"], "extubate_time", "ext_num")
+    ranked = spread_rank(ext, ["hadm_id"], "extubate_time", "ext_num")
     aged = lookup_join(ranked, ages, ["hadm_id"], ["age"])
     windowed = anchor_window(aged, "extubate_time", LOOKBACK)
     flag = exclusion_flag([F.col("age") < MIN_AGE, F.col("ext_num") > 1])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from anchorage.sources.schemas import SCHEMAS
@@ -31,3 +33,23 @@ class Tables:
         return df.select(*columns) if columns else df
 
     __call__ = read
+
+    def fingerprint(self, names: list[str]) -> str:
+        """Hash of the named tables' file paths, sizes and modification times.
+
+        Metadata only (a file listing); any rewrite of an input changes it.
+        """
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        parts = []
+        for name in names:
+            path = jvm.org.apache.hadoop.fs.Path(self.path(name))
+            fs = path.getFileSystem(conf)
+            if not fs.exists(path):
+                parts.append(f"{name}:missing")
+                continue
+            files = fs.listFiles(path, True)
+            while files.hasNext():
+                st = files.next()
+                parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+        return hashlib.sha256("\n".join(sorted(parts)).encode()).hexdigest()[:16]

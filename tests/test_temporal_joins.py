@@ -115,3 +115,19 @@ def test_nearest_value_ties_and_nulls(spark):
     got = {r["stay"]: r["height"] for r in
            nearest_value(anchors, events, ["subject"], "ct", "h", "t", ["stay"], "height").collect()}
     assert got == {1: 170.0, 2: 180.0, 3: 155.0}
+
+
+def test_spread_rank_equals_window_rank_with_a_hot_key(spark):
+    from anchorage.operators.rank import event_rank, rank_within, spread_rank
+    rnd = random.Random(5)
+    rows = []
+    for i in range(2000):
+        k = 1 if rnd.random() < 0.4 else (None if rnd.random() < 0.02 else rnd.randrange(30))
+        t = None if rnd.random() < 0.02 else BASE + timedelta(hours=rnd.randrange(300))
+        rows.append((i, k, t))
+    df = spark.createDataFrame(rows, "id long, k long, t timestamp_ntz")
+    expected = Counter(tuple(r) for r in event_rank(df, ["k"], "t", "r").collect())
+    for n in (1, 4, 16):
+        assert Counter(tuple(r) for r in spread_rank(df, ["k"], "t", "r", partitions=n).collect()) == expected
+    assert Counter(tuple(r) for r in rank_within(df, ["k"], "t", "r", max_group_rows=10).collect()) == expected
+    assert Counter(tuple(r) for r in rank_within(df, ["k"], "t", "r").collect()) == expected
