@@ -5,135 +5,193 @@ several feature blocks share one source and one join, each block's event filter
 becomes a mask on its own aggregates, so one scan and one join serve them all.
 ``empty`` is the final value for an anchor with no counted row (None = null).
 
-Means and sums use exact decimal summation (see ``anchorage.functions.values``),
-so results do not depend on partitioning.  All aggregates are algebraic, so
-Spark computes them as partial aggregates before the shuffle.
+Aggregates and masks are written as Spark SQL expression text and turned into
+columns by one ``F.expr`` call each, which keeps building plans with a hundred
+aggregates cheap on the driver.
+
+Means and sums use exact decimal summation, so results do not depend on
+partitioning.  All aggregates are algebraic, so Spark computes them as partial
+aggregates before the shuffle.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import timedelta
 from typing import Any, Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from anchorage.functions.time import MICROS, elapsed_us, shift_time
-from anchorage.functions.values import contains_keyword, exact_mean, exact_sum
+from anchorage.functions.time import MICROS
+from anchorage.functions.values import SUM_SCALE
+
+
+def sql_name(name: str) -> str:
+    """A column name quoted for Spark SQL."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_literal(value: Any) -> str:
+    """A Python value as a Spark SQL literal."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, bool):
+        return "TRUE" if value else "FALSE"
+    if isinstance(value, float):
+        return repr(value) + "D"
+    if isinstance(value, int):
+        return repr(value)
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def equals(column: str, value: Any) -> str:
+    """Mask text: ``column`` equals ``value`` exactly."""
+    return f"{sql_name(column)} = {sql_literal(value)}"
+
+
+def one_of(column: str, values) -> str:
+    """Mask text: ``column`` is one of ``values`` (nulls never match)."""
+    return f"{sql_name(column)} IN ({', '.join(sql_literal(v) for v in values)})"
+
+
+def below(column: str, limit: float) -> str:
+    """Mask text: ``column`` is strictly below ``limit``."""
+    return f"{sql_name(column)} < {sql_literal(limit)}"
 
 
 @dataclass(frozen=True, eq=False)
 class Agg:
     name: str
-    build: Callable[[Column | None], Column]
+    build: Callable[[str | None], str]
     empty: Any = None
     dtype: str | None = None
 
-    def expr(self, mask: Column | None = None) -> Column:
+    def sql(self, mask: str | None = None) -> str:
         e = self.build(mask)
-        return (e.cast(self.dtype) if self.dtype else e).alias(self.name)
+        return f"CAST({e} AS {self.dtype})" if self.dtype else e
+
+    def expr(self, mask: str | None = None) -> Column:
+        return F.expr(self.sql(mask)).alias(self.name)
 
     def final(self) -> Column:
-        c = F.col(self.name)
+        c = sql_name(self.name)
         if self.empty is not None:
-            c = F.coalesce(c, F.lit(self.empty))
-        return (c.cast(self.dtype) if self.dtype else c).alias(self.name)
+            c = f"coalesce({c}, {sql_literal(self.empty)})"
+        if self.dtype:
+            c = f"CAST({c} AS {self.dtype})"
+        return F.expr(c).alias(self.name)
+
+
+def _m(value: str, mask: str | None) -> str:
+    return value if mask is None else f"CASE WHEN {mask} THEN {value} END"
+
+
+def _mean(value: str) -> str:
+    dec = f"CAST({value} AS DECIMAL(38,{SUM_SCALE}))"
+    return f"try_divide(CAST(sum({dec}) AS DOUBLE), CAST(count({value}) AS DOUBLE))"
 
 
-def _m(value: Column, mask: Column | None) -> Column:
-    return value if mask is None else F.when(mask, value)
+def _sum(value: str) -> str:
+    return f"CAST(sum(CAST({value} AS DECIMAL(38,{SUM_SCALE}))) AS DOUBLE)"
 
 
-def _c(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def _us(start: str, end: str) -> str:
+    return f"timestampdiff(MICROSECOND, {start}, {end})"
 
 
-def window_mean(name: str, col: Column | str | None = None) -> Agg:
+def window_mean(name: str, col: str | None = None) -> Agg:
     """Unweighted mean of the non-null values; null when none."""
-    src = _c(col or name)
-    return Agg(name, lambda m: exact_mean(_m(src, m)))
+    src = sql_name(col or name)
+    return Agg(name, lambda m: _mean(_m(src, m)))
 
 
 def fallback_mean(name: str, primary: str, backup: str) -> Agg:
     """Per row the primary reading, else the backup, then the mean."""
-    return Agg(name, lambda m: exact_mean(_m(F.coalesce(F.col(primary), F.col(backup)), m)))
+    v = f"coalesce({sql_name(primary)}, {sql_name(backup)})"
+    return Agg(name, lambda m: _mean(_m(v, m)))
 
 
 def valid_range_mean(name: str, col: str, lo: float, hi: float) -> Agg:
     """Mean over values within ``[lo, hi]``; the row still counts elsewhere."""
-    v = F.col(col)
-    return Agg(name, lambda m: exact_mean(_m(F.when(v.between(lo, hi), v), m)))
+    c = sql_name(col)
+    v = f"CASE WHEN {c} BETWEEN {sql_literal(lo)} AND {sql_literal(hi)} THEN {c} END"
+    return Agg(name, lambda m: _mean(_m(v, m)))
 
 
-def filtered_mean(name: str, col: str, keep: Column) -> Agg:
-    """Mean over values of rows passing ``keep`` (a join filter kept per block)."""
-    return Agg(name, lambda m: exact_mean(_m(F.when(keep, F.col(col)), m)))
+def filtered_mean(name: str, col: str, keep: str) -> Agg:
+    """Mean over values of rows passing the mask text ``keep``."""
+    v = f"CASE WHEN {keep} THEN {sql_name(col)} END"
+    return Agg(name, lambda m: _mean(_m(v, m)))
 
 
 def window_min(name: str, col: str | None = None) -> Agg:
     """The lowest value; null when none."""
-    src = F.col(col or name)
-    return Agg(name, lambda m: F.min(_m(src, m)))
+    src = sql_name(col or name)
+    return Agg(name, lambda m: f"min({_m(src, m)})")
 
 
 def window_total(name: str, col: str) -> Agg:
     """Total of the non-null values; 0 when none."""
-    return Agg(name, lambda m: exact_sum(_m(F.col(col), m)), empty=0.0, dtype="double")
+    src = sql_name(col)
+    return Agg(name, lambda m: _sum(_m(src, m)), empty=0.0, dtype="double")
 
 
 def category_total(name: str, category: str, value: str, amount: str) -> Agg:
     """Total amount of rows whose category equals ``value`` exactly; 0 when none."""
-    keep = F.col(category) == F.lit(value)
-    return Agg(name, lambda m: exact_sum(_m(F.when(keep, F.col(amount)), m)), empty=0.0, dtype="double")
+    v = f"CASE WHEN {equals(category, value)} THEN {sql_name(amount)} END"
+    return Agg(name, lambda m: _sum(_m(v, m)), empty=0.0, dtype="double")
 
 
 def success_count(name: str, flag: str) -> Agg:
     """Number of successes (sum of a 0/1 flag); 0 when none."""
-    return Agg(name, lambda m: F.sum(_m(F.col(flag), m)), empty=0, dtype="bigint")
+    f = sql_name(flag)
+    return Agg(name, lambda m: f"sum({_m(f, m)})", empty=0, dtype="bigint")
 
 
 def failure_count(name: str, flag: str) -> Agg:
     """Number of failures (sum of 1 - flag); a null flag counts as neither."""
-    return Agg(name, lambda m: F.sum(_m(F.lit(1) - F.col(flag), m)), empty=0, dtype="bigint")
+    v = f"1 - {sql_name(flag)}"
+    return Agg(name, lambda m: f"sum({_m(v, m)})", empty=0, dtype="bigint")
 
 
 def horizon_flag(name: str, flag: str, time: str, anchor_time: str, hours: int) -> Agg:
     """1 if some row at or after T - hours has flag 1, else 0."""
-    recent = F.col(time) >= shift_time(anchor_time, -timedelta(hours=hours))
-    return Agg(name, lambda m: F.max(_m(F.when(recent, F.col(flag)).otherwise(F.lit(0)), m)),
-               empty=0, dtype="int")
+    v = (f"CASE WHEN {sql_name(time)} >= {sql_name(anchor_time)} - INTERVAL {int(hours)} HOURS "
+         f"THEN {sql_name(flag)} ELSE 0 END")
+    return Agg(name, lambda m: f"max({_m(v, m)})", empty=0, dtype="int")
 
 
 def exposure_flag(name: str) -> Agg:
     """1 if any event matched the anchor, else 0 (a semi-join kept as a column)."""
-    return Agg(name, lambda m: F.max(_m(F.lit(1), m)), empty=0, dtype="int")
+    return Agg(name, lambda m: f"max({_m('1', m)})", empty=0, dtype="int")
 
 
 def distinct_count(name: str, col: str) -> Agg:
     """Exact, case-sensitive number of distinct non-null values; 0 when none."""
-    return Agg(name, lambda m: F.count_distinct(_m(F.col(col), m)), empty=0, dtype="bigint")
+    src = sql_name(col)
+    return Agg(name, lambda m: f"count(DISTINCT {_m(src, m)})", empty=0, dtype="bigint")
 
 
 def keyword_flag(name: str, col: str, word: str) -> Agg:
     """1 if some value contains ``word`` ignoring case, else 0."""
-    hit = F.when(contains_keyword(col, word), F.lit(1)).otherwise(F.lit(0))
-    return Agg(name, lambda m: F.max(_m(hit, m)), empty=0, dtype="int")
+    v = f"CASE WHEN contains(lower({sql_name(col)}), {sql_literal(word.lower())}) THEN 1 ELSE 0 END"
+    return Agg(name, lambda m: f"max({_m(v, m)})", empty=0, dtype="int")
 
 
 def first_time(name: str, col: str) -> Agg:
     """The earliest time; null when none."""
-    return Agg(name, lambda m: F.min(_m(F.col(col), m)))
+    src = sql_name(col)
+    return Agg(name, lambda m: f"min({_m(src, m)})")
 
 
 def total_duration(name: str, start: str, end: str, unit: str) -> Agg:
     """Sum of interval lengths in ``unit``, unclipped and unrounded; rows
     with a null end are skipped; null when nothing counts."""
-    us = elapsed_us(start, end)
-    return Agg(name, lambda m: F.sum(_m(us, m)) / F.lit(float(MICROS[unit])), dtype="double")
+    us = _us(sql_name(start), sql_name(end))
+    return Agg(name, lambda m: f"sum({_m(us, m)}) / {sql_literal(float(MICROS[unit]))}", dtype="double")
 
 
 def clipped_duration(name: str, start: str, end: str, anchor_time: str, unit: str) -> Agg:
     """Sum of interval lengths cut off at T (a null end counts as T)."""
-    us = elapsed_us(start, F.least(F.col(end), F.col(anchor_time)))
-    return Agg(name, lambda m: F.sum(_m(us, m)) / F.lit(float(MICROS[unit])), dtype="double")
+    us = _us(sql_name(start), f"least({sql_name(end)}, {sql_name(anchor_time)})")
+    return Agg(name, lambda m: f"sum({_m(us, m)}) / {sql_literal(float(MICROS[unit]))}", dtype="double")

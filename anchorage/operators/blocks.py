@@ -1,7 +1,7 @@
 """Feature blocks: a declared summary of one event source around each anchor.
 
 A ``Block`` names its source, how it matches anchors (key equality and time
-window), an optional row filter and its aggregates.  ``summarize`` turns a list
+window), an optional row filter (Spark SQL text) and its aggregates.  ``summarize`` turns a list
 of blocks into one row per anchor:
 
 1. blocks that share source, keys, time column and window are fused: the
@@ -38,7 +38,7 @@ class Block:
     time: str
     window: TimeWindow
     aggs: tuple[Agg, ...]
-    where: Column | None = None
+    where: str | None = None
     residual: Callable[[DataFrame], Column] | None = None
     salts: int | None = None
     options: dict = field(default_factory=dict)
@@ -50,14 +50,14 @@ class Block:
 
 
 def block(name: str, source: str, on: Mapping[str, str] | Sequence[str], time: str,
-          window: TimeWindow, aggs: Sequence[Agg], where: Column | None = None,
+          window: TimeWindow, aggs: Sequence[Agg], where: str | None = None,
           residual: Callable[[DataFrame], Column] | None = None, salts: int | None = None) -> Block:
     keys = tuple(dict(on).items()) if isinstance(on, Mapping) else tuple((c, c) for c in on)
     return Block(name, source, keys, time, window, tuple(aggs), where, residual, salts)
 
 
-def _or(conds: Sequence[Column]) -> Column:
-    return reduce(lambda a, b: a | b, conds)
+def _or(conds: Sequence[str]) -> str:
+    return " OR ".join(f"({c})" for c in conds)
 
 
 def summarize_group(anchors: DataFrame, events: DataFrame, blocks: Sequence[Block],

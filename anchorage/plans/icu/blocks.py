@@ -59,7 +59,7 @@ def vital_sign_blocks(match: list[str] = BY_PATIENT) -> list[Block]:
 def cvp_blocks() -> list[Block]:
     """Mean central venous pressure; readings at or above the artifact limit drop."""
     return [block("cvp", "vital_signs", BY_PATIENT, "charttime", LOOK, [A.window_mean("cvp")],
-                  where=F.col("cvp") < CVP_LIMIT)]
+                  where=A.below("cvp", CVP_LIMIT))]
 
 
 def gcs_blocks() -> list[Block]:
@@ -71,7 +71,7 @@ def gcs_blocks() -> list[Block]:
 
 def _panel(name: str, panel: str, columns: dict[str, str]) -> Block:
     aggs = [A.window_mean(out, src) for out, src in columns.items()]
-    return block(name, "lab_results", BY_PATIENT, "charttime", LOOK, aggs, where=F.col("panel") == panel)
+    return block(name, "lab_results", BY_PATIENT, "charttime", LOOK, aggs, where=A.equals("panel", panel))
 
 
 def chemistry_blocks() -> list[Block]:
@@ -102,7 +102,7 @@ def blood_gas_blocks(prefix: str = "") -> list[Block]:
     aggs = [A.fallback_mean(prefix + out, "fio2_chartevents", "fio2") if src is None
             else A.window_mean(prefix + out, src) for out, src in BLOOD_GAS.items()]
     return [block("blood_gas", "blood_gas", BY_PATIENT, "charttime", LOOK, aggs,
-                  where=F.col("specimen_pred").isin(list(ARTERIAL_SPECIMENS)))]
+                  where=A.one_of("specimen_pred", ARTERIAL_SPECIMENS))]
 
 
 # --- ventilator charting (by patient, four hours) -------------------------
@@ -121,8 +121,8 @@ def ventilator_pressure_blocks() -> list[Block]:
 
 # --- stay events (by stay) -------------------------------------------------
 
-def _category(name: str) -> "F.Column":
-    return F.col("category") == name
+def _category(name: str) -> str:
+    return A.equals("category", name)
 
 
 def urine_output_blocks() -> list[Block]:
@@ -150,7 +150,7 @@ def blood_product_blocks() -> list[Block]:
 
 def crrt_blocks() -> list[Block]:
     return [block("crrt", "stay_events", BY_STAY, "charttime", DAY, [A.exposure_flag("crrt_use")],
-                  where=_category("crrt") & (F.col("flag") == 1))]
+                  where=f"{_category('crrt')} AND {A.equals('flag', 1)}")]
 
 
 def sbt_blocks() -> list[Block]:
@@ -165,7 +165,7 @@ def sbt_blocks() -> list[Block]:
 # --- drug intervals --------------------------------------------------------
 
 def _endpoint_block(name: str, drug_class: str, match: list[str], aggs: list[A.Agg]) -> Block:
-    return block(name, "drug_endpoints", match, "point", LOOK, aggs, where=F.col("drug_class") == drug_class)
+    return block(name, "drug_endpoints", match, "point", LOOK, aggs, where=A.equals("drug_class", drug_class))
 
 
 def heparin_blocks() -> list[Block]:
@@ -194,7 +194,7 @@ def spanning_blocks() -> list[Block]:
     for name, drug_class, match in (("heparin_span", "heparin", BY_STAY), ("vaso_span", "vasopressor", BY_STAY),
                                     ("antibiotic_span", "antibiotic", BY_PATIENT)):
         out.append(block(name, "drug_intervals", match, "starttime", until, [A.exposure_flag(name)],
-                         where=F.col("drug_class") == drug_class, residual=running))
+                         where=A.equals("drug_class", drug_class), residual=running))
     return out
 
 
@@ -204,7 +204,7 @@ def invasive_ventilation_blocks() -> list[Block]:
     """Hours of invasive ventilation started before T, each cut off at T."""
     return [block("vent_duration", "ventilation_durations", BY_STAY, "starttime", TimeWindow.history(),
                   [A.clipped_duration("vent_duration", "starttime", "endtime", T, "hour")],
-                  where=F.col("ventilation_status") == INVASIVE_STATUS)]
+                  where=A.equals("ventilation_status", INVASIVE_STATUS))]
 
 
 # --- sources ---------------------------------------------------------------

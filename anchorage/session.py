@@ -20,6 +20,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Batch jobs need no Python call-site capture per column expression; it
+    # dominates driver time when plans have hundreds of expressions.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
