@@ -222,55 +222,71 @@ def stored_labels(store: TableStore) -> DataFrame:
 
 # --- vital-sign window means ---------------------------------------------------------
 
-def _vital_means(anchors: DataFrame, deltas: DataFrame | None) -> DataFrame:
-    out = anchors.select("stay_id", BUCKET).distinct()
-    if deltas is not None:
-        sums = deltas.groupBy("stay_id").agg(*[
-            F.try_divide(F.sum(f"s_{m}").cast("double"), F.sum(f"n_{m}").cast("double")).alias(m)
-            for m in VITAL_MEASURES])
-        out = out.join(sums, "stay_id", "left")
-    else:
-        out = out.select("stay_id", BUCKET, *[F.lit(None).cast("double").alias(m) for m in VITAL_MEASURES])
-    return out.select("stay_id", *VITAL_MEASURES, BUCKET)
+SUMS = "vital_window_sums"
+_DEC = f"decimal(38,{SUM_SCALE})"
+
+
+def _sum_columns() -> list[str]:
+    return [c for m in VITAL_MEASURES for c in (f"s_{m}", f"n_{m}")]
 
 
 def initialize_vital_means(store: TableStore, anchors: DataFrame) -> None:
-    """Start the stored means with one row per anchor stay and no readings yet."""
-    keyed = anchors.withColumn(BUCKET, key_bucket("stay_id"))
-    replace_buckets(store, "vital_window_means", _vital_means(keyed, None), keyed.select(BUCKET).distinct())
+    """Start the stored sums with one row per anchor stay and no readings yet."""
+    keyed = anchors.select("stay_id").distinct().withColumn(BUCKET, key_bucket("stay_id"))
+    empty = keyed.select("stay_id", *[c for m in VITAL_MEASURES for c in (
+        F.lit(0).cast(_DEC).alias(f"s_{m}"), F.lit(0).cast("bigint").alias(f"n_{m}"))],
+        F.lit(-1).cast("bigint").alias("last_batch"), BUCKET)
+    replace_buckets(store, SUMS, empty, keyed.select(BUCKET).distinct())
 
 
 def vital_means_handler(store: TableStore, anchors: DataFrame):
-    keyed = anchors.select("stay_id", "subject_id", "extubate_time").withColumn(BUCKET, key_bucket("stay_id"))
+    keyed = anchors.select("stay_id", "subject_id", "extubate_time")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         readings = batch.select("subject_id", "charttime", *[e.alias(m) for m, e in _vital_readings().items()])
-        pairs = range_join(keyed.select("stay_id", "subject_id", "extubate_time"), readings, ["subject_id"],
-                           "charttime", TimeWindow.lookback(LOOKBACK), "extubate_time")
+        pairs = range_join(keyed, readings, ["subject_id"], "charttime", TimeWindow.lookback(LOOKBACK),
+                           "extubate_time")
         deltas = pairs.groupBy("stay_id").agg(*[
             agg for m in VITAL_MEASURES for agg in (
-                F.sum(F.col(m).cast(f"decimal(38,{SUM_SCALE})")).alias(f"s_{m}"), F.count(m).alias(f"n_{m}"))])
-        append_batch(store, "vital_window_deltas", deltas.withColumn(BUCKET, key_bucket("stay_id")), batch_id)
-        new = read_rows(store, "vital_window_deltas", batch_id)
-        touched = new.select(BUCKET).distinct().persist()
-        all_deltas = read_rows(store, "vital_window_deltas").join(touched, BUCKET, "left_semi")
-        anchors_b = keyed.join(touched, BUCKET, "left_semi")
-        replace_buckets(store, "vital_window_means", _vital_means(anchors_b, all_deltas), touched)
+                F.sum(F.col(m).cast(_DEC)).alias(f"d_s_{m}"), F.count(m).alias(f"d_n_{m}"))])
+        deltas = deltas.withColumn(BUCKET, key_bucket("stay_id")).persist()
+        touched = deltas.select(BUCKET).distinct().persist()
+        state = read_rows(store, SUMS).join(touched, BUCKET, "left_semi")
+        merged = state.join(deltas.drop(BUCKET), "stay_id", "left")
+        fresh = F.col("last_batch") < F.lit(batch_id)
+        updated = merged.select(
+            "stay_id",
+            *[c for m in VITAL_MEASURES for c in (
+                F.when(fresh, F.col(f"s_{m}") + F.coalesce(F.col(f"d_s_{m}"), F.lit(0).cast(_DEC)))
+                .otherwise(F.col(f"s_{m}")).cast(_DEC).alias(f"s_{m}"),
+                F.when(fresh, F.col(f"n_{m}") + F.coalesce(F.col(f"d_n_{m}"), F.lit(0)))
+                .otherwise(F.col(f"n_{m}")).cast("bigint").alias(f"n_{m}"))],
+            F.greatest(F.col("last_batch"), F.lit(batch_id).cast("bigint")).alias("last_batch"), BUCKET)
+        # The new rows are staged first, so the table is never read while it is replaced.
+        staged = store.write(updated, f"{SUMS}_staged")
+        replace_buckets(store, SUMS, staged, touched)
         touched.unpersist()
+        deltas.unpersist()
     return handle
 
 
 def start_vital_means(stream: DataFrame, anchors: DataFrame, store: TableStore, checkpoint: str) -> StreamingQuery:
     """Maintain four-hour vital-sign means per anchor stay while readings arrive.
 
-    Each batch adds exact (decimal) sums and counts of the readings that fall in
-    some anchor's window; means are recomputed for the touched stays only.
+    The state is an exact (decimal) sum and count per stay and measure, bucketed
+    by stay.  Each batch adds the readings that fall in some anchor's window to
+    the touched buckets only; every bucket row records the last batch applied,
+    so a batch replayed after a restart is not added twice, and the state does
+    not grow with the number of batches.
     """
     return _start(stream, vital_means_handler(store, anchors), checkpoint, "vital_window_means")
 
 
 def stored_vital_means(store: TableStore) -> DataFrame:
-    return read_current(store, "vital_window_means", ["stay_id", *VITAL_MEASURES])
+    sums = read_current(store, SUMS, ["stay_id", *_sum_columns()])
+    return sums.select("stay_id", *[
+        F.try_divide(F.col(f"s_{m}").cast("double"), F.col(f"n_{m}").cast("double")).alias(m)
+        for m in VITAL_MEASURES])
 
 
 def stream_session_check(spark: SparkSession) -> None:
