@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections import OrderedDict
 from functools import cached_property
 
@@ -17,6 +18,7 @@ COHORT_INPUTS = ["procedureevents", "admissions"]
 # Materialised cohorts of this process, by session, folder and input fingerprint.
 _SHARED_COHORTS: "OrderedDict[tuple, DataFrame]" = OrderedDict()
 _SHARED_LIMIT = 8
+_SHARED_LOCK = threading.Lock()
 
 
 def shared_cohort(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -27,15 +29,16 @@ def shared_cohort(spark: SparkSession, tables: Tables) -> DataFrame:
     changes the fingerprint and the cohort is rebuilt.
     """
     key = (spark.sparkContext.applicationId, tables.root, tables.fingerprint(COHORT_INPUTS))
-    if key in _SHARED_COHORTS:
-        _SHARED_COHORTS.move_to_end(key)
-        return _SHARED_COHORTS[key]
-    cohort = cut_lineage(index_cohort(procedure_events(tables.read("procedureevents")),
-                                      tables.read("admissions", ["hadm_id", "age"])))
-    _SHARED_COHORTS[key] = cohort
-    while len(_SHARED_COHORTS) > _SHARED_LIMIT:
-        _SHARED_COHORTS.popitem(last=False)
-    return cohort
+    with _SHARED_LOCK:
+        if key in _SHARED_COHORTS:
+            _SHARED_COHORTS.move_to_end(key)
+            return _SHARED_COHORTS[key]
+        cohort = cut_lineage(index_cohort(procedure_events(tables.read("procedureevents")),
+                                          tables.read("admissions", ["hadm_id", "age"])))
+        _SHARED_COHORTS[key] = cohort
+        while len(_SHARED_COHORTS) > _SHARED_LIMIT:
+            _SHARED_COHORTS.popitem(last=False)
+        return cohort
 
 
 def included(cohort: DataFrame) -> DataFrame:

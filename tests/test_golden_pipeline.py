@@ -162,3 +162,14 @@ def test_departures_ties_overlaps_and_zero_fio2(spark, table_dir):
     assert weights == [80.0, 82.0]
     ratios = {r.stay_id: r for r in jobs.respiratory_ratio_features(spark, root).collect()}
     assert ratios[100].spo2fio2ratio is None and ratios[100].rox_index is None
+
+
+def test_rewritten_inputs_rebuild_the_shared_cohort(spark, table_dir):
+    w = table_dir
+    w("procedureevents", [_proc(1, T, 227194)])
+    w("admissions", [{"hadm_id": 10, "subject_id": 1, "age": 50.0}])
+    assert [r.stay_id for r in jobs.tied_anchor_audit(spark, w.root).collect()] == []
+    assert jobs.cohort_attrition_counts(spark, w.root).where("step = 'included'").first().anchors == 1
+    # The same folder rewritten with a second, tied extubation in another stay.
+    w("procedureevents", [_proc(1, T, 227194), {**_proc(1, T, 227194), "stay_id": 101}])
+    assert jobs.cohort_attrition_counts(spark, w.root).where("step = 'included'").first().anchors == 2
