@@ -207,6 +207,11 @@ def invasive_ventilation_blocks() -> list[Block]:
                   where=A.equals("ventilation_status", INVASIVE_STATUS))]
 
 
+def coverage_blocks(source: str) -> list[Block]:
+    """Whether the patient has any row of ``source`` in the four-hour window."""
+    return [block(f"has_{source}", source, BY_PATIENT, "charttime", LOOK, [A.exposure_flag(f"has_{source}")])]
+
+
 # --- sources ---------------------------------------------------------------
 
 class _Sources(dict):

@@ -281,6 +281,12 @@ def outcome_rates_by_careunit(spark: SparkSession, root: str) -> DataFrame:
     return audits.outcome_rates_by_careunit(outcome_labels(spark, root), data.read("icustays"))
 
 
+def window_coverage_by_source(spark: SparkSession, root: str) -> DataFrame:
+    """Included anchors with any vital sign, lab, blood gas or ventilator row in the window."""
+    data = IcuData(spark, root)
+    return audits.window_coverage(data.anchors, B.block_sources(data.read), B.coverage_blocks)
+
+
 def approx_feature_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return audits.feature_quantiles(vital_sign_window_means(spark, root))
 

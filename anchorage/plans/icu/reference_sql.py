@@ -424,6 +424,21 @@ FROM labels l LEFT JOIN icustays icu ON l.stay_id = icu.stay_id
 GROUP BY icu.first_careunit
 """
 
+def _coverage(table: str) -> str:
+    return f"""
+    SELECT '{table}' AS source, CAST((SELECT COUNT(*) FROM (SELECT DISTINCT stay_id FROM anchors)) AS BIGINT) AS anchors,
+        CAST(COUNT(DISTINCT a.stay_id) AS BIGINT) AS with_readings
+    FROM anchors a JOIN {table} e ON e.subject_id = a.subject_id
+        AND e.charttime >= a.t - INTERVAL 4 HOUR AND e.charttime < a.t
+"""
+
+
+WINDOW_COVERAGE_BY_SOURCE_SQL = COHORT_CTES + """
+, c AS (""" + " UNION ALL ".join(_coverage(t) for t in ("vital_signs", "lab_results", "blood_gas",
+                                                       "ventilator_charting")) + """)
+SELECT source, anchors, with_readings, with_readings / anchors AS share FROM c
+"""
+
 REFERENCE_SQL = {
     "extubation_procedure_events": EXTUBATION_PROCEDURE_EVENTS_SQL,
     "extubation_cohort": EXTUBATION_COHORT_SQL,
@@ -468,4 +483,5 @@ REFERENCE_SQL = {
     "tied_anchor_audit": TIED_ANCHOR_AUDIT_SQL,
     "patient_recurrence_counts": PATIENT_RECURRENCE_COUNTS_SQL,
     "outcome_rates_by_careunit": OUTCOME_RATES_BY_CAREUNIT_SQL,
+    "window_coverage_by_source": WINDOW_COVERAGE_BY_SOURCE_SQL,
 }
