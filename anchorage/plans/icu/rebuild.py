@@ -55,12 +55,18 @@ def _build(stage: str, store: TableStore, tables: Tables) -> DataFrame:
     return feature_table(store.read("extubation_cohort"), store.read("extubation_labels"), read)
 
 
-def full_rebuild(spark: SparkSession, root: str, store: TableStore, run_id: str | None = None) -> DataFrame:
-    """Run the stages in order and return one status row per stage."""
+def full_rebuild(spark: SparkSession, root: str, store: TableStore, run_id: str | None = None,
+                 until: str | None = None) -> DataFrame:
+    """Run the stages in order and return one status row per stage run.
+
+    ``until`` stops after the named stage; a later call with the same run id
+    continues from the first stage not yet completed.
+    """
     tables = Tables(spark, root)
     run_id = run_id or input_fingerprint(spark, tables)
     status = []
-    for stage in STAGES:
+    last = STAGES.index(until) if until else len(STAGES) - 1
+    for stage in STAGES[:last + 1]:
         if stage_completed(store, stage, run_id):
             status.append((stage, run_id, "kept"))
             continue

@@ -173,3 +173,16 @@ def test_rewritten_inputs_rebuild_the_shared_cohort(spark, table_dir):
     # The same folder rewritten with a second, tied extubation in another stay.
     w("procedureevents", [_proc(1, T, 227194), {**_proc(1, T, 227194), "stay_id": 101}])
     assert jobs.cohort_attrition_counts(spark, w.root).where("step = 'included'").first().anchors == 2
+
+
+def test_rebuild_resumes_after_a_stop(spark, golden):
+    from anchorage.plans.icu.rebuild import full_rebuild
+    store = TableStore(spark, golden + "/rebuild")
+    first = {r.stage: r.status for r in full_rebuild(spark, golden, store, "run-1", until="extubation_cohort").collect()}
+    assert first == {"in_extubation": "built", "extubation_cohort": "built"}
+    second = {r.stage: r.status for r in full_rebuild(spark, golden, store, "run-1").collect()}
+    assert second == {"in_extubation": "kept", "extubation_cohort": "kept", "extubation_labels": "built",
+                      "extubation_features": "built"}
+    assert store.read("extubation_features").count() == 3
+    fresh = {r.status for r in full_rebuild(spark, golden, store, "run-2").collect()}
+    assert fresh == {"built"}
