@@ -18,11 +18,9 @@ from anchorage.plans.icu import stages
 from anchorage.plans.icu.codes import NIV_OR_HIGHFLOW_STATUSES
 from anchorage.plans.icu.data import IcuData, included
 from anchorage.plans.icu.features import feature_table, missingness
+from anchorage.plans.icu.rebuild import STORE_DATABASE
 from anchorage.sources.store import TableStore
 
-STORE_DATABASE = "extubation"
-
-
 def default_store(spark: SparkSession) -> TableStore:
     return TableStore.in_warehouse(spark, STORE_DATABASE)
 
