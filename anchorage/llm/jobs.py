@@ -6,10 +6,25 @@ one result.  The operators' modules say how each works.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from anchorage.llm import decontamination, minhash, packing, personal_data, quality_rules, tokens
+from anchorage.llm import (
+    decontamination,
+    licenses,
+    minhash,
+    packing,
+    personal_data,
+    piece_counts,
+    quality_classifier,
+    quality_rules,
+    token_store,
+    tokens,
+    toxicity,
+)
+from anchorage.llm.common import shared_folder
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -46,3 +61,39 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     exact = F.filter("spans", lambda s: s.exact)
     return found.select("doc_id", *counts, F.sha2(personal_data.span_list(exact), 256).alias("base_sha256"),
                         personal_data.span_list("spans").alias("spans"))
+
+
+def _held_out(folds: int, fold: int) -> Column:
+    """Whether a document belongs to the fold that no model is fitted to; a null id belongs to none."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold, F.lit(False))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for each document, from a model fitted to two thirds of the labelled ones."""
+    docs = table(spark, folder, "documents")
+    scored = quality_classifier.quality_scores(docs, table(spark, folder, "labels").where(~_held_out(3, 1)))
+    return scored.select("doc_id", _held_out(3, 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for each document, from a model fitted to three quarters of the labelled ones."""
+    docs = table(spark, folder, "documents")
+    scored = toxicity.toxicity_scores(docs, table(spark, folder, "labels").where(~_held_out(4, 2)))
+    return scored.select("doc_id", _held_out(4, 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence phrases and notices in each document."""
+    return licenses.license_scan(table(spark, folder, "documents"))
+
+
+def piece_counts_of_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many pieces a unigram tokenizer cuts each document into."""
+    return piece_counts.piece_counts(table(spark, folder, "documents"), piece_counts.model_file())
+
+
+def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes all documents' token ids to a token store, and describes each document as read back from it."""
+    path = f"{shared_folder(spark)}/token-store-{uuid.uuid4().hex}"
+    token_store.write_tokens(table(spark, folder, "documents"), path, tokens.tokenizer_file(), end_id=2)
+    return token_store.described(spark, path)

@@ -8,15 +8,16 @@
    agree in a register with a probability close to their Jaccard similarity.
 3. Documents that agree in a whole band of registers share a bucket.
 4. Within a bucket, members are compared with pivots, not with each other: in
-   the first step with one pivot, then with about sixty-four a step.  A member in
-   the same component as a pivot needs no comparison.  Pivots that are done leave the
+   the first step with the most central member, whose buckets are the
+   fullest, and which links most of a group at once; then with about sixty-four others, and twice as many in each further step.
+   A member in the same component as a pivot needs no comparison.  Pivots that are done leave the
    bucket, and steps go on until no bucket holds two components, so
-   no pair of a bucket is skipped, and each step makes rows in proportion to the bucket.
+   no pair of a bucket is skipped, while large groups are mostly settled by the first steps.
 5. The joint maximum likelihood estimate of the similarity from both documents' registers and
    set sizes drops pairs far below the limit; the rest are compared on full sets.
 
-With 40 bands of 6 registers, a pair at similarity 0.8 shares no bucket with
-probability 5e-6, at 0.9 with less than 1e-13.
+With 60 bands of 8 registers, a pair at similarity 0.8 shares no bucket with
+probability 2e-5, at 0.85 with 5e-9.
 """
 
 from __future__ import annotations
@@ -33,10 +34,10 @@ from anchorage.llm.common import stored
 from anchorage.llm.components import connected_components
 from anchorage.llm.shingles import shingle_set
 
-BANDS, ROWS = 40, 6
+BANDS, ROWS = 60, 8
 REGISTERS = BANDS * ROWS
 BASE, RATE, TOP = 1.001, 20.0, 2**16 - 1
-PIVOTS = 64
+PIVOTS, CENTRAL_STEPS = 64, 1
 
 _random = np.random.default_rng(20)
 _FLIP = _random.integers(0, 2**64, REGISTERS, np.uint64)
@@ -155,35 +156,40 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     keys = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)),
                        lambda i: F.xxhash64(i, F.substring(F.col("registers"), i * width + 1, F.lit(width))))
     members = reps.select("rep", "n_shingles", F.explode_outer(keys).alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.min("rep").alias("pivot"), F.count("*").alias("n")).where("n > 1")
+    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = stored(members.join(shared, "bucket"), "buckets")
+    crowd = members.groupBy("rep").agg(F.sum("n").alias("crowd"))
+    members = stored(members.join(crowd, "rep").select(
+        "bucket", "rep", "n_shingles", "n", "crowd", F.col("rep").alias("component")), "crowded-buckets")
 
-    fits = f"100 * least(n_shingles, m_shingles) >= {percent} * greatest(n_shingles, m_shingles)"
-    pivots = members.where("rep = pivot").select("bucket", F.col("n_shingles").alias("m_shingles"))
-    pairs = members.where("rep <> pivot").join(pivots, "bucket").where(fits).select(F.col("pivot").alias("a"), F.col("rep").alias("b"))
-    members = members.where("rep <> pivot").select("bucket", "rep", "n_shingles")
-    links, step = None, 0
+    links, groups, step = None, None, 0
     while True:
+        step += 1
+        if step <= CENTRAL_STEPS:
+            central = members.groupBy("bucket").agg(F.max(F.struct("crowd", "rep"))["rep"].alias("central"))
+            members = members.join(central, "bucket").withColumn("is_pivot", F.expr("rep = central")).drop("central")
+        else:
+            # A document's turn comes at about the same step in all its buckets, so few pairs are compared twice.
+            turn = PIVOTS * 2 ** (step - CENTRAL_STEPS - 1)
+            members = members.withColumn("is_pivot", F.expr(f"pmod(xxhash64(rep), 1048576) * n < 1048576L * {turn}"))
+        pivots = members.where("is_pivot").select("bucket", F.col("rep").alias("pivot"), F.col("component").alias("other"),
+                                                  F.col("n_shingles").alias("m_shingles"))
+        # Two pivots meet twice; one of the two rows is enough.
+        pairs = members.join(pivots, "bucket").where(
+            "component <> other and (not is_pivot or pivot < rep)"
+            f" and 100 * least(n_shingles, m_shingles) >= {percent} * greatest(n_shingles, m_shingles)").select(
+            F.least("pivot", "rep").alias("a"), F.greatest("pivot", "rep").alias("b"))
         found = stored(close_pairs(pairs.distinct(), reps, texts, size, percent), "close-pairs")
         if links is None or not found.isEmpty():
             links = found if links is None else links.union(found)
             groups = connected_components(links)
-        # Buckets whose remaining members all lie in one component are done.
-        step += 1
-        placed = members.join(groups.withColumnRenamed("node", "rep"), "rep", "left").withColumn(
-            "component", F.coalesce("component", "rep"))
-        open_ = placed.groupBy("bucket").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")
-                                             ).where("low < high").select("bucket", "n")
-        placed = stored(placed.select("bucket", "rep", "n_shingles", "component").join(open_, "bucket")
-                        .withColumn("is_pivot", F.expr(f"pmod(xxhash64(rep, {step}), n) < {PIVOTS}")), "open-buckets")
-        if placed.isEmpty():
+        # Pivots are done, and so are buckets whose members now all lie in one component.
+        placed = members.where("not is_pivot").select("bucket", "rep", "n_shingles", "n", "crowd").join(
+            groups.withColumnRenamed("node", "rep"), "rep", "left").withColumn("component", F.coalesce("component", "rep"))
+        several = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        members = stored(placed.join(several.select("bucket"), "bucket"), "open-buckets")
+        if members.isEmpty():
             break
-        pivots = placed.where("is_pivot").select("bucket", F.col("rep").alias("pivot"), F.col("component").alias("other"),
-                                                 F.col("n_shingles").alias("m_shingles"))
-        # Two pivots meet twice; the smaller one's row is enough.
-        pairs = placed.join(pivots, "bucket").where("component <> other and (not is_pivot or pivot < rep)").where(fits).select(
-            F.least("pivot", "rep").alias("a"), F.greatest("pivot", "rep").alias("b"))
-        members = placed.where("not is_pivot").select("bucket", "rep", "n_shingles")
 
     placed = classes.join(groups.withColumnRenamed("node", "rep"), "rep", "left").withColumn(
         "component", F.coalesce("component", "rep"))
