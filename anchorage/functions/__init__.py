@@ -1,12 +1,12 @@
 """Column expressions used across operators: time arithmetic and value rules."""
 
 from anchorage.functions.time import (bucket_id, elapsed, elapsed_us, rounded_elapsed,
-                                      shift_time, time_gap)
-from anchorage.functions.values import (capped, contains_keyword, exact_mean, exact_sum,
-                                        fill_default, prefer_source, safe_divide)
+                                      shift_time)
+from anchorage.functions.values import (capped,
+                                        prefer_source, safe_divide)
 
 __all__ = [
-    "bucket_id", "elapsed", "elapsed_us", "rounded_elapsed", "shift_time", "time_gap",
-    "capped", "contains_keyword", "exact_mean", "exact_sum", "fill_default", "prefer_source",
+    "bucket_id", "elapsed", "elapsed_us", "rounded_elapsed", "shift_time",
+    "capped", "prefer_source",
     "safe_divide",
 ]

@@ -57,11 +57,6 @@ def rounded_elapsed(start: Column | str, end: Column | str, unit: str, places: i
     return (F.signum(us) * steps) / F.lit(float(10 ** places))
 
 
-def time_gap(t1: Column | str, t2: Column | str) -> Column:
-    """Absolute distance in microseconds."""
-    return F.abs(elapsed_us(t1, t2))
-
-
 def bucket_id(t: Column | str, width_hours: int) -> Column:
     """Number of the fixed time bucket holding ``t``.
 

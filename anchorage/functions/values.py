@@ -1,35 +1,15 @@
-"""Value rules: defaults, source preference, caps, safe ratios, exact means."""
+"""Value rules: source preference, caps, safe ratios."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Decimal scale for exact summation.  Sums of decimals are associative, so a
-# mean or total does not depend on how rows were partitioned or ordered; six
-# places keep every value charted with up to six decimals exactly.
-SUM_SCALE = 6
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def exact_sum(c: Column | str, scale: int = SUM_SCALE) -> Column:
-    """Sum of the non-null values, summed as decimals, returned as double."""
-    return F.sum(_col(c).cast(f"decimal(38,{scale})")).cast("double")
-
-
-def exact_mean(c: Column | str, scale: int = SUM_SCALE) -> Column:
-    """Mean of the non-null values with exact summation; null when none."""
-    return F.try_divide(exact_sum(c, scale), F.count(_col(c)).cast("double"))
-
-
-def fill_default(c: Column | str, value) -> Column:
-    """A missing score or total becomes ``value``."""
-    return F.coalesce(_col(c), F.lit(value))
-
-
 def prefer_source(primary: Column | str, backup: Column | str) -> Column:
     """The primary value, else the backup."""
     return F.coalesce(_col(primary), _col(backup))
@@ -43,8 +23,3 @@ def capped(value: Column | str, cap) -> Column:
 def safe_divide(numerator: Column | str, denominator: Column | str) -> Column:
     """Quotient, null when an operand is null or the divisor is zero."""
     return F.try_divide(_col(numerator), _col(denominator))
-
-
-def contains_keyword(c: Column | str, word: str) -> Column:
-    """Case-insensitive substring test."""
-    return F.lower(_col(c)).contains(word.lower())

@@ -23,7 +23,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from anchorage.functions.time import MICROS
-from anchorage.functions.values import SUM_SCALE
 
 
 def sql_name(name: str) -> str:
@@ -87,12 +86,11 @@ def _m(value: str, mask: str | None) -> str:
 
 
 def _mean(value: str) -> str:
-    dec = f"CAST({value} AS DECIMAL(38,{SUM_SCALE}))"
-    return f"try_divide(CAST(sum({dec}) AS DOUBLE), CAST(count({value}) AS DOUBLE))"
+    return f"avg(CAST({value} AS DOUBLE))"
 
 
 def _sum(value: str) -> str:
-    return f"CAST(sum(CAST({value} AS DECIMAL(38,{SUM_SCALE}))) AS DOUBLE)"
+    return f"sum(CAST({value} AS DOUBLE))"
 
 
 def _us(start: str, end: str) -> str:
@@ -118,12 +116,6 @@ def valid_range_mean(name: str, col: str, lo: float, hi: float) -> Agg:
     return Agg(name, lambda m: _mean(_m(v, m)))
 
 
-def filtered_mean(name: str, col: str, keep: str) -> Agg:
-    """Mean over values of rows passing the mask text ``keep``."""
-    v = f"CASE WHEN {keep} THEN {sql_name(col)} END"
-    return Agg(name, lambda m: _mean(_m(v, m)))
-
-
 def window_min(name: str, col: str | None = None) -> Agg:
     """The lowest value; null when none."""
     src = sql_name(col or name)

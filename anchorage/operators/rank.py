@@ -1,10 +1,10 @@
-"""Numbering events within a group and keeping one row per group."""
+"""Numbering events within a group."""
 
 from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -15,62 +15,25 @@ def event_rank(df: DataFrame, key: Sequence[str], time: str, out: str = "rank")
     return df.withColumn(out, F.rank().over(w).cast("bigint"))
 
 
-def top1_per_group(df: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Exactly one row per key: the first by ``order``.
-
-    Spark plans the filter on ``row_number() == 1`` as a group limit, so each
-    partition keeps only its current best row per key before the sort finishes.
-    """
-    w = Window.partitionBy(*key).orderBy(*order)
-    return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
-
-
-def spread_rank(df: DataFrame, key: Sequence[str], time: str, out: str = "rank",
-                partitions: int | None = None) -> DataFrame:
+def spread_rank(df: DataFrame, key: Sequence[str], time: str, out: str = "rank") -> DataFrame:
     """``event_rank`` computed without gathering any key into one task.
 
     The rank of a row is 1 plus the number of rows of its key with a strictly
-    earlier time.  Rows are first counted per (key, time); those counts are
-    range-partitioned by (key, time), so a key with a large share of the rows
-    spans several partitions.  Each partition sums the counts before each time
-    within its slice of a key, and a second, tiny prefix sum over the slices of
-    a key (one row per partition the key spans) adds the counts of earlier
-    slices.  Null keys form one group and null times rank last, as in the
-    window form.
+    earlier time: those of earlier days, and those earlier on the same day.
+    Rows are counted by key and time, so a task holds a key's times of one day,
+    or one row for each of a key's days.  Null keys form one group and null
+    times rank last, as in the window form.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = list(key)
-    order = F.col(time).asc_nulls_last()
-    counts = df.groupBy(*keys, time).agg(F.count(F.lit(1)).alias("__n"))
-    ranged = counts.repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys], order) \
-        .withColumn("__p", F.spark_partition_id())
-    before = Window.partitionBy("__p", *keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumn("__before", F.coalesce(F.sum("__n").over(before), F.lit(0)))
-    slices = ranged.groupBy("__p", *keys).agg(F.sum("__n").alias("__slice"))
-    earlier = Window.partitionBy(*keys).orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = slices.withColumn("__offset", F.coalesce(F.sum("__slice").over(earlier), F.lit(0)))
-    on_slice = [local["__p"] == offsets["__p"], *[local[k].eqNullSafe(offsets[k]) for k in keys]]
-    ranks = local.join(offsets, on_slice, "inner").select(
+    counts = df.groupBy(*keys, time).agg(F.count(F.lit(1)).alias("__n")).withColumn("__day", F.to_date(time))
+    before = Window.partitionBy(*keys, "__day").orderBy(time).rowsBetween(Window.unboundedPreceding, -1)
+    local = counts.withColumn("__before", F.coalesce(F.sum("__n").over(before), F.lit(0)))
+    earlier = Window.partitionBy(*keys).orderBy(F.col("__day").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    days = counts.groupBy(*keys, "__day").agg(F.sum("__n").alias("__all")).withColumn(
+        "__offset", F.coalesce(F.sum("__all").over(earlier), F.lit(0)))
+    on_day = [local[k].eqNullSafe(days[k]) for k in [*keys, "__day"]]
+    ranks = local.join(days, on_day).select(
         *[local[k].alias(f"__k{i}") for i, k in enumerate(keys)], local[time].alias("__t"),
-        (F.lit(1) + offsets["__offset"] + local["__before"]).cast("bigint").alias(out))
+        (F.lit(1) + days["__offset"] + local["__before"]).cast("bigint").alias(out))
     on_row = [df[k].eqNullSafe(ranks[f"__k{i}"]) for i, k in enumerate(keys)] + [df[time].eqNullSafe(ranks["__t"])]
     return df.join(ranks, on_row, "left").select(*[df[c] for c in df.columns], ranks[out])
-
-
-# Largest group the plain window may sort in one task; beyond it the rank is spread.
-MAX_WINDOW_GROUP_ROWS = 1_000_000
-
-
-def rank_within(df: DataFrame, key: Sequence[str], time: str, out: str = "rank",
-                max_group_rows: int = MAX_WINDOW_GROUP_ROWS) -> DataFrame:
-    """Rank by time within a key, choosing the plan by the measured largest group.
-
-    One small aggregate counts the rows of the largest key.  Under the bound the
-    window form sorts each key in one task; beyond it ``spread_rank`` splits
-    the keys over range partitions.  Both give the same ranks.
-    """
-    largest = df.groupBy(*key).count().agg(F.max("count").alias("m")).first()["m"] or 0
-    if largest <= max_group_rows:
-        return event_rank(df, key, time, out)
-    return spread_rank(df, key, time, out)

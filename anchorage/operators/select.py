@@ -12,11 +12,6 @@ from pyspark.sql import functions as F
 from anchorage.functions.time import shift_time
 
 
-def project_rename(df: DataFrame, mapping: Mapping[str, str | Column]) -> DataFrame:
-    """Select and rename: ``{output name: input column or expression}``."""
-    return df.select(*[(F.col(v) if isinstance(v, str) else v).alias(k) for k, v in mapping.items()])
-
-
 def filter_code_set(df: DataFrame, col: str, codes: Sequence) -> DataFrame:
     """Rows whose code is in ``codes``; null codes drop."""
     return df.where(F.col(col).isin(list(codes)))

@@ -9,7 +9,7 @@ WITH e AS (
     SELECT user_id, week, MIN(ts) AS anchor_time FROM e WHERE event_type = 'purchase' AND ts IS NOT NULL GROUP BY user_id, week
 ), lookback AS (
     SELECT a.user_id, a.week, a.anchor_time,
-        CAST(SUM(CAST(e.value AS DECIMAL(38,6))) AS DOUBLE) / COUNT(e.value) AS mean_value_4h
+        AVG(e.value) AS mean_value_4h
     FROM anchors a
     LEFT JOIN e ON e.user_id = a.user_id AND e.ts >= a.anchor_time - INTERVAL 4 HOUR AND e.ts < a.anchor_time
     GROUP BY a.user_id, a.week, a.anchor_time

@@ -38,4 +38,3 @@ TIDAL_VOLUME_RANGE = (100.0, 1000.0)
 # Central venous pressure readings at or above this are artifacts.
 CVP_LIMIT = 30.0
 # Vasopressor and inotrope drugs combined into one exposure.
-VASOPRESSORS = ("dobutamine", "dopamine", "epinephrine", "norepinephrine", "phenylephrine", "vasopressin")

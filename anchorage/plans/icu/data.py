@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from anchorage.plans.icu.stages import index_cohort, procedure_events
-from anchorage.session import cut_lineage, fits_broadcast
+from anchorage.session import cut_lineage
 from anchorage.sources.tables import Tables
 
 ANCHOR_COLUMNS = ["subject_id", "hadm_id", "stay_id", "extubate_time"]
@@ -55,14 +55,12 @@ class IcuData:
     """Reads the study tables from one folder and provides the derived cohort.
 
     The cohort is materialised once per session and input state (see
-    ``shared_cohort``); ``reuse=True`` marks jobs that read it many times and
-    may broadcast it when its counted size allows.
+    ``shared_cohort``).
     """
 
-    def __init__(self, spark: SparkSession, root: str, reuse: bool = False):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.tables = Tables(spark, root)
-        self.reuse = reuse
 
     def read(self, name: str, columns: list[str] | None = None) -> DataFrame:
         return self.tables.read(name, columns)
@@ -78,9 +76,3 @@ class IcuData:
     @cached_property
     def anchors(self) -> DataFrame:
         return stay_anchors(self.cohort)
-
-    @cached_property
-    def broadcast_anchors(self) -> bool:
-        """Whether the anchors may be broadcast: only a materialised cohort of
-        counted, bounded size qualifies."""
-        return self.reuse and fits_broadcast(self.anchors)

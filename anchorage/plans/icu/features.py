@@ -65,7 +65,7 @@ def feature_blocks() -> list:
             *B.invasive_ventilation_blocks()]
 
 
-def feature_table(cohort: DataFrame, labels: DataFrame, read, broadcast: bool = False) -> DataFrame:
+def feature_table(cohort: DataFrame, labels: DataFrame, read) -> DataFrame:
     """Assemble the wide table from the stored cohort and labels.
 
     ``read(name, columns)`` reads a study table.  All included anchors appear,
@@ -82,16 +82,19 @@ def feature_table(cohort: DataFrame, labels: DataFrame, read, broadcast: bool =
     attrs = lookup_join(attrs, read("icustays"), ["stay_id"], ["sapsii", "intime"])
     stay_intervals = read("stay_intervals")
     stay_events = read("stay_events")
-    sofa = B.valid_at(anchors, stay_intervals, "sofa", B.SOFA_COLUMNS).drop(B.T)
-    weight = B.valid_at(anchors, stay_intervals, "weight", ["weight"]).drop(B.T)
+    # Anchors can share a stay and a time; each part has their values once, so that they do not multiply.
+    moments = anchors.dropDuplicates(["stay_id", B.T])
+    sofa = B.valid_at(moments, stay_intervals, "sofa", B.SOFA_COLUMNS)
+    weight = B.valid_at(moments, stay_intervals, "weight", ["weight"])
     height = B.nearest_height(anchors, stay_events)
     # Both parts are anchor-sized; materialising them keeps the assembly plan small
     # and means a lost executor does not recompute every block.
-    summary = cut_lineage(summarize(anchors, feature_blocks(), B.block_sources(read), B.KEY, B.T,
-                                    broadcast=broadcast))
-    label_cols = cut_lineage(labels.select("stay_id", *OUTCOME_COLUMNS))
-    parts = [(sofa, ["stay_id"]), (weight, ["stay_id"]), (height, ["stay_id"]), (summary, ["stay_id"]),
-             (label_cols, ["stay_id"])]
+    summary = cut_lineage(summarize(anchors, feature_blocks(), B.block_sources(read), B.KEY, B.T))
+    admission = F.coalesce("hadm_id", F.lit(-1)).alias("admission")
+    label_cols = cut_lineage(labels.select("stay_id", admission, *OUTCOME_COLUMNS).dropDuplicates(["stay_id", "admission"]))
+    attrs = attrs.select("*", admission)
+    parts = [(sofa, ["stay_id", B.T]), (weight, ["stay_id", B.T]), (height, ["stay_id"]), (summary, ["stay_id"]),
+             (label_cols, ["stay_id", "admission"])]
     derived = {
         "bmi": B.body_mass_index(F.col("weight"), F.col("height")),
         "io_time": capped(rounded_elapsed("intime", "extubate_time", "hour"), float(IO_TIME_CAP_HOURS)),

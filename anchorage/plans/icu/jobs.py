@@ -18,7 +18,7 @@ from anchorage.plans.icu import stages
 from anchorage.plans.icu.codes import NIV_OR_HIGHFLOW_STATUSES
 from anchorage.plans.icu.data import IcuData, included
 from anchorage.plans.icu.features import feature_table, missingness
-from anchorage.plans.icu.rebuild import STORE_DATABASE
+from anchorage.plans.icu.rebuild import STORE_DATABASE, stored_stage
 from anchorage.sources.store import TableStore
 
 def default_store(spark: SparkSession) -> TableStore:
@@ -35,28 +35,22 @@ def _blocks(spark: SparkSession, root: str, blocks: list, columns: list[str]) ->
 
 def extubation_procedure_events(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """Stage 1 stored as ``in_extubation``, replacing earlier content."""
-    store = store or default_store(spark)
-    data = IcuData(spark, root)
-    return store.write(data.in_extubation, "in_extubation")
+    return stored_stage(spark, root, store or default_store(spark), "in_extubation")
 
 
 def extubation_cohort(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """Stage 2 from the stored ``in_extubation``, stored as ``extubation_cohort``."""
-    store = store or default_store(spark)
-    in_ext = extubation_procedure_events(spark, root, store)
-    data = IcuData(spark, root)
-    cohort = stages.index_cohort(in_ext, data.read("admissions", ["hadm_id", "age"]))
-    return store.write(cohort, "extubation_cohort")
+    return stored_stage(spark, root, store or default_store(spark), "extubation_cohort")
 
 
 def extubation_outcome_labels(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """Stage 3 from the stored cohort and ``in_extubation``, stored as ``extubation_labels``."""
-    store = store or default_store(spark)
-    cohort = extubation_cohort(spark, root, store)
-    data = IcuData(spark, root)
-    labels = stages.outcome_labels(cohort, store.read("in_extubation"), data.read("admissions"),
-                                   data.read("ventilation_durations"))
-    return store.write(labels, "extubation_labels")
+    return stored_stage(spark, root, store or default_store(spark), "extubation_labels")
+
+
+def stored_feature_table(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """Stage 4 alone, from the stored cohort and labels, stored as ``extubation_features``."""
+    return stored_stage(spark, root, store or default_store(spark), "extubation_features")
 
 
 # --- labels ------------------------------------------------------------------
@@ -246,10 +240,10 @@ def vasopressor_interval_union(spark: SparkSession, root: str) -> DataFrame:
 
 def extubation_feature_table(spark: SparkSession, root: str) -> DataFrame:
     """The wide training table, built in one plan with the cohort materialised once."""
-    data = IcuData(spark, root, reuse=True)
+    data = IcuData(spark, root)
     labels = stages.outcome_labels(data.cohort, data.in_extubation, data.read("admissions"),
                                    data.read("ventilation_durations"))
-    return feature_table(data.cohort, labels, data.read, broadcast=data.broadcast_anchors)
+    return feature_table(data.cohort, labels, data.read)
 
 
 def feature_table_missingness(spark: SparkSession, root: str) -> DataFrame:

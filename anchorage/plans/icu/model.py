@@ -25,7 +25,9 @@ from anchorage.sources.store import TableStore
 FOLDS = 5
 # Text attributes are left out; gender enters as a 0/1 indicator.
 _TEXT = {"gender", "anchor_year_group", "admission_type", "ethnicity"}
-MODEL_FEATURES = [c for c in FEATURE_COLUMNS if c not in _TEXT] + ["male"]
+# The nearest height may be charted after the extubation, so it and the body-mass index are left out.
+_LATER = {"height", "bmi"}
+MODEL_FEATURES = [c for c in FEATURE_COLUMNS if c not in _TEXT | _LATER] + ["male"]
 
 
 def training_rows(features: DataFrame) -> DataFrame:

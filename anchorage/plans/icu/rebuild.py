@@ -2,8 +2,7 @@
 
 Stages: airway events, cohort, labels, feature table.  Each stage reads the
 stored result of the stages before it, is written in full (replacing earlier
-content, even while later stages exist) and is then marked complete for the
-current run id.  Rerunning with the same run id keeps every stage already
+content, even while later stages exist) under the current run id.  Rerunning with the same run id keeps every stage already
 completed by that run and rebuilds the rest, so a stop costs at most the stage
 that was running.  The default run id is a fingerprint of the input files
 (paths, sizes and modification times), so unchanged inputs resume and changed
@@ -12,8 +11,6 @@ inputs rebuild from scratch.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,26 +30,29 @@ def input_fingerprint(spark: SparkSession, tables: Tables) -> str:
     return tables.fingerprint(INPUTS)
 
 
-def _marker(stage: str) -> str:
-    return f"_completed/{stage}"
-
-
-def stage_completed(store: TableStore, stage: str, run_id: str) -> bool:
-    if not (store.is_complete(stage) and store.is_complete(_marker(stage))):
-        return False
-    return store.read(_marker(stage)).where(F.col("run_id") == run_id).limit(1).count() > 0
-
-
-def _build(stage: str, store: TableStore, tables: Tables) -> DataFrame:
+def build_stage(stage: str, store: TableStore, tables: Tables, run_id: str) -> DataFrame:
+    """Build one stage from the stored stages of the same run, store it, and return the stored rows."""
     read = tables.read
     if stage == "in_extubation":
-        return stages.procedure_events(read("procedureevents"))
-    if stage == "extubation_cohort":
-        return stages.index_cohort(store.read("in_extubation"), read("admissions", ["hadm_id", "age"]))
-    if stage == "extubation_labels":
-        return stages.outcome_labels(store.read("extubation_cohort"), store.read("in_extubation"),
-                                     read("admissions"), read("ventilation_durations"))
-    return feature_table(store.read("extubation_cohort"), store.read("extubation_labels"), read)
+        built = stages.procedure_events(read("procedureevents"))
+    elif stage == "extubation_cohort":
+        built = stages.index_cohort(store.read("in_extubation", run_id), read("admissions", ["hadm_id", "age"]))
+    elif stage == "extubation_labels":
+        built = stages.outcome_labels(store.read("extubation_cohort", run_id), store.read("in_extubation", run_id),
+                                      read("admissions"), read("ventilation_durations"))
+    else:
+        built = feature_table(store.read("extubation_cohort", run_id), store.read("extubation_labels", run_id), read)
+    return store.write(built, stage, run_id=run_id)
+
+
+def stored_stage(spark: SparkSession, root: str, store: TableStore, stage: str) -> DataFrame:
+    """Rebuild and store one stage; earlier ones are built only where none is stored for the present inputs."""
+    tables = Tables(spark, root)
+    run_id = input_fingerprint(spark, tables)
+    for earlier in STAGES[:STAGES.index(stage)]:
+        if not store.is_complete(earlier, run_id):
+            build_stage(earlier, store, tables, run_id)
+    return build_stage(stage, store, tables, run_id)
 
 
 def full_rebuild(spark: SparkSession, root: str, store: TableStore, run_id: str | None = None,
@@ -67,13 +67,10 @@ def full_rebuild(spark: SparkSession, root: str, store: TableStore, run_id: str
     status = []
     last = STAGES.index(until) if until else len(STAGES) - 1
     for stage in STAGES[:last + 1]:
-        if stage_completed(store, stage, run_id):
+        if store.is_complete(stage, run_id):
             status.append((stage, run_id, "kept"))
             continue
-        store.write(_build(stage, store, tables), stage)
-        stamp = datetime.now(timezone.utc).replace(tzinfo=None)
-        marker = spark.createDataFrame([(run_id, stage, stamp)], "run_id string, stage string, finished_at timestamp_ntz")
-        store.write(marker, _marker(stage))
+        build_stage(stage, store, tables, run_id)
         status.append((stage, run_id, "built"))
     rows = [F.struct(F.lit(i + 1).alias("position"), F.lit(s).alias("stage"), F.lit(r).alias("run_id"),
                      F.lit(st).alias("status")) for i, (s, r, st) in enumerate(status)]
@@ -83,9 +80,10 @@ def full_rebuild(spark: SparkSession, root: str, store: TableStore, run_id: str
 def extubation_full_rebuild(spark: SparkSession, root: str) -> DataFrame:
     """Full rebuild into the session's warehouse: status and row count per stage."""
     store = TableStore.in_warehouse(spark, STORE_DATABASE)
-    summary = full_rebuild(spark, root, store)
+    run_id = input_fingerprint(spark, Tables(spark, root))
+    summary = full_rebuild(spark, root, store, run_id)
     sizes = None
     for s in STAGES:
-        part = store.read(s).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(s).alias("stage"), "rows")
+        part = store.read(s, run_id).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(s).alias("stage"), "rows")
         sizes = part if sizes is None else sizes.unionByName(part)
     return summary.join(sizes, "stage", "left").select("position", "stage", "run_id", "status", "rows")

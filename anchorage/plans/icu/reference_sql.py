@@ -2,20 +2,20 @@
 
 Each constant states in plain SQL what one job returns, with the tables
 registered as views under their names.  They serve as independent checks of
-the Spark jobs: a test runs both and compares the rows.  Means and totals are
-summed as DECIMAL(38,6) and times are rounded in integer microseconds, the same
-exact rules the Spark jobs use, so results agree to the last bit.
+the Spark jobs: a test runs both and compares the rows.  Means and totals take
+values as stored, so their last digits may depend on the order of rows; times
+are rounded in integer microseconds.
 """
 
 from __future__ import annotations
 
 
 def _mean(expr: str) -> str:
-    return f"CAST(SUM(CAST({expr} AS DECIMAL(38,6))) AS DOUBLE) / COUNT({expr})"
+    return f"AVG(CAST({expr} AS DOUBLE))"
 
 
 def _total(expr: str) -> str:
-    return f"COALESCE(CAST(SUM(CAST({expr} AS DECIMAL(38,6))) AS DOUBLE), 0.0)"
+    return f"COALESCE(SUM(CAST({expr} AS DOUBLE)), 0.0)"
 
 
 def _days(start: str, end: str) -> str:

@@ -59,17 +59,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if checkpoint_dir(spark):
         return df.checkpoint(eager=True)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
-# Largest anchor table broadcast to every task (rows); anchor rows are a few
-# keys and a time, so this stays far below executor memory.
-MAX_BROADCAST_ROWS = 500_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` (already materialised) has at most ``max_rows`` rows.
-
-    The count is a proven bound, unlike a plan estimate; beyond it joins fall
-    back to shuffled sort-merge joins on bucketed keys.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows

@@ -1,13 +1,18 @@
 """Stored stage results: replace a table in full, read it back, check completion.
 
-A stage is written with ``mode('overwrite')`` and read back from storage, so the
-next stage starts from files rather than from the previous stage's lineage and
-Spark knows its exact size when choosing join strategies.  Completion is the
-``_SUCCESS`` marker that Spark's committer writes after all tasks finished.
+Each write goes to a new version folder inside the table's folder.  A version counts once
+Spark's committer has put its ``_SUCCESS`` marker there, in one step after all
+tasks; readers take the newest such version.  So a table can be replaced while it is
+being read or written by others, and earlier results stay readable.  A version's name
+ends in the run id it was written for, which therefore cannot be mixed up with that of other data.
+Old versions stay until someone deletes them.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -39,16 +44,31 @@ class TableStore:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def write(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Replace ``table`` with the rows of ``df`` and return the stored table."""
-        writer = df.write.mode("overwrite")
+    def write(self, df: DataFrame, table: str, partition_by: list[str] | None = None, run_id: str = "") -> DataFrame:
+        """Replace ``table`` with the rows of ``df`` and return the stored rows."""
+        path = f"{self.path(table)}/v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}-{run_id}"
+        writer = df.write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(table))
-        return self.read(table)
+        writer.parquet(path)
+        return self.spark.read.parquet(path)
+
+    def version(self, table: str, run_id: str | None = None) -> str | None:
+        """The folder of the newest complete version, of those written for ``run_id`` if given."""
+        fs, folder = _hadoop_path(self.spark, self.path(table))
+        if not fs.exists(folder):
+            return None
+        names = sorted((s.getPath().getName() for s in fs.listStatus(folder)), reverse=True)
+        for name in names:
+            if name.startswith("v-") and (run_id is None or name.split("-", 3)[3] == run_id):
+                path = f"{self.path(table)}/{name}"
+                if path_exists(self.spark, f"{path}/_SUCCESS"):
+                    return path
+        return None
 
-    def read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(table))
+    def read(self, table: str, run_id: str | None = None) -> DataFrame:
+        """The newest version, or the table's own folder where a stream keeps it current."""
+        return self.spark.read.parquet(self.version(table, run_id) or self.path(table))
 
-    def is_complete(self, table: str) -> bool:
-        return path_exists(self.spark, f"{self.path(table)}/_SUCCESS")
+    def is_complete(self, table: str, run_id: str | None = None) -> bool:
+        return self.version(table, run_id) is not None

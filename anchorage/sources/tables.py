@@ -35,9 +35,9 @@ class Tables:
     __call__ = read
 
     def fingerprint(self, names: list[str]) -> str:
-        """Hash of the named tables' file paths, sizes and modification times.
+        """Hash of the named tables' paths, sizes, file counts and modification times.
 
-        Metadata only (a file listing); any rewrite of an input changes it.
+        Two calls a table, however many files it has; any rewrite of an input changes it.
         """
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
@@ -48,8 +48,7 @@ class Tables:
             if not fs.exists(path):
                 parts.append(f"{name}:missing")
                 continue
-            files = fs.listFiles(path, True)
-            while files.hasNext():
-                st = files.next()
-                parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
-        return hashlib.sha256("\n".join(sorted(parts)).encode()).hexdigest()[:16]
+            size = fs.getContentSummary(path)
+            changed = fs.getFileStatus(path).getModificationTime()
+            parts.append(f"{self.path(name)}:{size.getLength()}:{size.getFileCount()}:{changed}")
+        return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:16]

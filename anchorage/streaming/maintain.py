@@ -27,7 +27,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from anchorage.functions.values import SUM_SCALE
 from anchorage.operators.temporal import TimeWindow, range_join
 from anchorage.plans.icu.codes import EXTUBATION, INTUBATION, LOOKBACK
 from anchorage.plans.icu.stages import (COHORT_COLUMNS, IN_EXTUBATION_COLUMNS, LABEL_COLUMNS, index_cohort,
@@ -223,7 +222,7 @@ def stored_labels(store: TableStore) -> DataFrame:
 # --- vital-sign window means ---------------------------------------------------------
 
 SUMS = "vital_window_sums"
-_DEC = f"decimal(38,{SUM_SCALE})"
+_SUM = "double"
 
 
 def _sum_columns() -> list[str]:
@@ -234,7 +233,7 @@ def initialize_vital_means(store: TableStore, anchors: DataFrame) -> None:
     """Start the stored sums with one row per anchor stay and no readings yet."""
     keyed = anchors.select("stay_id").distinct().withColumn(BUCKET, key_bucket("stay_id"))
     empty = keyed.select("stay_id", *[c for m in VITAL_MEASURES for c in (
-        F.lit(0).cast(_DEC).alias(f"s_{m}"), F.lit(0).cast("bigint").alias(f"n_{m}"))],
+        F.lit(0).cast(_SUM).alias(f"s_{m}"), F.lit(0).cast("bigint").alias(f"n_{m}"))],
         F.lit(-1).cast("bigint").alias("last_batch"), BUCKET)
     replace_buckets(store, SUMS, empty, keyed.select(BUCKET).distinct())
 
@@ -248,7 +247,7 @@ def vital_means_handler(store: TableStore, anchors: DataFrame):
                            "extubate_time")
         deltas = pairs.groupBy("stay_id").agg(*[
             agg for m in VITAL_MEASURES for agg in (
-                F.sum(F.col(m).cast(_DEC)).alias(f"d_s_{m}"), F.count(m).alias(f"d_n_{m}"))])
+                F.sum(F.col(m).cast(_SUM)).alias(f"d_s_{m}"), F.count(m).alias(f"d_n_{m}"))])
         deltas = deltas.withColumn(BUCKET, key_bucket("stay_id")).persist()
         touched = deltas.select(BUCKET).distinct().persist()
         state = read_rows(store, SUMS).join(touched, BUCKET, "left_semi")
@@ -257,8 +256,8 @@ def vital_means_handler(store: TableStore, anchors: DataFrame):
         updated = merged.select(
             "stay_id",
             *[c for m in VITAL_MEASURES for c in (
-                F.when(fresh, F.col(f"s_{m}") + F.coalesce(F.col(f"d_s_{m}"), F.lit(0).cast(_DEC)))
-                .otherwise(F.col(f"s_{m}")).cast(_DEC).alias(f"s_{m}"),
+                F.when(fresh, F.col(f"s_{m}") + F.coalesce(F.col(f"d_s_{m}"), F.lit(0).cast(_SUM)))
+                .otherwise(F.col(f"s_{m}")).cast(_SUM).alias(f"s_{m}"),
                 F.when(fresh, F.col(f"n_{m}") + F.coalesce(F.col(f"d_n_{m}"), F.lit(0)))
                 .otherwise(F.col(f"n_{m}")).cast("bigint").alias(f"n_{m}"))],
             F.greatest(F.col("last_batch"), F.lit(batch_id).cast("bigint")).alias("last_batch"), BUCKET)
@@ -273,7 +272,7 @@ def vital_means_handler(store: TableStore, anchors: DataFrame):
 def start_vital_means(stream: DataFrame, anchors: DataFrame, store: TableStore, checkpoint: str) -> StreamingQuery:
     """Maintain four-hour vital-sign means per anchor stay while readings arrive.
 
-    The state is an exact (decimal) sum and count per stay and measure, bucketed
+    The state is a sum and count per stay and measure, bucketed
     by stay.  Each batch adds the readings that fall in some anchor's window to
     the touched buckets only; every bucket row records the last batch applied,
     so a batch replayed after a restart is not added twice, and the state does

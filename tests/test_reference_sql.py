@@ -1,6 +1,5 @@
 """Each job equals its reference SQL run by DuckDB over the same tables, row for row."""
 
-import math
 import os
 from collections import Counter
 
@@ -31,7 +30,8 @@ def connections(data_dir):
 
 
 def _key(row):
-    return tuple("nan" if isinstance(v, float) and math.isnan(v) else v for v in row)
+    """A row with its floats to nine digits: sums may differ in the last ones with the order of rows."""
+    return tuple(f"{v:.9g}" if isinstance(v, float) else v for v in row)
 
 
 @pytest.mark.parametrize("dataset", DATASETS)

@@ -12,6 +12,11 @@ from anchorage.plans.icu.reference_sql import REFERENCE_SQL
 from tests.test_temporal_joins import WINDOWS, _brute, _data
 
 
+def rounded(row):
+    """A row with its floats to nine digits: sums may differ in the last ones with the order of rows."""
+    return tuple(f"{v:.9g}" if isinstance(v, float) else v for v in row)
+
+
 @contextmanager
 def no_broadcast(spark):
     keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
@@ -48,5 +53,5 @@ def test_block_jobs_without_broadcast_equal_reference_sql(spark, data_dir, name)
               "ventilation_durations"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
     with no_broadcast(spark):
-        got = Counter(tuple(r) for r in getattr(jobs, name)(spark, root).collect())
-    assert got == Counter(tuple(r) for r in con.execute(REFERENCE_SQL[name]).fetchall())
+        got = Counter(rounded(tuple(r)) for r in getattr(jobs, name)(spark, root).collect())
+    assert got == Counter(rounded(tuple(r)) for r in con.execute(REFERENCE_SQL[name]).fetchall())

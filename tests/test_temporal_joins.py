@@ -118,7 +118,7 @@ def test_nearest_value_ties_and_nulls(spark):
 
 
 def test_spread_rank_equals_window_rank_with_a_hot_key(spark):
-    from anchorage.operators.rank import event_rank, rank_within, spread_rank
+    from anchorage.operators.rank import event_rank, spread_rank
     rnd = random.Random(5)
     rows = []
     for i in range(2000):
@@ -127,7 +127,9 @@ def test_spread_rank_equals_window_rank_with_a_hot_key(spark):
         rows.append((i, k, t))
     df = spark.createDataFrame(rows, "id long, k long, t timestamp_ntz")
     expected = Counter(tuple(r) for r in event_rank(df, ["k"], "t", "r").collect())
-    for n in (1, 4, 16):
-        assert Counter(tuple(r) for r in spread_rank(df, ["k"], "t", "r", partitions=n).collect()) == expected
-    assert Counter(tuple(r) for r in rank_within(df, ["k"], "t", "r", max_group_rows=10).collect()) == expected
-    assert Counter(tuple(r) for r in rank_within(df, ["k"], "t", "r").collect()) == expected
+    for reuse in ("true", "false"):
+        spark.conf.set("spark.sql.exchange.reuse", reuse)
+        try:
+            assert Counter(tuple(r) for r in spread_rank(df, ["k"], "t", "r").collect()) == expected
+        finally:
+            spark.conf.unset("spark.sql.exchange.reuse")
