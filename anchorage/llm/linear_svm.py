@@ -27,8 +27,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, target: str, rows: int)
 
 def fitted_in_a_task(sample: DataFrame, fit: Callable[[pd.DataFrame], bytes]) -> bytes:
     """``fit`` applied to the whole ``sample`` in one task of an executor.  The caller bounds the sample."""
+    columns = sample.columns
+
     def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        yield pd.DataFrame({"model": [fit(pd.concat(batches, ignore_index=True))]})
+        rows = pd.concat([pd.DataFrame(columns=columns), *batches], ignore_index=True)
+        yield pd.DataFrame({"model": [fit(rows)]})
 
     return sample.repartition(1).mapInPandas(whole, "model binary").first()[0]
 

@@ -32,6 +32,8 @@ CLASSES = 32
 
 _SENTENCES = re.compile(rb"[.!?]+\s|\n")
 _SPACED = re.compile(rb"(?<!\S)(?:\S[ ]){3,}\S(?!\S)")
+# Marks around or inside a word are left out before it is compared.
+_MARKS = bytes(b for b in range(128) if not chr(b).isalnum())
 # Letters have a class each; other bytes share the remaining six.
 _CLASS = np.array([b - 97 if 97 <= b <= 122 else 26 + b % 6 for b in range(256)])
 
@@ -71,9 +73,10 @@ class Kernel:
         by_length: dict[int, list[tuple[bytes, bytes]]] = {}
         for word in words.difference(self.seen):
             self.seen[word] = None
+            letters = word.translate(None, _MARKS)
             # Very long words are compared in overlapping stretches.
-            for start in range(0, max(1, len(word) - LONGEST // 2), LONGEST // 2):
-                part = word[start:start + LONGEST]
+            for start in range(0, max(1, len(letters) - LONGEST // 2), LONGEST // 2):
+                part = letters[start:start + LONGEST]
                 if len(part) >= 3:
                     by_length.setdefault(len(part), []).append((word, part))
         for pairs in by_length.values():
@@ -112,17 +115,21 @@ def _landmarks(sample: pd.DataFrame) -> list[bytes]:
 def _fit(sample: pd.DataFrame) -> bytes:
     """Landmarks, one a line, an empty line, then their weights, offset and calibration as 64-bit floats."""
     sample = sample.sort_values("doc_id")
-    landmarks, labels = _landmarks(sample), sample["label"].to_numpy()
-    if len(set(labels)) < 2 or not landmarks:
+    labels = sample["label"].to_numpy()
+    # Every fifth row is left out of the fit and calibrates its margins.
+    fit = np.arange(len(sample)) % 5 != 0 if len(sample) >= 50 else np.ones(len(sample), bool)
+    landmarks = _landmarks(sample[fit])
+    if len(set(labels[fit])) < 2 or not landmarks:
         return b"\n\n" + np.array([0.0, 1.0, -2.0]).tobytes()
     kernel = Kernel(landmarks)
     own = np.stack([kernel.nearest_sentence(word) for word in landmarks])
     values, vectors = np.linalg.eigh((own + own.T) / 2)
     white = vectors / np.sqrt(np.maximum(values, 0.05)) @ vectors.T
     rows = np.column_stack([np.stack([kernel.nearest_sentence(text) for text in sample["text"]]) @ white, np.ones(len(sample))])
-    weights = dual_coordinate_descent([(np.arange(rows.shape[1]), row) for row in rows], np.where(labels == 1, 1, -1), rows.shape[1],
-                                      balanced_cost(labels, 1.0))
-    slope, offset = calibration(rows @ weights, labels)
+    weights = dual_coordinate_descent([(np.arange(rows.shape[1]), row) for row in rows[fit]], np.where(labels[fit] == 1, 1, -1),
+                                      rows.shape[1], balanced_cost(labels[fit], 1.0))
+    apart = ~fit if len(set(labels[~fit])) == 2 else fit
+    slope, offset = calibration(rows[apart] @ weights, labels[apart])
     return b"\n".join(landmarks) + b"\n\n" + np.concatenate([white @ weights[:-1], weights[-1:], [slope, offset]]).tobytes()
 
 
@@ -136,6 +143,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, max_examples: int = 10_0
     """
     names, _, numbers = fitted_in_a_task(labelled_sample(docs, labels, "toxic", max_examples), _fit).partition(b"\n\n")
     landmarks, numbers = names.split(b"\n") if names else [], np.frombuffer(numbers)
+    if not landmarks:
+        return docs.select("doc_id", F.lit(float(1 / (1 + np.exp(-numbers[-1])))).alias("score"))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         kernel = Kernel(landmarks)
