@@ -7,17 +7,16 @@
    to 1.  Registers of a union are the maxima of the registers, and two sets
    agree in a register with a probability close to their Jaccard similarity.
 3. Documents that agree in a whole band of registers share a bucket.
-4. Within a bucket, members are compared with pivots, not with each other: in
-   the first step with the most central member, whose buckets are the
-   fullest, and which links most of a group at once; then with about sixty-four others, and twice as many in each further step.
-   A member in the same component as a pivot needs no comparison.  Pivots that are done leave the
-   bucket, and steps go on until no bucket holds two components, so
-   no pair of a bucket is skipped, while large groups are mostly settled by the first steps.
-5. The joint maximum likelihood estimate of the similarity from both documents' registers and
+4. First each member of a bucket is compared with the bucket's most central one, whose
+   buckets are the fullest.  This links most of a large group at once.
+5. Members that still lie in different components are then compared in blocks: a block of
+   documents meets another if they share a bucket, unless all of both are linked already.  No pair of a
+   bucket is skipped, yet a text is sent once for each block it meets, not once for each pair.
+6. Wherever documents meet, the joint maximum likelihood estimate of the similarity from their registers and
    set sizes drops pairs far below the limit; the rest are compared on full sets.
 
-With 60 bands of 8 registers, a pair at similarity 0.8 shares no bucket with
-probability 2e-5, at 0.85 with 5e-9.
+With 36 bands of 6 registers, a pair at similarity 0.8 shares no bucket with
+probability 2e-5, at 0.85 with 5e-8.
 """
 
 from __future__ import annotations
@@ -34,10 +33,11 @@ from anchorage.llm.common import stored
 from anchorage.llm.components import connected_components
 from anchorage.llm.shingles import shingle_set
 
-BANDS, ROWS = 60, 8
+BANDS, ROWS = 36, 6
 REGISTERS = BANDS * ROWS
 BASE, RATE, TOP = 1.001, 20.0, 2**16 - 1
-PIVOTS, CENTRAL_STEPS = 64, 1
+BLOCK_ROWS, BLOCK_SHINGLES = 256, 2**18  # documents and shingles that a block holds on average, at most
+SLICE = 2**13  # shingles counted at once
 
 _random = np.random.default_rng(20)
 _FLIP = _random.integers(0, 2**64, REGISTERS, np.uint64)
@@ -62,26 +62,16 @@ def registers_of(shingles: np.ndarray) -> np.ndarray:
 def estimated_similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
     """Jaccard similarities with the highest joint likelihood, for rows of registers and set sizes.
 
-    The likelihood of the numbers of larger, smaller and equal registers is
-    concave in the similarity; its maximum is found by ternary search.
+    With shares u and v of both sizes in their sum and a base close to 1, a register of ``a`` is larger with
+    probability u - v J, smaller with v - u J and equal with J.  The likelihood of the numbers of
+    larger, smaller and equal registers then has its maximum at the smaller root of a quadratic equation.
     """
     above, below = (a > b).sum(axis=1), (a < b).sum(axis=1)
-    equal = a.shape[1] - above - below
-    share = size_a / (size_a + size_b)
-
-    def chance(x: np.ndarray) -> np.ndarray:
-        return -np.log1p(-np.clip(x, 0, 1) * (BASE - 1) / BASE) / np.log(BASE)
-
-    def likelihood(j: np.ndarray) -> np.ndarray:
-        more, less = chance(share - (1 - share) * j), chance(1 - share - share * j)
-        return sum(n * np.log(np.maximum(p, 1e-300)) for n, p in ((above, more), (below, less), (equal, 1 - more - less)))
-
-    low, high = np.zeros(len(a)), np.minimum(size_a, size_b) / np.maximum(size_a, size_b)
-    for _ in range(40):
-        left, right = low + (high - low) / 3, high - (high - low) / 3
-        better = likelihood(left) < likelihood(right)
-        low, high = np.where(better, left, low), np.where(better, high, right)
-    return (low + high) / 2
+    total = a.shape[1]
+    u, v = size_a / (size_a + size_b), size_b / (size_a + size_b)
+    middle = u**2 * (total - above) + v**2 * (total - below)
+    root = np.sqrt(np.maximum(middle**2 - 4 * (u * v)**2 * total * (total - above - below), 0))
+    return np.minimum((middle - root) / (2 * u * v * total), np.minimum(u / v, v / u))
 
 
 def sketches(docs: DataFrame, size: int) -> DataFrame:
@@ -102,37 +92,91 @@ def sketches(docs: DataFrame, size: int) -> DataFrame:
     return texts.mapInPandas(sketch, "doc_id long, n_shingles long, set_key binary, registers binary")
 
 
-def close_pairs(pairs: DataFrame, reps: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) whose sets have 100 * intersection >= ``percent`` * union."""
-
-    def likely(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Six standard errors below the limit, the estimate misses fewer than one pair in 10^8.
-        limit = percent / 100 - 6 * (percent / 100 * (1 - percent / 100) / REGISTERS) ** 0.5
-        for batch in batches:
-            if len(batch):
-                a, b = (np.frombuffer(b"".join(batch[c]), "<u2").reshape(-1, REGISTERS) for c in ("ra", "rb"))
-                similar = estimated_similarity(a, b, batch["na"].to_numpy(float), batch["nb"].to_numpy(float))
-                yield batch.loc[similar >= limit, ["a", "b"]]
-
-    def side(c: str) -> DataFrame:
-        return reps.select(F.col("rep").alias(c), F.col("registers").alias("r" + c), F.col("n_shingles").alias("n" + c))
-
-    candidates = stored(pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(likely, "a long, b long"), "likely-pairs")
-
-    def full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """The sizes of the intersections of all sets of ``left`` with all of ``right``."""
+    common = np.intersect1d(np.concatenate(left), np.concatenate(right))
+    counts = np.zeros((len(left), len(right)), np.float32)  # exact up to 2^24
+
+    def places(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        members, rows = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+        at = np.minimum(np.searchsorted(common, members), max(0, len(common) - 1))
+        hit = common[at] == members if len(common) else np.zeros(len(members), bool)
+        return rows[hit], at[hit]
+
+    sides = [(len(sets), *places(sets)) for sets in (left, right)]
+    for start in range(0, len(common), SLICE):
+        marks = []
+        for n, rows, at in sides:
+            inside = (at >= start) & (at < start + SLICE)
+            marks.append(np.zeros((n, min(SLICE, len(common) - start)), np.float32))
+            marks[-1][rows[inside], at[inside] - start] = 1
+        counts += marks[0] @ marks[1].T
+    return counts
+
+
+def spanning_links(close: np.ndarray, left: np.ndarray, right: np.ndarray) -> list[tuple[int, int]]:
+    """As few of the ``close`` pairs of positions as join the same components, given those of ``left`` and ``right``."""
+    names, codes = np.unique(np.concatenate([left, right]), return_inverse=True)
+    now, links = np.arange(len(names)), []
+    for i in np.flatnonzero(close.any(axis=1)):
+        others = np.flatnonzero(close[i])
+        own = now[codes[i]]
+        ends, first = np.unique(now[codes[len(left) + others]], return_index=True)
+        links += [(i, others[k]) for end, k in zip(ends, first, strict=True) if end != own]
+        now[np.isin(now, ends)] = own
+    return links
+
+
+def links_between(units: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) that join the components of close documents which meet in a unit.
+
+    ``units`` has ``unit``, ``side`` (0 or 1), ``rep`` and ``component``: documents of side 0 meet those of
+    side 1, or each other if the unit has no side 1.  Sets are close if 100 * intersection >= ``percent`` * union.
+    """
+    # Six standard errors below the limit, the estimate misses fewer than one pair in 10^8.
+    limit = percent / 100 - 6 * (percent / 100 * (1 - percent / 100) / REGISTERS) ** 0.5
+
+    def compare(unit: pd.DataFrame) -> pd.DataFrame:
+        left, right = unit[unit["side"] == 0], unit[unit["side"] == 1]
+        right = right if len(right) else left
+        a, b = (np.frombuffer(b"".join(rows["registers"]), "<u2").reshape(-1, REGISTERS) for rows in (left, right))
+        m, n = (rows["n_shingles"].to_numpy(float) for rows in (left, right))
+        apart = left["component"].to_numpy()[:, None] != right["component"].to_numpy()
+        likely = apart & (100 * np.minimum(m[:, None], n) >= percent * np.maximum(m[:, None], n))
+        i, k = np.nonzero(likely)
+        for part in range(0, len(i), 4096):
+            x, y = i[part:part + 4096], k[part:part + 4096]
+            likely[x, y] = estimated_similarity(a[x], b[y], m[x], n[y]) >= limit
+        if not likely.any():
+            return pd.DataFrame({"a": [], "b": []}, dtype="int64")
+        in_left, in_right = np.flatnonzero(likely.any(axis=1)), np.flatnonzero(likely.any(axis=0))
+        left, right = left.iloc[in_left], right.iloc[in_right]
+        shared = shared_counts(*([shingle_set(t, size) for t in rows["text"]] for rows in (left, right)))
+        close = likely[np.ix_(in_left, in_right)] & (100 * shared >= percent * (m[in_left, None] + n[in_right] - shared))
+        links = spanning_links(close, left["component"].to_numpy(), right["component"].to_numpy())
+        return pd.DataFrame({"a": [left["rep"].iat[i] for i, _ in links], "b": [right["rep"].iat[k] for _, k in links]}, dtype="int64")
+
+    return units.join(texts, "rep").groupBy("unit").applyInPandas(compare, "a long, b long")
+
+
+def in_blocks(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` (with ``rep`` and ``n_shingles``) and the ``block`` of each: an even part, of bounded average size, of those with the same ``keys``."""
+    parts = rows.groupBy(*keys).agg(F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum("n_shingles") / BLOCK_SHINGLES)).alias("parts"))
+    return rows.join(parts, [*keys]).withColumn("block", F.xxhash64(*keys, F.expr("pmod(xxhash64(rep), parts)"))).drop("parts")
+
+
+def _texts_of(docs: DataFrame, reps: DataFrame, size: int) -> DataFrame:
+    """``rep``, ``n_shingles``, ``registers`` and ``text`` for each of ``reps``."""
+
+    def own(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # A repeated doc_id brings other texts along; the digest tells them apart.
         for batch in batches:
-            sets = [shingle_set(t, size) for t in batch["text"]]
-            # A repeated doc_id brings other texts along; the digest tells them apart.
-            same = np.array([xxhash.xxh3_128_digest(s.tobytes()) == k for s, k in zip(sets, batch["set_key"])], bool)
-            yield pd.DataFrame({"rep": batch["rep"], "shingles": [s.view(np.int64) for s in sets]})[same]
+            same = [xxhash.xxh3_128_digest(shingle_set(t, size).tobytes()) == k for t, k in zip(batch["text"], batch["set_key"], strict=True)]
+            yield batch[np.array(same, bool)].drop(columns="set_key")
 
-    ends = candidates.select(F.explode(F.array("a", "b")).alias("rep")).distinct()
-    wanted = reps.join(ends, "rep").select("rep", "doc_id", "set_key")
-    sets = stored(texts.join(wanted, "doc_id").mapInPandas(full_sets, "rep long, shingles array<long>").dropDuplicates(["rep"]), "full-sets")
-    a, b = (sets.select(F.col("rep").alias(c), F.col("shingles").alias("s" + c)) for c in "ab")
-    return candidates.join(a, "a").join(b, "b").withColumn(
-        "shared", F.size(F.array_intersect("sa", "sb"))).where(
-        F.expr(f"100 * shared >= {percent} * (size(sa) + size(sb) - shared)")).select("a", "b")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").cast("binary").alias("text"))
+    found = texts.join(reps.select("rep", "doc_id", "set_key", "n_shingles", "registers"), "doc_id").drop("doc_id")
+    return found.mapInPandas(own, "rep long, n_shingles long, registers binary, text binary").dropDuplicates(["rep"])
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -150,46 +194,43 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     # One row stands for each distinct set.  Rows, not ids, are the nodes of the graph, since ids may repeat.
     classes = stored(named.groupBy("set_key").agg(F.min("row").alias("rep"), F.min("doc_id").alias("first_id")), "classes")
     reps = stored(named.join(classes.select(F.col("rep").alias("row")), "row").withColumnRenamed("row", "rep"), "representatives")
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").cast("binary").alias("text"))
 
     width = 2 * ROWS
     keys = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)),
                        lambda i: F.xxhash64(i, F.substring(F.col("registers"), i * width + 1, F.lit(width))))
-    members = reps.select("rep", "n_shingles", F.explode_outer(keys).alias("bucket"))
+    members = reps.select("rep", "n_shingles", F.explode(keys).alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = stored(members.join(shared, "bucket"), "buckets")
     crowd = members.groupBy("rep").agg(F.sum("n").alias("crowd"))
-    members = stored(members.join(crowd, "rep").select(
-        "bucket", "rep", "n_shingles", "n", "crowd", F.col("rep").alias("component")), "crowded-buckets")
-
-    links, groups, step = None, None, 0
-    while True:
-        step += 1
-        if step <= CENTRAL_STEPS:
-            central = members.groupBy("bucket").agg(F.max(F.struct("crowd", "rep"))["rep"].alias("central"))
-            members = members.join(central, "bucket").withColumn("is_pivot", F.expr("rep = central")).drop("central")
-        else:
-            # A document's turn comes at about the same step in all its buckets, so few pairs are compared twice.
-            turn = PIVOTS * 2 ** (step - CENTRAL_STEPS - 1)
-            members = members.withColumn("is_pivot", F.expr(f"pmod(xxhash64(rep), 1048576) * n < 1048576L * {turn}"))
-        pivots = members.where("is_pivot").select("bucket", F.col("rep").alias("pivot"), F.col("component").alias("other"),
-                                                  F.col("n_shingles").alias("m_shingles"))
-        # Two pivots meet twice; one of the two rows is enough.
-        pairs = members.join(pivots, "bucket").where(
-            "component <> other and (not is_pivot or pivot < rep)"
-            f" and 100 * least(n_shingles, m_shingles) >= {percent} * greatest(n_shingles, m_shingles)").select(
-            F.least("pivot", "rep").alias("a"), F.greatest("pivot", "rep").alias("b"))
-        found = stored(close_pairs(pairs.distinct(), reps, texts, size, percent), "close-pairs")
-        if links is None or not found.isEmpty():
-            links = found if links is None else links.union(found)
-            groups = connected_components(links)
-        # Pivots are done, and so are buckets whose members now all lie in one component.
-        placed = members.where("not is_pivot").select("bucket", "rep", "n_shingles", "n", "crowd").join(
-            groups.withColumnRenamed("node", "rep"), "rep", "left").withColumn("component", F.coalesce("component", "rep"))
-        several = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        members = stored(placed.join(several.select("bucket"), "bucket"), "open-buckets")
-        if members.isEmpty():
-            break
+    texts = stored(_texts_of(docs, reps.join(crowd.select("rep"), "rep"), size), "texts")
+
+    central = members.join(crowd, "rep").groupBy("bucket").agg(F.max(F.struct("crowd", "rep"))["rep"].alias("central"))
+    members = stored(members.join(central, "bucket").where("rep <> central"), "others")
+    meetings = in_blocks(members.select("rep", "n_shingles", "central").distinct(), "central")
+    units = meetings.selectExpr("block as unit", "0 as side", "central as rep").distinct().union(
+        meetings.selectExpr("block as unit", "1 as side", "rep"))
+    links = stored(links_between(units.withColumn("component", F.col("rep")), texts, size, percent), "central-links")
+    groups = connected_components(links)
+
+    # Buckets whose members, without the central one, lie in several components.
+    def component(node: str, name: str) -> DataFrame:
+        return groups.select(F.col("node").alias(node), F.col("component").alias(name))
+
+    members = members.join(component("rep", "component"), "rep", "left").join(component("central", "home"), "central", "left").select(
+        "bucket", "rep", "n_shingles", "n", F.coalesce("component", "rep").alias("component"), F.coalesce("home", "central").alias("home"))
+    several = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    members = stored(members.join(several.select("bucket"), "bucket"), "open-buckets")
+    # A document is at home where its fullest bucket's central one is; ``whole`` names the component that all of a block lie in.
+    at_home = members.groupBy("rep", "n_shingles", "component").agg(F.max(F.struct("n", "home"))["home"].alias("home")).withColumn(
+        "whole", F.expr("if(component = home, component, -1)"))
+    blocks = stored(in_blocks(at_home, "home", "whole"), "blocks")
+    met = members.select("bucket", "rep").join(blocks.select("rep", "block", "whole"), "rep").select("bucket", "block", "whole").distinct()
+    pairs = met.join(met.select("bucket", F.col("block").alias("other"), F.col("whole").alias("other_whole")), "bucket").where(
+        "block <= other and (whole = -1 or whole <> other_whole)").select("block", "other").distinct().withColumn(
+        "unit", F.xxhash64("block", "other"))
+    sides = pairs.selectExpr("unit", "0 as side", "block").union(pairs.where("block <> other").selectExpr("unit", "1 as side", "other as block"))
+    units = sides.join(blocks.select("block", "rep", "component"), "block").drop("block")
+    groups = connected_components(links.union(stored(links_between(units, texts, size, percent), "block-links")))
 
     placed = classes.join(groups.withColumnRenamed("node", "rep"), "rep", "left").withColumn(
         "component", F.coalesce("component", "rep"))
