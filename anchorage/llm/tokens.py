@@ -1,12 +1,13 @@
-"""Token ids of whole texts, encoded once for each distinct word of a task.
+"""Token ids of whole texts, encoded once for each distinct word that a worker meets.
 
 The tokenizer drops white space and never joins text across it, so a text's ids
 are those of its space-separated words in turn.  Words repeat; a table of those seen
-saves nearly all the work of the tokenizer.
+saves nearly all the work of the tokenizer.  A Python worker keeps it from task to task.
 """
 
 from __future__ import annotations
 
+import functools
 import os
 from collections.abc import Callable, Iterator
 
@@ -14,9 +15,11 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
-MAX_WORDS = 300_000  # words remembered by a task before it starts anew
+MAX_WORDS = 500_000  # words remembered by a worker before it starts anew
+
+MARK = "\x01"  # stands between words that are encoded together; its own token ends no other word
 
 
 def tokenizer_file(folder: str | None = None) -> str:
@@ -24,21 +27,33 @@ def tokenizer_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+@functools.lru_cache(maxsize=1)
 def word_encoder(path: str) -> Callable[[list[str | None]], list[np.ndarray]]:
     """A function from texts to their arrays of token ids, without special tokens; null gives none."""
     tokenizer = Tokenizer.from_file(path)
     seen: dict[str, bytes] = {}
+    [mark] = tokenizer.encode(MARK, add_special_tokens=False).ids
+
+    def ids(encoding: Encoding) -> bytes:
+        return np.array(encoding.ids, "<u4").tobytes()
 
     def encode(texts: list[str | None]) -> list[np.ndarray]:
         if len(seen) > MAX_WORDS:
             seen.clear()
         # Only these characters are white space to the tokenizer and to every rule before it.
         split = [(t or "").replace("\n", " ").replace("\t", " ").split(" ") for t in texts]
-        new = list({w for words in split for w in words if w not in seen})
-        for start in range(0, len(new), 10_000):
-            part = new[start:start + 10_000]
-            seen.update((w, np.array(e.ids, "<u4").tobytes())
-                        for w, e in zip(part, tokenizer.encode_batch(part, add_special_tokens=False), strict=True))
+        new = {w for words in split for w in words}.difference(seen)
+        marked = [w for w in new if MARK in w]
+        seen.update((w, ids(e)) for w, e in zip(marked, tokenizer.encode_batch_fast(marked, add_special_tokens=False), strict=True))
+        # Words encoded as one line cost less than half as much as one by one.
+        plain = list(new.difference(marked))
+        for line in (plain[start:start + 200] for start in range(0, len(plain), 200)):
+            found = np.array(tokenizer.encode(f" {MARK} ".join(line), add_special_tokens=False).ids, "<u4")
+            ends = np.append(np.flatnonzero(found == mark), len(found)).tolist()
+            data, start = found.tobytes(), 0
+            for word, end in zip(line, ends, strict=True):
+                seen[word] = data[4 * start:4 * end]
+                start = end + 1
         return [np.frombuffer(b"".join(map(seen.__getitem__, words)), "<u4") for words in split]
 
     return encode
