@@ -3,13 +3,12 @@
 Two words are alike if they share many subsequences of three characters; each
 counts less the wider it is spread.  So an insult still resembles itself with
 characters inserted, left out or spaced apart.  A fourth power makes
-chance resemblance vanish.  A sentence's kernel with a word sums over its words.
+chance resemblance vanish.  A sentence's kernel with a word sums over its distinct words.
 
-Nystroem's method makes the kernel linear: landmarks are the words most typical
-of toxic examples, and a sentence is described by its kernels with them, whitened by
-the landmarks' own kernel matrix.  A labelled text gives one labelled sentence, the one
-closest to the landmarks, and a linear hinge-loss model is trained on these.  A text is as toxic as
-that sentence of it.
+Nystroem's method makes the kernel linear: landmarks are varied words typical of toxic
+examples, whitened by their own kernel matrix.  A linear hinge-loss model is trained on the kernels of all
+sentences of a text, summed and corrected for its length.  So insults spread over a text add up.  In a long text they
+may still drown; a text is therefore also toxic if one sentence alone weighs more than those of nearly all clean examples.
 """
 
 from __future__ import annotations
@@ -25,7 +24,8 @@ from pyspark.sql import functions as F
 
 from anchorage.llm.linear_svm import balanced_cost, calibration, dual_coordinate_descent, fitted_in_a_task, labelled_sample
 
-LANDMARKS = 64
+ALIKE = 0.7  # words whose kernel is higher need only one landmark
+TYPICAL = 6.0  # least log-likelihood ratio of a landmark
 DECAY, SPREAD, LONGEST = 0.7, 8, 24  # weight of a step, widest subsequence, longest stretch of a word compared at once
 MAX_WORDS = 200_000  # words remembered by a task before it starts anew
 CLASSES = 32
@@ -56,64 +56,112 @@ def subsequences(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return (a * CLASSES + b) * CLASSES + c, weights
 
 
+def sentences(text: bytes | None) -> list[list[bytes]]:
+    """The distinct words of each sentence; the last list has the words whose letters stand spaced apart."""
+    text = (text or b"").lower()
+    spaced = [found.group().replace(b" ", b"") for found in _SPACED.finditer(text)]
+    return [list(dict.fromkeys(words)) for words in [*map(bytes.split, _SENTENCES.split(text)), spaced] if words]
+
+
 class Kernel:
-    """Kernels of words with fixed landmarks, remembered for words seen before."""
+    """Kernels of words with fixed landmarks, remembered for words seen before.
+
+    With ``weights``, one for each landmark, a word has their weighted sum instead of one kernel for each.
+    """
 
-    def __init__(self, landmarks: list[bytes]) -> None:
-        self.table = np.zeros((CLASSES**3, len(landmarks)), np.float32)
-        for k, word in enumerate(landmarks):
-            codes, weights = subsequences([word])
-            np.add.at(self.table[:, k], codes[0], weights)
-        self.seen: dict[bytes, np.ndarray | None] = {}
+    def __init__(self, landmarks: list[bytes], weights: np.ndarray | None = None) -> None:
+        self.size, self.weights = len(landmarks), weights
+        # Few subsequences occur in any landmark: for each code, its landmarks and weights lie in one stretch.
+        parts = [subsequences([word]) for word in landmarks]
+        codes = np.concatenate([codes[0] for codes, _ in parts])
+        order = np.argsort(codes, kind="stable")
+        self.landmark = np.repeat(np.arange(self.size), [len(weights) for _, weights in parts])[order]
+        self.weight = np.concatenate([weights for _, weights in parts])[order]
+        self.starts = np.searchsorted(codes[order], np.arange(CLASSES**3 + 1))
+        self.seen: dict[bytes, np.ndarray | float] = {}
+
+    def _likeness(self, parts: list[bytes]) -> np.ndarray:
+        codes, weights = subsequences(parts)
+        width, codes = codes.shape[1], codes.ravel()
+        found = self.starts[codes + 1] - self.starts[codes]
+        which = np.repeat(np.arange(len(codes)), found)
+        at = np.arange(len(which)) + np.repeat(self.starts[codes] - np.cumsum(found) + found, found)
+        sums = np.bincount(which // width * self.size + self.landmark[at], weights[which % width] * self.weight[at], len(parts) * self.size)
+        return sums.reshape(len(parts), self.size) ** 4
 
     def learn(self, words: set[bytes]) -> None:
-        """Compute the kernels of new words; None stands for words that resemble no landmark."""
-        if len(self.seen) > MAX_WORDS:
-            self.seen.clear()
+        """Compute the kernels of new words; words that resemble no landmark have 0."""
         by_length: dict[int, list[tuple[bytes, bytes]]] = {}
         for word in words.difference(self.seen):
-            self.seen[word] = None
+            self.seen[word] = 0.0
             letters = word.translate(None, _MARKS)
             # Very long words are compared in overlapping stretches.
             for start in range(0, max(1, len(letters) - LONGEST // 2), LONGEST // 2):
                 part = letters[start:start + LONGEST]
                 if len(part) >= 3:
                     by_length.setdefault(len(part), []).append((word, part))
+        new: dict[bytes, np.ndarray] = {}
         for pairs in by_length.values():
             for start in range(0, len(pairs), 256):
                 chunk = pairs[start:start + 256]
-                codes, weights = subsequences([part for _, part in chunk])
-                likeness = np.einsum("wtl,t->wl", self.table[codes], weights.astype(np.float32)) ** 4
+                likeness = self._likeness([part for _, part in chunk])
                 for k in np.flatnonzero(likeness.max(axis=1) > 0.01):
-                    word, old = chunk[k][0], self.seen[chunk[k][0]]
-                    self.seen[word] = likeness[k] if old is None else np.maximum(old, likeness[k])
-
-    def nearest_sentence(self, text: bytes | None) -> np.ndarray:
-        """Kernels of the sentence closest to the landmarks; zeros if none resembles any."""
-        text = (text or b"").lower()
-        best, size = np.zeros(self.table.shape[1]), 0.0
-        self.learn(set(text.split()))
-        spaced = [found.group().replace(b" ", b"") for found in _SPACED.finditer(text)]
-        self.learn(set(spaced))
-        for words in [*map(bytes.split, _SENTENCES.split(text)), spaced]:
-            known = [v for v in map(self.seen.get, words) if v is not None]
-            if known and (total := np.sum(known, axis=0)).max() > size:
-                best, size = total, total.max()
-        return np.minimum(best, 3)  # a repeated insult says no more than a few
+                    word = chunk[k][0]
+                    new[word] = np.maximum(new[word], likeness[k]) if word in new else likeness[k].copy()
+        self.seen.update(new if self.weights is None else {word: float(kernels @ self.weights) for word, kernels in new.items()})
+
+    def sentence_sums(self, text: bytes | None) -> list[tuple[np.ndarray | float, int]]:
+        """For each sentence the sum over its words, and their number."""
+        found = sentences(text)
+        if len(self.seen) > MAX_WORDS:
+            self.seen.clear()
+        self.learn({word for words in found for word in words})
+        return [(sum(map(self.seen.__getitem__, words)), len(words)) for words in found]
 
 
 def _landmarks(sample: pd.DataFrame) -> list[bytes]:
-    """The words whose share among toxic texts most exceeds that among others."""
+    """Words much more frequent among toxic texts than among others, the most typical first.
+
+    Words like one already chosen are skipped; every other typical word becomes a landmark.
+    """
     toxic, other = Counter(), Counter()
     for text, label in zip(sample["text"], sample["label"], strict=True):
-        (toxic if label == 1 else other).update({w.strip(b".,;:!?\"'()#$%&*|") for w in (text or b"").lower().split()})
+        words = {word.translate(None, _MARKS) for word in (text or b"").lower().split()}
+        (toxic if label == 1 else other).update(words)
     n_toxic, n_other = max(1, (sample["label"] == 1).sum()), max(1, (sample["label"] != 1).sum())
-    rated = {w: n * np.log(((n + 0.5) / n_toxic) / ((other[w] + 0.5) / n_other)) for w, n in toxic.items() if 3 <= len(w) <= LONGEST and n > 1}
-    return sorted(sorted(rated, key=lambda w: (-rated[w], w))[:LANDMARKS])
+    rated = {}
+    for word, n in toxic.items():
+        chance = (other[word] + 0.5) * n_toxic / n_other
+        if 3 <= len(word) <= LONGEST and n > max(1, chance):
+            rated[word] = n * np.log(n / chance) - n + chance
+    left = sorted((word for word in rated if rated[word] > TYPICAL), key=lambda word: (-rated[word], word))
+    chosen = []
+    while left:
+        chosen.append(left[0])
+        kernel = Kernel(left[:1])
+        kernel.learn(set(left))
+        left = [word for word in left[1:] if np.max(kernel.seen[word]) <= ALIKE**4]
+    return chosen
+
+
+def _evidence(kernel: Kernel, text: bytes | None, rate: float, offset: float) -> tuple[float, float]:
+    """The weight of the whole text, corrected for its length, and that of its weightiest sentence.
+
+    ``rate`` is what a word that resembles no insult weighs.
+    """
+    sums = [(total + rate * n, n) for total, n in kernel.sentence_sums(text)]
+    whole = sum(weight for weight, _ in sums) / max(1, sum(n for _, n in sums)) ** 0.5
+    return whole + offset, max((weight for weight, _ in sums), default=0.0)
+
+
+def _margins(evidence: list[tuple[float, float]], bar: float) -> np.ndarray:
+    """The whole text's weight, or how far its weightiest sentence exceeds ``bar`` if that is more."""
+    whole, best = np.array(evidence, float).reshape(-1, 2).T
+    return np.maximum(whole, best / bar - 1)
 
 
 def _fit(sample: pd.DataFrame) -> bytes:
-    """Landmarks, one a line, an empty line, then their weights, offset and calibration as 64-bit floats."""
+    """Landmarks, one a line, an empty line, then as 64-bit floats their weights, rate, offset, bar and calibration."""
     sample = sample.sort_values("doc_id")
     labels = sample["label"].to_numpy()
     # Every fifth row is left out of the fit and calibrates its margins.
@@ -122,15 +170,25 @@ def _fit(sample: pd.DataFrame) -> bytes:
     if len(set(labels[fit])) < 2 or not landmarks:
         return b"\n\n" + np.array([0.0, 1.0, -2.0]).tobytes()
     kernel = Kernel(landmarks)
-    own = np.stack([kernel.nearest_sentence(word) for word in landmarks])
+    kernel.learn(set(landmarks))
+    own = np.stack([kernel.seen[word] for word in landmarks])
     values, vectors = np.linalg.eigh((own + own.T) / 2)
     white = vectors / np.sqrt(np.maximum(values, 0.05)) @ vectors.T
-    rows = np.column_stack([np.stack([kernel.nearest_sentence(text) for text in sample["text"]]) @ white, np.ones(len(sample))])
-    weights = dual_coordinate_descent([(np.arange(rows.shape[1]), row) for row in rows[fit]], np.where(labels[fit] == 1, 1, -1),
+    rows = np.ones((fit.sum(), len(landmarks) + 2))
+    for row, text in zip(rows, sample["text"][fit], strict=True):
+        sums = kernel.sentence_sums(text)
+        root = max(1, sum(n for _, n in sums)) ** 0.5
+        row[:-2] = (np.zeros(len(landmarks)) + sum(total for total, _ in sums)) / root @ white
+        row[-2] = root / 30  # about as large as the others
+    weights = dual_coordinate_descent([(np.arange(rows.shape[1]), row) for row in rows], np.where(labels[fit] == 1, 1, -1),
                                       rows.shape[1], balanced_cost(labels[fit], 1.0))
+    combined, rate, offset = white @ weights[:-2], weights[-2] / 30, weights[-1]
+    kernel = Kernel(landmarks, combined)
+    evidence = np.array([_evidence(kernel, text, rate, offset) for text in sample["text"]])
+    bar = max(1.0, np.quantile(evidence[fit & (labels != 1), 1], 0.99))
     apart = ~fit if len(set(labels[~fit])) == 2 else fit
-    slope, offset = calibration(rows[apart] @ weights, labels[apart])
-    return b"\n".join(landmarks) + b"\n\n" + np.concatenate([white @ weights[:-1], weights[-1:], [slope, offset]]).tobytes()
+    slope, shift = calibration(np.clip(_margins(evidence[apart], bar), -2, 2), labels[apart])
+    return b"\n".join(landmarks) + b"\n\n" + np.concatenate([combined, [rate, offset, bar, slope, shift]]).tobytes()
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, max_examples: int = 10_000) -> DataFrame:
@@ -147,12 +205,11 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, max_examples: int = 10_0
         return docs.select("doc_id", F.lit(float(1 / (1 + np.exp(-numbers[-1])))).alias("score"))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kernel = Kernel(landmarks)
+        rate, offset, bar, slope, shift = numbers[-5:].tolist()
+        kernel = Kernel(landmarks, numbers[:-5])
         for batch in batches:
-            nearest = np.stack([kernel.nearest_sentence(text) for text in batch["text"]]) if len(batch) else np.zeros((0, len(landmarks)))
-            margins = nearest @ numbers[:-3] + numbers[-3]
-            yield pd.DataFrame({"doc_id": batch["doc_id"].array,
-                                "score": 1 / (1 + np.exp(-np.clip(numbers[-2] * margins + numbers[-1], -30, 30)))})
+            margins = _margins([_evidence(kernel, text, rate, offset) for text in batch["text"]], bar)
+            yield pd.DataFrame({"doc_id": batch["doc_id"].array, "score": 1 / (1 + np.exp(-np.clip(slope * margins + shift, -30, 30)))})
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").cast("binary").alias("text"))
     return texts.mapInPandas(score, "doc_id long, score double")

@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
@@ -246,5 +247,26 @@ def test_models_are_accurate_on_held_out_documents(spark, data_dir):
 
 def test_gapped_insults_stay_alike():
     kernel = toxicity.Kernel([b"nitwit"])  # a made-up training vocabulary of one mild insult
-    near = {text: kernel.nearest_sentence(text)[0] for text in (b"nitwit", b"n.i.t.w.i.t", b"nit-wit", b"n i t w i t", b"nitxwit", b"weather today")}
+    near = {text: max(np.max(total) for total, _ in kernel.sentence_sums(text)) for text in (b"nitwit", b"n.i.t.w.i.t", b"nit-wit", b"n i t w i t", b"nitxwit", b"weather today")}
     assert near[b"weather today"] < 0.01 < min(v for k, v in near.items() if k != b"weather today")
+
+
+def test_insults_count_wherever_they_stand(spark):
+    rnd = random.Random(12)
+    mild = ["nitwit", "dunderhead", "blockhead"]  # made-up examples of insults
+    texts = [". ".join(prose(rnd, 8) + (f" {rnd.choice(mild)} {prose(rnd, 2)}" if i % 4 == 0 and k % 2 else "") for k in range(8)) for i in range(400)]
+    long = ". ".join(prose(rnd, 12) for _ in range(300))
+    texts += [long, f"{long}. you nitwit dunderhead blockhead. {prose(rnd, 12)}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    known = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(300)], "doc_id long, toxic int")
+    toxic = {r.doc_id for r in toxicity.toxicity_scores(docs, known).where("score >= 0.5").collect()}
+    assert toxic == {*range(0, 400, 4), 401}
+
+
+def test_landmarks_cover_rare_families_of_insults():
+    rnd = random.Random(13)
+    # Made-up insults: one family with a hundred endings, and a rare word.
+    rows = [(i, f"{prose(rnd, 20)} {' '.join(f'numskull{a}{b}' for a in 'abcdefghij' for b in 'klmnopqrst') if i % 10 else 'zwyx'}", 1) for i in range(100)]
+    rows += [(i, prose(rnd, 20), 0) for i in range(100, 400)]
+    sample = pd.DataFrame([(i, text.encode(), label) for i, text, label in rows], columns=["doc_id", "text", "label"])
+    assert b"zwyx" in toxicity._landmarks(sample)
