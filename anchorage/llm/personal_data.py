@@ -4,7 +4,8 @@ E-mail and IP addresses, card and phone numbers follow exact patterns and are
 always reported.  Secrets (tokens, keys, passwords) have no exact pattern, so
 they are learned by weak supervision:
 
-1. Candidates are long strings of letters and digits.  Labelers vote on each: a regular expression
+1. Candidates are long strings of letters and digits, and any string of four characters or more that is assigned
+   to a word that names a credential.  Labelers vote on each: a regular expression
    for the string's form, a gazetteer of words that name credentials or harmless codes,
    and the context.  A labeler may abstain.
 2. Spark counts the vote patterns over the whole corpus.  There are a few dozen,
@@ -41,6 +42,10 @@ _CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}")
 CREDENTIALS = frozenset(("token", "secret", "password", "passwd", "key", "apikey", "api_key", "credential", "auth", "bearer"))
 HARMLESS = frozenset(("version", "commit", "revision", "checksum", "md5", "sha1", "sha256", "digest", "isbn", "doi", "uuid"))
 LABELERS = 3
+# A value in quotes may have spaces; one without ends before closing punctuation.
+_ASSIGNED = re.compile(
+    r"(?<![A-Za-z0-9])(?:" + "|".join(sorted(CREDENTIALS, key=lambda word: (-len(word), word))) + r")[\"']?[ \t]{0,8}[:=]{1,2}[ \t]{0,8}"
+    r"(?:\"([^\"\n]{4,200})\"|'([^'\n]{4,200})'|([^\s\"']{3,}[^\s\"'.,;:!?)\]}]))", re.IGNORECASE)
 
 
 def _emails(text: str) -> Iterator[Span]:
@@ -95,26 +100,35 @@ def exact_spans(text: str) -> list[Span]:
 
 def candidates(text: str) -> Iterator[tuple[int, int, tuple[int, ...], int]]:
     """Strings that may be secrets: start, end, votes (1, -1, or 0 to abstain) and features as bits."""
+    given = [found.span(found.lastindex) for found in _ASSIGNED.finditer(text)]
+    long, k = [], 0
     for found in _CANDIDATE.finditer(text):
-        string = found.group()
-        digits = sum(c.isdigit() for c in string)
-        if not digits or digits == len(string):
-            continue
         start, end = found.span()
+        while k < len(given) and given[k][1] <= start:
+            k += 1
+        digits = sum(c.isdigit() for c in found.group())
+        if 0 < digits < end - start and not (k < len(given) and given[k][0] <= start and end <= given[k][1]):
+            long.append((start, end, False))
+    for start, end, credential in sorted([*long, *((a, b, True) for a, b in given)]):
+        string = text[start:end]
+        digits = sum(c.isdigit() for c in string)
         before = re.findall(r"[A-Za-z0-9_]+|[=:\"']", text[max(0, start - 24):start].lower())
         words = [b for b in before if b not in "=:\"'"][-2:]
+        credential = credential or bool(CREDENTIALS.intersection(words))
         assigned = any(b in "=:" for b in before[-2:])
         quoted = text[start - 1:start] in ("'", '"') and text[end:end + 1] in ("'", '"')
         mixed = 0.1 < digits / len(string) < 0.9 and len(set(string.lower())) >= 8 and not re.search(r"[a-z]{8}|[A-Z]{8}", string)
-        votes = (1 if mixed else -1,
-                 1 if CREDENTIALS.intersection(words) else -1 if HARMLESS.intersection(words) else 0,
+        # The form of a short string says nothing against it.
+        votes = (1 if mixed else -1 if len(string) >= 16 else 0,
+                 1 if credential else -1 if HARMLESS.intersection(words) else 0,
                  1 if assigned or quoted else -1 if start and text[start - 1] in "/.@" else 0)
         features = (mixed, len(string) >= 24, len(string) >= 32, assigned, quoted, digits > len(string) / 4,
-                    bool(re.fullmatch(r"[0-9a-fA-F]+", string)), "/" in string or "_" in string or "-" in string)
+                    bool(re.fullmatch(r"[0-9a-fA-F]+", string)), "/" in string or "_" in string or "-" in string,
+                    credential and assigned, len(string) < 16)
         yield start, end, votes, sum(bool(f) << k for k, f in enumerate(features))
 
 
-FEATURES = 8
+FEATURES = 10
 
 
 def secret_chances(votes: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.ndarray:
@@ -157,7 +171,7 @@ def secret_table(docs: DataFrame) -> list[bool]:
             rows = [(*v, f) for text in batch["text"] for _, _, v, f in candidates(text or "")]
             yield pd.DataFrame(rows, columns=["a", "b", "c", "features"], dtype="int32").value_counts().reset_index(name="n")
 
-    # At most 27 * 256 patterns come to the driver.
+    # At most 27 * 1024 patterns come to the driver.
     seen = docs.select(F.col("text").cast("string").alias("text")).mapInPandas(
         votes, "a int, b int, c int, features int, n long").groupBy("a", "b", "c", "features").agg(F.sum("n").alias("n")).toPandas()
     seen = seen.sort_values(["a", "b", "c", "features"])
@@ -170,10 +184,10 @@ def secret_table(docs: DataFrame) -> list[bool]:
 
 
 def all_spans(text: str, is_secret: list[bool]) -> tuple[list[Span], list[Span]]:
-    """The exact spans, and the secrets that do not overlap them."""
+    """The exact spans, and the secrets that do not lie wholly inside one of them."""
     exact = exact_spans(text)
     return exact, [("secret", a, b) for a, b, _, features in candidates(text)
-                   if is_secret[features] and not any(s < b and a < e for _, s, e in exact)]
+                   if is_secret[features] and not any(s <= a and b <= e for _, s, e in exact)]
 
 
 def personal_data(docs: DataFrame) -> DataFrame:

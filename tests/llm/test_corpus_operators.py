@@ -270,3 +270,13 @@ def test_landmarks_cover_rare_families_of_insults():
     rows += [(i, prose(rnd, 20), 0) for i in range(100, 400)]
     sample = pd.DataFrame([(i, text.encode(), label) for i, text, label in rows], columns=["doc_id", "text", "label"])
     assert b"zwyx" in toxicity._landmarks(sample)
+
+
+def test_ordinary_passwords_and_secrets_around_card_numbers_are_masked(spark):
+    rnd = random.Random(14)
+    tokens_ = ["".join(rnd.choice("0123456789abcdef") for _ in range(40)) for _ in range(60)]
+    # Made-up credentials; the first holds a well-known test card number.
+    secrets = ["ab12cd34ef4111111111111111ab56cd78ef90ab", "hunter2", "sunshine", "p@ss!word", *tokens_]
+    texts = [f"{prose(rnd, 9)} password = {s} {prose(rnd, 5)}" for s in secrets] + [f"{prose(rnd, 9)} monkey: {prose(rnd, 5)}"] * 60
+    masked = [r.text for r in personal_data.masked(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()]
+    assert masked == [t.replace(s, "[SECRET]") for t, s in zip(texts, secrets)] + texts[len(secrets):]
