@@ -4,10 +4,10 @@
    Each match votes for a diagonal, its place in the text less its place in the template:
    a copied template votes for one diagonal from beginning to end.
 2. Short phrases must be complete: every run votes for the same diagonal.
-3. Long notices may have words changed, put in or left out, which shifts later votes
-   to a neighbouring diagonal.  Diagonals close to each other are merged.
-4. A merged span is verified: enough of the template's runs must occur, in a
-   stretch hardly longer than the template.
+3. Notices may have words changed, put in or left out.  Any vote makes a candidate: the stretch
+   of text where the notice would lie, with some words to spare.
+4. A candidate is verified: enough of the notice's words must occur there in order, and
+   the pairs of words that tell licences apart must be intact.
 
 Everything is built-in Spark SQL.
 """
@@ -33,12 +33,24 @@ NOTICES = {
     "all rights reserved": "all-rights-reserved",
     "gnu general public license version 2": "gpl-2",
     "gnu general public license version 3": "gpl-3",
+    "gnu general public license as published by the free software foundation either version 2": "gpl-2",
+    "gnu general public license as published by the free software foundation either version 3": "gpl-3",
     "mozilla public license version 2": "mpl-2",
+    "subject to the terms of the mozilla public license v 2 0": "mpl-2",
+    "mozilla public license v 2 0": "mpl-2",
     "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
     "you may not use this file except in compliance with the license": "apache-2",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
 }
 
+# Pairs of words that a notice must keep: another version, or the "GNU Lesser General" licence, is another licence.
+DISTINCTIVE = ("gnu general", "version 2", "version 3", "v 2")
+
+# Length of the longest common subsequence of `span` and `notice`, row by row.
+_IN_ORDER = """element_at(aggregate(span, array_repeat(0, size(notice) + 1), (above, word) ->
+    aggregate(sequence(1, size(notice)), array(0), (line, j) ->
+        concat(line, array(greatest(above[j], line[j - 1], above[j - 1] + if(word = notice[j - 1], 1, 0)))))), -1)"""
+
 
 def _words(docs: DataFrame, keep: list[str]) -> DataFrame:
     """``keep`` and ``words``, the runs of letters and digits of ``body`` with A-Z in lower case.
@@ -60,8 +72,9 @@ def license_scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: di
     lower-case ASCII of at least three words.  Null texts count as empty; repeated rows get the same result each.
     """
     spark = docs.sparkSession
-    rows = [(text, label, text in phrases) for text, label in [*phrases.items(), *notices.items()]]
-    templates = _words(spark.createDataFrame(rows, "body string, label string, whole boolean"), ["body", "label", "whole"])
+    rows = [(text, label, text in phrases, [p for p in DISTINCTIVE if f" {p} " in f" {text} "]) for text, label in [*phrases.items(), *notices.items()]]
+    templates = _words(spark.createDataFrame(rows, "body string, label string, whole boolean, pairs array<string>"),
+                       ["body", "label", "whole", "pairs"])
     hashed = templates.withColumn("hashes", F.expr("transform(words, x -> xxhash64(x))"))
     runs = stored(hashed.select(F.col("body").alias("template"), "label", "whole", (F.size("words") - RUN + 1).alias("n_runs"),
                                 F.posexplode(F.expr(windows_of("hashes", RUN))).alias("place", "run")), "license-runs")
@@ -76,16 +89,17 @@ def license_scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: di
 
     complete = votes.where("whole and size(places) = n_runs").select(
         "text_key", "label", F.col("diagonal").alias("start"), F.lit(1.0).alias("share"), "whole")
-    # A diagonal within `drift` of the one before belongs to the same copy of the notice.
-    merged = votes.where("not whole").selectExpr(
-        "*", f"diagonal - lag(diagonal, 1, diagonal - {drift + 1}) over (partition by text_key, template order by diagonal) > {drift} as starts"
-    ).selectExpr("*", "sum(cast(starts as int)) over (partition by text_key, template order by diagonal) as copy")
-    spans = merged.groupBy("text_key", "template", "label", "n_runs", "copy").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("n_found"),
-        F.min(F.col("diagonal") + F.array_min("places")).alias("first"),
-        F.max(F.col("diagonal") + F.array_max("places")).alias("last"))
-    verified = spans.where(f"n_found >= {covered} * n_runs and last - first < n_runs + 2 * {drift}").select(
-        "text_key", "label", F.col("first").alias("start"), (F.col("n_found") / F.col("n_runs")).alias("share"), F.lit(False).alias("whole"))
+    # The words of a text are cut where its candidates lie, so that no copy of a whole text is made for each.
+    candidates = votes.where("not whole").groupBy("text_key").agg(F.collect_set(F.struct("template", "diagonal")).alias("candidates"))
+    spans = words.join(candidates, "text_key").select("text_key", F.explode(F.expr(
+        f"transform(candidates, c -> struct(c.template, c.diagonal, slice(words, greatest(c.diagonal - {drift}, 0) + 1,"
+        f" size(split(c.template, ' ')) + {drift} + least(c.diagonal, {drift})) as span))")).alias("c")).select("text_key", "c.*")
+    wanted = hashed.where("not whole").select(F.col("body").alias("template"), "label", F.col("hashes").alias("notice"), F.expr(
+        "transform(pairs, p -> xxhash64(xxhash64(split(p, ' ')[0]), xxhash64(split(p, ' ')[1])))").alias("kept"))
+    verified = spans.join(F.broadcast(wanted), "template").where(
+        F.size(F.array_except("kept", F.expr(windows_of("span", 2)))) == 0
+    ).withColumn("share", F.expr(f"{_IN_ORDER} / size(notice)")).where(f"share >= {covered}").select(
+        "text_key", "label", F.col("diagonal").alias("start"), "share", F.lit(False).alias("whole"))
     summary = complete.union(verified).groupBy("text_key").agg(
         F.count_if("whole").alias("n_base"),
         F.min(F.when(F.col("whole"), F.col("start"))).cast("long").alias("first_word"),

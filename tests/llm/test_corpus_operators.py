@@ -280,3 +280,16 @@ def test_ordinary_passwords_and_secrets_around_card_numbers_are_masked(spark):
     texts = [f"{prose(rnd, 9)} password = {s} {prose(rnd, 5)}" for s in secrets] + [f"{prose(rnd, 9)} monkey: {prose(rnd, 5)}"] * 60
     masked = [r.text for r in personal_data.masked(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()]
     assert masked == [t.replace(s, "[SECRET]") for t, s in zip(texts, secrets)] + texts[len(secrets):]
+
+
+def test_changed_and_repeated_notices_are_found(spark):
+    bsd = "Redistribution and use in source and binary forms, with or without modification, are permitted"
+    gpl = "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License"
+    cases = [(bsd, "bsd"), (bsd.replace("binary", "compiled"), "bsd"), (bsd.replace("source and ", "source "), "bsd"),
+             (bsd.replace("binary", "any binary"), "bsd"), (gpl, "gpl-3"), (gpl.replace("published", "issued"), "gpl-3"),
+             (gpl.replace("version 3", "version 2"), "gpl-2"), (gpl.replace("General", "Lesser General"), ""),
+             ("the terms of the Mozilla Public License, v. 2.0.", "mpl-2"), ("All rights reserved.\n" * 9, "all-rights-reserved"),
+             ("redistribution and use of water in the city", "")]
+    rnd = random.Random(15)
+    docs = spark.createDataFrame([(i, f"{prose(rnd, i % 3 * 5)} {text} {prose(rnd, 9)}") for i, (text, _) in enumerate(cases)], "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in licenses.license_scan(docs).collect()} == {i: label for i, (_, label) in enumerate(cases)}
