@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from anchorage.llm import (
     decontamination,
     licenses,
+    merkle,
     minhash,
     packing,
     personal_data,
@@ -97,3 +98,23 @@ def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{shared_folder(spark)}/token-store-{uuid.uuid4().hex}"
     token_store.write_tokens(table(spark, folder, "documents"), path, tokens.tokenizer_file(), end_id=2)
     return token_store.described(spark, path)
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in the corpus manifest: its leaf, roots and proof, and whether the proof holds.
+
+    As a drill, one document in seven is checked with ``n_chars`` one too large, which its proof must expose.
+    """
+    docs = table(spark, folder, "documents")
+
+    def leaf(n_chars: Column) -> Column:
+        return merkle.digest_of(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    rows = docs.select("doc_id", "lang", leaf(F.col("n_chars")).alias("leaf"), F.when(
+        altered & F.col("n_chars").isNotNull(), leaf(F.col("n_chars").cast("long") + 1)).alias("claimed"))
+    tree = merkle.manifest(rows, "lang", "doc_id")
+    root = F.lit(tree.root)
+    return merkle.proved(tree, tree.leaves, "doc_id").select(
+        "doc_id", "leaf", "subroot", root.alias("root"), F.sha2("beside", 256).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == root).alias("verified"))
