@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from anchorage.llm import (
     decontamination,
+    hard_negatives,
     licenses,
     merkle,
     minhash,
+    neighbours,
     packing,
     personal_data,
     piece_counts,
@@ -118,3 +120,16 @@ def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
     return merkle.proved(tree, tree.leaves, "doc_id").select(
         "doc_id", "leaf", "subroot", root.alias("root"), F.sha2("beside", 256).alias("proof_sha256"), "folded_root",
         (F.col("folded_root") == root).alias("verified"))
+
+
+def hard_negatives_of_anchors(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every fiftieth vector; every seventh vector counts under the next label."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), label.alias("label"), F.col("embedding").alias("vector"))
+    return hard_negatives.hard_negatives(rows, "id % 50 = 0")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors found for every hundredth one."""
+    rows = table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return neighbours.nearest_neighbours(rows, "id % 100 = 0").withColumnRenamed("id", "vec_id")
