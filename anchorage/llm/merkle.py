@@ -26,7 +26,9 @@ from anchorage.llm.common import stored
 LEVELS = 10  # a block holds 2 ** LEVELS nodes at most
 TOP = ""  # the tree over the groups' roots; other trees' names are never empty
 
-NODE = "tree string, level int, place long, digest string"
+NODE = "tree string, size long, level int, place long, digest string"
+# Names a block of leaves.  One column, as rows that lie together by tree would not be dealt out again by tree and block.
+BLOCK = "concat_ws('/', place div {}, tree)"
 
 
 class Manifest(NamedTuple):
@@ -64,26 +66,26 @@ def _nodes(leaves: DataFrame) -> DataFrame:
 
     def above(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("place")
-        tree, level, first, remaining = rows["tree"].iat[0], int(rows["level"].iat[0]), int(rows["place"].iat[0]), int(rows["remaining"].iat[0])
+        tree, size, level, first = rows["tree"].iat[0], int(rows["size"].iat[0]), int(rows["level"].iat[0]), int(rows["place"].iat[0])
+        remaining = -(-size // 2**level)
         digests, made = list(rows["digest"]), []
         for _ in range(LEVELS):
             if remaining == 1:
                 break
             digests = [_hashed(*digests[i:i + 2]) for i in range(0, len(digests), 2)]
             level, first, remaining = level + 1, first // 2, (remaining + 1) // 2
-            made.append(pd.DataFrame({"tree": tree, "level": level, "place": range(first, first + len(digests)), "digest": digests}))
+            made.append(pd.DataFrame({"tree": tree, "size": size, "level": level, "place": range(first, first + len(digests)), "digest": digests}))
         return pd.concat(made)
 
     largest = leaves.agg(F.max("size")).first()[0] or 0
-    sizes = leaves.select("tree", "size").distinct()
-    found = leaves.select("tree", F.lit(0).alias("level"), "place", "digest")
+    found = leaves.select("tree", "size", F.lit(0).alias("level"), "place", "digest")
     lowest, level = found, 0
     while largest > 2**level:
-        open_ = lowest.join(sizes, "tree").withColumn("remaining", F.expr(f"(size + {2**level - 1}) div {2**level}")).where("remaining > 1")
-        made = stored(open_.groupBy("tree", F.expr(f"place div {2**LEVELS}").alias("block")).applyInPandas(above, NODE), "merkle-nodes")
+        blocks = lowest.where(F.col("size") > 2**level).groupBy(F.expr(BLOCK.format(2**LEVELS)).alias("block"))
+        made = stored(blocks.applyInPandas(above, NODE), "merkle-nodes")
         level += LEVELS
         lowest, found = made.where(F.col("level") == level), found.union(made)
-    return found
+    return found.drop("size")
 
 
 def _height(size: str) -> str:
@@ -153,7 +155,7 @@ def proved(tree: Manifest, leaves: DataFrame, key: str) -> DataFrame:
     ``subroot`` is the root of the leaf's group and ``beside`` the leaf's proof: the digests beside its path, from the leaf to the
     table's root.  ``folded_root`` follows from them and from the leaf, or from the digest in the column ``claimed`` where that is not null.
     """
-    block = F.expr(f"place div {2**LEVELS}").alias("block")
+    block = F.expr(BLOCK.format(2**LEVELS)).alias("block")
     rows = leaves.select("tree", block, "place", "size", "top_place", "top_size", F.col(key).alias("key"), "leaf", "claimed")
 
     def wanted(part: pd.DataFrame) -> pd.DataFrame:
@@ -161,9 +163,9 @@ def proved(tree: Manifest, leaves: DataFrame, key: str) -> DataFrame:
         own = [(first["tree"], *at) for at in missing_nodes(part["place"].to_numpy(), int(first["size"]))]
         top = [(TOP, *at) for at in missing_nodes(np.array([first["top_place"]]), int(first["top_size"]))]
         out = pd.DataFrame(own + top, columns=["tree", "level", "place"])
-        return out.assign(home=first["tree"], block=first["block"])
+        return out.assign(block=first["block"])
 
-    asked = stored(rows.groupBy("tree", "block").applyInPandas(wanted, "home string, block long, tree string, level int, place long"), "merkle-asked")
+    asked = stored(rows.groupBy("block").applyInPandas(wanted, "block string, tree string, level int, place long"), "merkle-asked")
     fetched = asked.join(tree.nodes, ["tree", "level", "place"])
 
     def expand(part: pd.DataFrame, nodes: pd.DataFrame) -> pd.DataFrame:
@@ -187,5 +189,5 @@ def proved(tree: Manifest, leaves: DataFrame, key: str) -> DataFrame:
                              "beside": [beside[0, p] + above for p in places], "folded_root": folded})
 
     kind = leaves.schema[key].dataType.simpleString()
-    return rows.groupBy("tree", "block").cogroup(fetched.groupBy("home", "block")).applyInPandas(
+    return rows.groupBy("block").cogroup(fetched.groupBy("block")).applyInPandas(
         expand, f"key {kind}, leaf string, subroot string, beside string, folded_root string").withColumnRenamed("key", key)
