@@ -97,6 +97,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8,
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame, **limits: float) -> DataFrame:
     """The rows of ``docs`` that contain no benchmark item, with all their columns, whatever these are called."""
-    found = contaminated(docs, benchmark, **limits).select("text_key").distinct()
+    # Stored, the list shows how short it is, and Spark can send it to the documents instead of shuffling them.
+    found = stored(contaminated(docs, benchmark, **limits).select("text_key").distinct(), "leaking-texts")
     keyed = docs.select(F.struct("*").alias("doc"), F.xxhash64("doc_id", whole_text()).alias("text_key"))
     return keyed.join(found, "text_key", "left_anti").select("doc.*")

@@ -96,10 +96,11 @@ def piece_counts_of_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """Writes all documents' token ids to a token store, and describes each document as read back from it."""
+    """Writes all documents' token ids to a token store, looks every document up there, and describes what it finds."""
+    docs = table(spark, folder, "documents")
     path = f"{shared_folder(spark)}/token-store-{uuid.uuid4().hex}"
-    token_store.write_tokens(table(spark, folder, "documents"), path, tokens.tokenizer_file(), end_id=2)
-    return token_store.described(spark, path)
+    token_store.write_tokens(docs, path, tokens.tokenizer_file(), end_id=2)
+    return token_store.described(spark, path, docs)
 
 
 def document_proofs(spark: SparkSession, folder: str) -> DataFrame:

@@ -246,15 +246,20 @@ def one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` that :func:`near_duplicates` keeps, with all their columns, whatever these are called.
 
     Of repeated rows with one ``doc_id`` and the same shingles, one stays; which one is left open.
-    Texts without words and rows without ``doc_id`` all stay.
+    Rows without ``doc_id`` all stay.
     """
-    groups = near_duplicates(docs, size, percent).where("kept and doc_id is not null")
-    # Rows that stay, and how many rows share their id and shingles; nearly always 1.
-    kept = stored(groups.groupBy("doc_id").agg(F.count("*").alias("n_rows")), "kept-documents")
-    packed = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("body"))
-    found = packed.join(kept, packed["id"] == kept["doc_id"])
-    once = found.where("n_rows = 1").select("doc")
-    repeated = found.where("n_rows > 1").withColumn("words", F.xxhash64(F.expr(
-        "array_remove(split(lower(body), '[\\\\x20\\\\x09-\\\\x0D]+'), '')"))).dropDuplicates(["id", "words"]).select("doc")
-    nameless = packed.where("id is null").select("doc")
-    return once.union(repeated).union(nameless).select("doc.*")
+
+    @F.pandas_udf("binary")
+    def set_key(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: xxhash.xxh3_128_digest(shingle_set(text, size).tobytes()))
+
+    groups = stored(near_duplicates(docs, size, percent).where("doc_id is not null").select("doc_id", "set_key", "kept"), "verdicts")
+    names = groups.groupBy("doc_id").agg(F.count("*").alias("n_rows"), F.max("kept").alias("kept"))
+    packed = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").cast("binary").alias("body"))
+    # Only the list of those that go meets the texts, and once.  It is the shorter one, and small enough to be sent to them in most corpora.
+    gone = stored(names.where("n_rows > 1 or not kept").select("doc_id"), "documents-to-drop")
+    once = packed.join(gone, packed["id"] == gone["doc_id"], "left_anti").select("doc")
+    # Rows that share an id are told apart by their shingles.  There are hardly ever any.
+    several = stored(groups.where("kept").join(names.where("n_rows > 1").select("doc_id"), "doc_id").select("doc_id", "set_key").distinct(), "repeated-ids")
+    repeated = packed.join(several, packed["id"] == several["doc_id"]).where(set_key("body") == F.col("set_key")).dropDuplicates(["id", "set_key"])
+    return once.union(repeated.select("doc")).select("doc.*")

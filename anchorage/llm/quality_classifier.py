@@ -61,6 +61,7 @@ def indicators() -> Callable[[bytes | None], np.ndarray]:
 
 def _fit(sample: pd.DataFrame) -> bytes:
     """The weight of each indicator, then slope and offset of the calibration, as 32-bit floats."""
+    sample = sample.sort_values(["doc_id", "text"])  # rows arrive in any order
     find = indicators()
     rows, labels = [find(text) for text in sample["text"]], sample["label"].to_numpy()
     if len(set(labels)) < 2:

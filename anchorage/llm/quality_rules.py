@@ -179,6 +179,8 @@ def keep_good(docs: DataFrame, labels: DataFrame, stratum: str = "lang", **limit
     """The rows of ``docs`` that pass, with all their columns, whatever these are called."""
     plain = docs.select(F.struct("*").alias("doc"), "doc_id", F.coalesce(F.col(stratum), F.lit("")).alias("stratum"),
                         whole_text().alias("body"))
-    counts = stored(text_counts(plain, ["doc_id", "stratum"]), "text-counts")
+    # Only labelled documents set the cutoffs.
+    labelled = plain.join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
+    counts = stored(text_counts(labelled, ["doc_id", "stratum"]), "text-counts")
     passed = judged(text_counts(plain, ["doc", "stratum"]), certified_cutoffs(counts, labels, **limits))
     return passed.where("kept").select("doc.*")

@@ -3,7 +3,7 @@
 A store is a folder with two Parquet tables, so any storage that Spark reaches can hold it:
 
 * ``blocks``: raw token ids of consecutive documents, in ascending order of ``doc_id``, as
-  little-endian unsigned integers of 16 or 32 bits (``width``), with the documents' ids and lengths.
+  little-endian unsigned integers of 16 or 32 bits (``width``), with the documents' ids and lengths; ``number`` names a block.
 * ``index``: documents are dealt to buckets by a hash of their id.  A bucket has a minimal perfect hash,
   which gives each of its n ids another slot from 0 to n - 1 in a few bits an id, and for each slot
   the document's fingerprint, block and place.  The fingerprint tells ids that are not in the store.
@@ -20,12 +20,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from anchorage.llm.common import stored
 from anchorage.llm.tokens import word_encoder
 
 BLOCK_TOKENS = 2**18
 BUCKET_KEYS = 50_000
 
-BLOCKS = "part int, block int, width int, doc_ids array<long>, lengths array<long>, ids binary"
+FEW_BLOCKS = 1000  # so many can be named in a filter
+
+BLOCKS = "number long, part int, block int, width int, doc_ids array<long>, lengths array<long>, ids binary"
 INDEX = "bucket long, n_keys long, levels array<binary>, fingerprints binary, parts binary, blocks binary, places binary, lengths binary"
 
 
@@ -78,7 +81,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> Non
         def block() -> pd.DataFrame:
             ids = np.concatenate(rows)
             width = 2 if ids.max() < 2**16 else 4
-            return pd.DataFrame({"part": [part], "block": [count], "width": [width], "doc_ids": [names],
+            return pd.DataFrame({"number": [(part << 32) + count], "part": [part], "block": [count], "width": [width], "doc_ids": [names],
                                  "lengths": [[len(r) for r in rows]], "ids": [ids.astype(f"<u{width}").tobytes()]})
 
         for batch in batches:
@@ -95,7 +98,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> Non
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     # The range partitions' numbers follow doc_id.
     ordered = texts.repartitionByRange(_parts(docs), "doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInPandas(blocks, BLOCKS).write.parquet(f"{path}/blocks")
+    # Small row groups, whose statistics let a reader skip all blocks but those it names.
+    ordered.mapInPandas(blocks, BLOCKS).write.option("parquet.block.size", 2**20).parquet(f"{path}/blocks")
     _write_index(docs.sparkSession, path)
 
 
@@ -121,9 +125,35 @@ def _write_index(spark: SparkSession, path: str) -> None:
     first.groupBy(F.expr(f"pmod(xxhash64(doc_id), {buckets})").alias("bucket")).applyInPandas(index, INDEX).write.parquet(f"{path}/index")
 
 
-def described(spark: SparkSession, path: str) -> DataFrame:
-    """Every stored document: ``doc_id``, ``start`` (ids of all documents before it), ``n_tokens``, ``ids_crc32``.
+def _lookup(spark: SparkSession, path: str, keys: DataFrame) -> DataFrame:
+    """``doc_id``, ``part``, ``block``, ``place`` and ``length`` of the distinct ``doc_id`` of ``keys`` that the index has."""
+    index = spark.read.schema(INDEX).parquet(f"{path}/index")
+    buckets = index.count()
+
+    def find(key: tuple, wanted: pd.DataFrame, bucket: pd.DataFrame) -> pd.DataFrame:
+        if wanted.empty or bucket.empty:
+            return pd.DataFrame({"doc_id": [], "part": [], "block": [], "place": [], "length": []}, dtype="int64")
+        row, keys = bucket.iloc[0], wanted["doc_id"].to_numpy(np.int64).view(np.uint64)
+        slots = slots_of(keys, list(row["levels"]))
+        prints = np.frombuffer(row["fingerprints"], "<u4")[slots]
+        hit = (slots >= 0) & (prints == (_mixed(keys, 99) >> np.uint64(32)))
+
+        def take(column: str, kind: str) -> np.ndarray:
+            return np.frombuffer(row[column], kind)[slots[hit]].astype(np.int64)
+
+        return pd.DataFrame({"doc_id": wanted["doc_id"].to_numpy()[hit], "part": take("parts", "<u4"), "block": take("blocks", "<u4"),
+                             "place": take("places", "<u8"), "length": take("lengths", "<u8")})
+
+    wanted = keys.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id")).distinct().withColumn(
+        "bucket", F.expr(f"pmod(xxhash64(doc_id), {buckets})"))
+    return wanted.groupBy("bucket").cogroup(index.groupBy("bucket")).applyInPandas(
+        find, "doc_id long, part int, block int, place long, length long")
+
+
+def described(spark: SparkSession, path: str, keys: DataFrame) -> DataFrame:
+    """The documents of ``keys`` in the store: ``doc_id``, ``start`` (ids of all documents before it), ``n_tokens``, ``ids_crc32``.
 
+    The index gives each document's place, and the blocks what stands there; a wrong place finds nothing.
     The checksum is over the ids as little-endian unsigned 32-bit integers.
     """
     blocks = spark.read.schema(BLOCKS).parquet(f"{path}/blocks")
@@ -133,47 +163,32 @@ def described(spark: SparkSession, path: str) -> DataFrame:
     starts = sizes.join(parts, "part").selectExpr(
         "part", "block", "before + sum(size) over (partition by part order by block) - size as first")
 
-    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
                 ids, lengths = np.frombuffer(row.ids, f"<u{row.width}").astype("<u4"), np.asarray(row.lengths, np.int64)
                 ends = np.cumsum(lengths)
-                yield pd.DataFrame({
-                    "doc_id": pd.array([None if pd.isna(d) else int(d) for d in row.doc_ids], "Int64"),
-                    "part": row.part, "block": row.block, "place": ends - lengths, "n_tokens": lengths,
-                    "ids_crc32": [zlib.crc32(ids[e - n:e].tobytes()) for e, n in zip(ends, lengths, strict=True)]})
+                yield pd.DataFrame({"part": row.part, "block": row.block, "place": ends - lengths, "length": lengths,
+                                    "ids_crc32": [zlib.crc32(ids[e - n:e].tobytes()) for e, n in zip(ends, lengths, strict=True)]})
 
-    found = blocks.mapInPandas(describe, "doc_id long, part int, block int, place long, n_tokens long, ids_crc32 long")
-    return found.join(starts, ["part", "block"]).select("doc_id", (F.col("first") + F.col("place")).alias("start"), "n_tokens", "ids_crc32")
+    checked = blocks.select("part", "block", "width", "lengths", "ids").mapInPandas(
+        check, "part int, block int, place long, length long, ids_crc32 long")
+    found = _lookup(spark, path, keys).join(checked, ["part", "block", "place", "length"])
+    return found.join(starts, ["part", "block"]).select(
+        "doc_id", (F.col("first") + F.col("place")).alias("start"), F.col("length").alias("n_tokens"), "ids_crc32")
 
 
 def token_ids(spark: SparkSession, path: str, keys: DataFrame) -> DataFrame:
     """``doc_id`` and ``ids`` for the distinct ``doc_id`` of ``keys`` that are in the store.
 
-    Each key costs one look at its bucket of the index and one at its block.
+    Each key costs one look at its bucket of the index and one at its block; where the keys lie in few blocks, no others are read.
     """
-    index = spark.read.schema(INDEX).parquet(f"{path}/index")
-    buckets = index.count()
-
-    def find(key: tuple, wanted: pd.DataFrame, bucket: pd.DataFrame) -> pd.DataFrame:
-        if wanted.empty or bucket.empty:
-            return pd.DataFrame({"doc_id": [], "part": [], "block": [], "place": [], "length": []}, dtype="int64")
-        row, keys = bucket.iloc[0], wanted["doc_id"].to_numpy(np.int64).view(np.uint64)
-        slots = slots_of(keys, list(row["levels"]))
-        prints = np.frombuffer(row["fingerprints"], "<u4")[slots]
-        hit = (slots >= 0) & (prints == (_mixed(keys, 99) >> np.uint64(32)))
-
-        def take(column: str, kind: str) -> np.ndarray:
-            return np.frombuffer(row[column], kind)[slots[hit]].astype(np.int64)
-
-        return pd.DataFrame({"doc_id": wanted["doc_id"].to_numpy()[hit], "part": take("parts", "<u4"), "block": take("blocks", "<u4"),
-                             "place": take("places", "<u8"), "length": take("lengths", "<u8")})
-
-    wanted = keys.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id")).distinct().withColumn(
-        "bucket", F.expr(f"pmod(xxhash64(doc_id), {buckets})"))
-    found = wanted.groupBy("bucket").cogroup(index.groupBy("bucket")).applyInPandas(
-        find, "doc_id long, part int, block int, place long, length long")
-    blocks = spark.read.schema(BLOCKS).parquet(f"{path}/blocks").select("part", "block", "width", F.col("ids").alias("block_ids"))
+    found = stored(_lookup(spark, path, keys), "token-places")
+    blocks = spark.read.schema(BLOCKS).parquet(f"{path}/blocks")
+    named = found.select("part", "block").distinct().limit(FEW_BLOCKS + 1).collect()
+    if len(named) <= FEW_BLOCKS:
+        blocks = blocks.where(F.col("number").isin([(r["part"] << 32) + r["block"] for r in named]))
+    blocks = blocks.select("part", "block", "width", F.col("ids").alias("block_ids"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Encoding, Tokenizer
 
-MAX_WORDS = 500_000  # words remembered by a worker before it starts anew
+MAX_WORDS = 400_000  # new words after which a worker forgets those it has not met again since the last time
 
 MARK = "\x01"  # stands between words that are encoded together; its own token ends no other word
 
@@ -32,23 +32,29 @@ def word_encoder(path: str) -> Callable[[list[str | None]], list[np.ndarray]]:
     """A function from texts to their arrays of token ids, without special tokens; null gives none."""
     tokenizer = Tokenizer.from_file(path)
     seen: dict[str, bytes] = {}
+    earlier: dict[str, bytes] = {}
     [mark] = tokenizer.encode(MARK, add_special_tokens=False).ids
 
     def ids(encoding: Encoding) -> bytes:
         return np.array(encoding.ids, "<u4").tobytes()
 
     def encode(texts: list[str | None]) -> list[np.ndarray]:
+        nonlocal seen, earlier
         if len(seen) > MAX_WORDS:
-            seen.clear()
+            seen, earlier = {}, seen
         # Only these characters are white space to the tokenizer and to every rule before it.
         split = [(t or "").replace("\n", " ").replace("\t", " ").split(" ") for t in texts]
-        new = {w for words in split for w in words}.difference(seen)
+        new = set().union(*split).difference(seen)
+        seen.update((w, earlier[w]) for w in new.intersection(earlier))
+        new.difference_update(earlier)
         marked = [w for w in new if MARK in w]
         seen.update((w, ids(e)) for w, e in zip(marked, tokenizer.encode_batch_fast(marked, add_special_tokens=False), strict=True))
         # Words encoded as one line cost less than half as much as one by one.
         plain = list(new.difference(marked))
-        for line in (plain[start:start + 200] for start in range(0, len(plain), 200)):
-            found = np.array(tokenizer.encode(f" {MARK} ".join(line), add_special_tokens=False).ids, "<u4")
+        lines = [plain[start:start + 200] for start in range(0, len(plain), 200)]
+        encodings = tokenizer.encode_batch_fast([f" {MARK} ".join(line) for line in lines], add_special_tokens=False)
+        for line, encoding in zip(lines, encodings, strict=True):
+            found = np.array(encoding.ids, "<u4")
             ends = np.append(np.flatnonzero(found == mark), len(found)).tolist()
             data, start = found.tobytes(), 0
             for word, end in zip(line, ends, strict=True):

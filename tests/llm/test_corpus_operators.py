@@ -6,6 +6,7 @@ All texts are made up for the tests, personal data and secrets included.
 import math
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -231,9 +232,13 @@ def test_token_store_gives_back_every_document(spark, tmp_path):
     ids = {k: [*exact.encode(t, add_special_tokens=False).ids, 2] for k, t in texts.items()}
     wanted = spark.range(0, 3600, 5).withColumnRenamed("id", "doc_id")
     assert {r.doc_id: r.ids for r in token_store.token_ids(spark, path, wanted).collect()} == {k: v for k, v in ids.items() if k % 5 == 0}
-    found = token_store.described(spark, path).orderBy(F.col("start")).collect()
-    assert [r.doc_id for r in found] == [None, *sorted(texts)]
-    assert [r.start for r in found][2:] == list(np.cumsum([r.n_tokens for r in found])[1:-1])
+    found = token_store.described(spark, path, docs).orderBy("start").collect()
+    nameless = len(exact.encode("nameless", add_special_tokens=False).ids) + 1  # stored first, but no key leads to it
+    starts = nameless + np.cumsum([0, *(len(ids[k]) for k in sorted(ids))])
+    assert [tuple(r) for r in found] == [(k, s, len(ids[k]), zlib.crc32(np.array(ids[k], "<u4").tobytes())) for k, s in zip(sorted(ids), starts)]
+    one = token_store.token_ids(spark, path, spark.range(7, 8).withColumnRenamed("id", "doc_id"))
+    assert [r.ids for r in one.collect()] == [ids[7]]
+    assert "EqualTo(number," in one._jdf.queryExecution().toString() or "In(number," in one._jdf.queryExecution().toString()
 
 
 def test_models_are_accurate_on_held_out_documents(spark, data_dir):
