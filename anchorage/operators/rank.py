@@ -7,6 +7,8 @@ from typing import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from anchorage.session import cut_lineage
+
 
 def event_rank(df: DataFrame, key: Sequence[str], time: str, out: str = "rank") -> DataFrame:
     """Rank of each row by time within its key; ties share a rank and leave a
@@ -37,3 +39,19 @@ def spread_rank(df: DataFrame, key: Sequence[str], time: str, out: str = "rank")
         (F.lit(1) + days["__offset"] + local["__before"]).cast("bigint").alias(out))
     on_row = [df[k].eqNullSafe(ranks[f"__k{i}"]) for i, k in enumerate(keys)] + [df[time].eqNullSafe(ranks["__t"])]
     return df.join(ranks, on_row, "left").select(*[df[c] for c in df.columns], ranks[out])
+
+
+def totals_below(df: DataFrame, key: Sequence[str], order: str, amount: str, out: str) -> DataFrame:
+    """Adds ``out``: the sum of ``amount`` over the key's rows with a smaller ``order``.
+
+    ``order`` must not repeat within a key.  Range partitions hold consecutive values; each sums its
+    own and starts at the total of those before it, so no key's column is gathered in one task.
+    """
+    keys, parts = list(key), int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = cut_lineage(df.repartitionByRange(parts, *keys, order).withColumn("__part", F.spark_partition_id()))
+    earlier = Window.partitionBy(*keys).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = dealt.groupBy(*keys, "__part").agg(F.sum(amount).alias("__sum")).select(
+        *keys, "__part", F.coalesce(F.sum("__sum").over(earlier), F.lit(0)).alias("__offset"))
+    local = Window.partitionBy("__part", *keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return dealt.withColumn("__local", F.coalesce(F.sum(amount).over(local), F.lit(0))).join(offsets, [*keys, "__part"]).withColumn(
+        out, F.col("__offset") + F.col("__local")).drop("__part", "__offset", "__local")

@@ -29,7 +29,7 @@ from datetime import timedelta
 from functools import reduce
 from typing import Callable, Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from anchorage.functions.time import bucket_id, shift_time
@@ -39,9 +39,8 @@ UNBOUNDED_SALTS = 8
 # Bucket widths (hours) that tile a day; the range join picks the smallest one
 # that is at least the window length, or whole days for longer windows.
 _DAY_DIVISORS = (1, 2, 3, 4, 6, 8, 12, 24)
-# A validity interval spanning more than this many day buckets is matched by a
-# salted key join instead of being repeated per bucket.
-MAX_INTERVAL_BUCKETS = 8
+# Nested blocks of validity intervals: level n holds blocks of 4^n hours, the top one of about 1,900 years.
+TOP_LEVEL = 12
 
 _EV = "__e_"
 
@@ -182,39 +181,37 @@ def interval_endpoints(intervals: DataFrame, start: str, end: str, point: str =
     return intervals.select(*others, F.col(start), F.col(end), ends).where(F.col(point).isNotNull())
 
 
+def _block_level(first: Column, last: Column) -> Column:
+    """The lowest level whose blocks are at least as long as the hours from ``first`` to ``last``."""
+    hours = last - first + F.lit(1)
+    return sum((F.when(hours > F.lit(4 ** level), 1).otherwise(0) for level in range(TOP_LEVEL)), F.lit(0))
+
+
 def valid_at_join(anchors: DataFrame, intervals: DataFrame, on: Mapping[str, str] | Sequence[str],
-                  start: str, end: str, anchor_time: str, *, bucket_hours: int = 24,
-                  max_buckets: int = MAX_INTERVAL_BUCKETS, salts: int | None = None) -> DataFrame:
+                  start: str, end: str, anchor_time: str) -> DataFrame:
     """Inner point-in-time join: intervals with ``start < T <= end``.
 
-    Not deduplicated: overlapping intervals give one row each.  Intervals
-    spanning at most ``max_buckets`` buckets are repeated per bucket and meet
-    the anchor in the bucket of T; longer ones go through a salted key join.
-    Both halves are exact and disjoint.
+    Not deduplicated: overlapping intervals give one row each.  Time is cut into
+    nested blocks, four of one level making one of the next.  An interval
+    is filed on the level of its own length, where it touches two blocks at most, and
+    an anchor looks into one block of each level.  So one equality join serves
+    intervals of every length, and long ones are not repeated for each hour.
     """
     keys = _pairs(on)
     carry = [c for c in intervals.columns if c not in anchors.columns]
     needed = list(dict.fromkeys([*keys.values(), start, end, *carry]))
-    iv = intervals.select(*[F.col(c).alias(_EV + c) for c in needed]).where(
-        F.col(_EV + start).isNotNull() & F.col(_EV + end).isNotNull() & (F.col(_EV + end) > F.col(_EV + start)))
-    b_start = bucket_id(F.col(_EV + start), bucket_hours)
-    b_end = bucket_id(F.col(_EV + end), bucket_hours)
-    short = iv.where(b_end - b_start < F.lit(max_buckets)).withColumn("__b", F.explode(F.sequence(b_start, b_end)))
-    long_ = iv.where(b_end - b_start >= F.lit(max_buckets))
-
-    def finish(an: DataFrame, ev: DataFrame, extra: list[Column]) -> DataFrame:
-        conds = [*extra, *(an[a] == ev[_EV + e] for a, e in keys.items()),
-                 an[anchor_time] > ev[_EV + start], an[anchor_time] <= ev[_EV + end]]
-        j = an.join(ev, _and(conds), "inner")
-        return j.select(*[an[c] for c in anchors.columns], *[ev[_EV + c].alias(c) for c in carry])
-
-    an_b = anchors.withColumn("__b", bucket_id(anchor_time, bucket_hours))
-    part_short = finish(an_b, short, [an_b["__b"] == short["__b"]])
-    n = salts or UNBOUNDED_SALTS
-    an_s = anchors.withColumn("__s", F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
-    long_s = long_.withColumn("__s", F.pmod(F.xxhash64(*[F.col(_EV + c) for c in needed]), F.lit(n)).cast("int"))
-    part_long = finish(an_s, long_s, [an_s["__s"] == long_s["__s"]])
-    return part_short.unionByName(part_long)
+    iv = intervals.select(*[F.col(c).alias(_EV + c) for c in needed]).where(F.col(_EV + end) > F.col(_EV + start))
+    first, last = bucket_id(F.col(_EV + start), 1), bucket_id(F.col(_EV + end), 1)
+    width = F.expr("cast(power(4, __level) as bigint)")
+    filed = iv.withColumns({"__first": first, "__last": last}).withColumn(
+        "__level", _block_level(F.col("__first"), F.col("__last"))).withColumn(
+        "__block", F.explode(F.sequence(F.floor(F.col("__first") / width), F.floor(F.col("__last") / width))))
+    an = anchors.withColumn("__level", F.explode(F.sequence(F.lit(0), F.lit(TOP_LEVEL)))).withColumn(
+        "__block", F.floor(bucket_id(anchor_time, 1) / width))
+    conds = [an["__level"] == filed["__level"], an["__block"] == filed["__block"], *(an[a] == filed[_EV + e] for a, e in keys.items()),
+             an[anchor_time] > filed[_EV + start], an[anchor_time] <= filed[_EV + end]]
+    return an.join(filed, _and(conds), "inner").select(
+        *[an[c] for c in anchors.columns], *[filed[_EV + c].alias(c) for c in carry])
 
 
 def with_unmatched(anchors: DataFrame, matches: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -225,25 +222,63 @@ def with_unmatched(anchors: DataFrame, matches: DataFrame, keys: Sequence[str])
     return anchors.join(m, list(keys), "left")
 
 
+def surrounding_values(anchors: DataFrame, events: DataFrame, on: Mapping[str, str] | Sequence[str],
+                       time: str, value: str, anchor_time: str) -> DataFrame:
+    """For each distinct key and T: ``previous``, the last event at or before T, and ``next``, the first at or after it.
+
+    Both are structs of ``t`` and ``v``, null where there is no such event.  Events at the same time count as
+    one with the smallest value.  Events without a time are ignored, and so are null keys.
+
+    No event is paired with every anchor of its key.  Each day of a key is sorted once, events and anchors together; beyond T's own day,
+    one row for each day of the key, with its first and last event, leads to the nearest day that has any.
+    """
+    keys = _pairs(on)
+    names = [f"__k{i}" for i in range(len(keys))]
+    reading = F.struct(F.col("t"), F.col("v"))
+    present = _and(F.col(k).isNotNull() for k in names)
+    events = events.select(*[F.col(e).alias(k) for k, e in zip(names, keys.values())], F.col(time).alias("t"), F.col(value).alias("v"))
+    events = events.where(present & F.col("t").isNotNull()).groupBy(*names, "t").agg(F.min("v").alias("v")).withColumn(
+        "day", F.to_date("t")).withColumn("reading", reading)
+    wanted = anchors.select(*[F.col(a).alias(k) for k, a in zip(names, keys)], F.col(anchor_time).alias("t")).where(
+        present & F.col("t").isNotNull()).distinct().withColumn("day", F.to_date("t"))
+
+    points = events.select(*names, "day", "t", "reading").unionByName(wanted.withColumn("reading", F.lit(None).cast(events.schema["reading"].dataType)))
+    in_day = Window.partitionBy(*names, "day")
+    near = points.withColumn("previous", F.max("reading").over(in_day.orderBy("t").rangeBetween(Window.unboundedPreceding, 0))).withColumn(
+        "next", F.min("reading").over(in_day.orderBy(F.desc("t")).rangeBetween(Window.unboundedPreceding, 0)))
+    near = near.where(F.col("reading").isNull()).select(*names, "day", "t", "previous", "next")
+
+    none = F.lit(None).cast(events.schema["reading"].dataType)
+    days = events.groupBy(*names, "day").agg(F.min("reading").alias("first"), F.max("reading").alias("last")).unionByName(
+        wanted.select(*names, "day", none.alias("first"), none.alias("last"))).groupBy(*names, "day").agg(
+        F.max("first").alias("first"), F.max("last").alias("last"))
+    by_day = Window.partitionBy(*names)
+    days = days.select(*names, "day", F.max("last").over(by_day.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
+                       F.min("first").over(by_day.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)).alias("after"))
+    found = near.join(days, [*names, "day"], "left")
+    return found.select(*[F.col(k).alias(a) for k, a in zip(names, keys)], F.col("t").alias(anchor_time),
+                        F.coalesce("previous", "before").alias("previous"), F.coalesce("next", "after").alias("next"))
+
+
 def nearest_value(anchors: DataFrame, events: DataFrame, on: Mapping[str, str] | Sequence[str],
-                  time: str, value: str, anchor_time: str, group_keys: Sequence[str],
-                  out: str, *, salts: int | None = None) -> DataFrame:
+                  time: str, value: str, anchor_time: str, group_keys: Sequence[str], out: str) -> DataFrame:
     """The value of the event closest in time to T, before or after it.
 
     Candidates are all events with the anchor's key.  The winner has the smallest
     absolute time gap; events with a null time come after all others; ties go to
-    the earlier time, then the smaller value, null values last.  The choice is a
-    ``min`` over an ordered struct, so it is a partial-then-final aggregate and
-    never gathers a key's events into one task.  Anchors without candidates get
-    null.
+    the earlier time, then the smaller value, null values last.  Anchors that share
+    ``group_keys`` pool their candidates; those without any get null.
     """
-    ev = events.select(*_pairs(on).values(), time, value)
-    pairs = range_join(anchors.select(*dict.fromkeys([*group_keys, *_pairs(on).keys(), anchor_time])),
-                       ev.withColumn("__t", F.coalesce(F.col(time), F.lit("1900-01-01").cast("timestamp_ntz"))),
-                       on, "__t", TimeWindow(None, None), anchor_time, salts=salts)
-    gap = F.abs(F.timestamp_diff("MICROSECOND", F.col(anchor_time), F.col(time)))
-    order = F.struct(F.col(time).isNull().alias("t_null"), gap.alias("gap"), F.col(time).alias("t"),
-                     F.col(value).isNull().alias("v_null"), F.col(value).alias("v"))
-    best = pairs.groupBy(*group_keys).agg(F.min(order).alias("__best"))
-    res = best.select(*group_keys, F.col("__best.v").alias(out))
-    return anchors.join(res, list(group_keys), "left")
+    keys = _pairs(on)
+    around = surrounding_values(anchors, events, on, time, value, anchor_time)
+    timeless = events.where(F.col(time).isNull()).groupBy(*[F.col(e).alias(a) for a, e in keys.items()]).agg(F.min(value).alias("v"))
+    pairs = anchors.select(*dict.fromkeys([*group_keys, *keys, anchor_time])).join(around, [*keys, anchor_time], "left").join(
+        timeless, [*keys], "left")
+
+    def candidate(t: Column, v: Column) -> Column:
+        gap = F.abs(F.timestamp_diff("MICROSECOND", F.col(anchor_time), t))
+        return F.struct(t.isNull().alias("t_null"), gap.alias("gap"), t.alias("t"), v.isNull().alias("v_null"), v.alias("v"))
+
+    sides = [candidate(F.col(side)["t"], F.col(side)["v"]) for side in ("previous", "next")]
+    best = pairs.groupBy(*group_keys).agg(F.min(F.least(*sides, candidate(F.lit(None).cast("timestamp_ntz"), F.col("v")))).alias("__best"))
+    return anchors.join(best.select(*group_keys, F.col("__best.v").alias(out)), list(group_keys), "left")

@@ -19,7 +19,7 @@ from anchorage.functions.values import capped, safe_divide
 from anchorage.operators import aggregates as A
 from anchorage.operators.blocks import Block, block, summarize
 from anchorage.operators.temporal import (TimeWindow, interval_endpoints, lookup_join, nearest_value,
-                                          valid_at_join, with_unmatched)
+                                          surrounding_values, valid_at_join, with_unmatched)
 from anchorage.plans.icu.codes import (ARTERIAL_SPECIMENS, CVP_LIMIT, INVASIVE_STATUS, IO_TIME_CAP_HOURS,
                                        LOOKBACK, TIDAL_VOLUME_RANGE, TRAILING)
 
@@ -273,6 +273,11 @@ def icu_hours(anchors: DataFrame, icustays: DataFrame) -> DataFrame:
                       .alias("io_time"))
 
 
+def valid_intervals(moments: DataFrame, stay_intervals: DataFrame) -> DataFrame:
+    """All interval rows valid at T, of any kind, for distinct ``stay_id`` and T."""
+    return valid_at_join(moments, stay_intervals, ["stay_id"], "starttime", "endtime", T)
+
+
 def valid_at(anchors: DataFrame, stay_intervals: DataFrame, kind: str, columns: list[str]) -> DataFrame:
     """Rows of ``kind`` valid at T (``start < T <= end``) by stay; one row per
     match, and one row with nulls for an anchor without any."""
@@ -298,6 +303,17 @@ def nearest_height(anchors: DataFrame, stay_events: DataFrame) -> DataFrame:
     return out.select("stay_id", "height").distinct()
 
 
+def height_before(anchors: DataFrame, stay_events: DataFrame) -> DataFrame:
+    """The last height charted for the patient strictly before T, and its time; one row per anchor.
+
+    Heights without an amount or a time never count; of several at one time the smallest does."""
+    heights = stay_events.where("category = 'height' and amount is not null").select("subject_id", "charttime", "amount")
+    moments = anchors.withColumn("moment", F.expr(f"{T} - INTERVAL '0.000001' SECOND"))
+    around = surrounding_values(moments, heights, ["subject_id"], "charttime", "amount", "moment")
+    return moments.join(around, ["subject_id", "moment"], "left").select(
+        "subject_id", "hadm_id", "stay_id", F.col("previous.v").alias("last_height"), F.col("previous.t").alias("height_time"))
+
+
 def body_mass_index(weight, height):
     """``weight / (height / 100)^2``; null when either is null or height is 0."""
     metres = height / F.lit(100.0)

@@ -83,9 +83,11 @@ def feature_table(cohort: DataFrame, labels: DataFrame, read) -> DataFrame:
     stay_intervals = read("stay_intervals")
     stay_events = read("stay_events")
     # Anchors can share a stay and a time; each part has their values once, so that they do not multiply.
-    moments = anchors.dropDuplicates(["stay_id", B.T])
-    sofa = B.valid_at(moments, stay_intervals, "sofa", B.SOFA_COLUMNS)
-    weight = B.valid_at(moments, stay_intervals, "weight", ["weight"])
+    moments = anchors.select("stay_id", B.T).distinct()
+    # One lookup for both kinds of intervals; the result is as small as the anchors.
+    valid = cut_lineage(B.valid_intervals(moments, stay_intervals))
+    sofa = valid.where("kind = 'sofa'").select("stay_id", B.T, *B.SOFA_COLUMNS)
+    weight = valid.where("kind = 'weight'").select("stay_id", B.T, "weight")
     height = B.nearest_height(anchors, stay_events)
     # Both parts are anchor-sized; materialising them keeps the assembly plan small
     # and means a lost executor does not recompute every block.

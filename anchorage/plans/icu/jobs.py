@@ -18,7 +18,11 @@ from anchorage.plans.icu import stages
 from anchorage.plans.icu.codes import NIV_OR_HIGHFLOW_STATUSES
 from anchorage.plans.icu.data import IcuData, included
 from anchorage.plans.icu.features import feature_table, missingness
-from anchorage.plans.icu.rebuild import STORE_DATABASE, stored_stage
+from anchorage.plans.icu.discrimination import discrimination
+from anchorage.plans.icu.episodes import airway_episodes as episodes_of
+from anchorage.plans.icu.episodes import outcome_states
+from anchorage.plans.icu.rebuild import INPUTS, STORE_DATABASE, stored_stage
+from anchorage.plans.icu.source_check import source_check
 from anchorage.sources.store import TableStore
 
 def default_store(spark: SparkSession) -> TableStore:
@@ -103,6 +107,12 @@ def nearest_height(spark: SparkSession, root: str) -> DataFrame:
     return B.nearest_height(data.anchors, data.read("stay_events"))
 
 
+def height_before_extubation(spark: SparkSession, root: str) -> DataFrame:
+    """The patient's last height before each included extubation, for models that may use no later data."""
+    data = IcuData(spark, root)
+    return B.height_before(included(data.cohort), data.read("stay_events"))
+
+
 def weight_and_bmi_at_extubation(spark: SparkSession, root: str) -> DataFrame:
     data = IcuData(spark, root)
     return B.weight_and_bmi(data.anchors, data.read("stay_intervals"), data.read("stay_events"))
@@ -250,6 +260,28 @@ def feature_table_missingness(spark: SparkSession, root: str) -> DataFrame:
     return missingness(extubation_feature_table(spark, root))
 
 
+def airway_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Intubation episodes of every admission, each with its length and how it ended."""
+    return episodes_of(IcuData(spark, root).in_extubation)
+
+
+def outcome_states_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Included extubations by state on each of the 28 days after extubation."""
+    data = IcuData(spark, root)
+    return outcome_states(included(data.cohort), data.in_extubation, data.read("admissions"))
+
+
+def predictor_discrimination(spark: SparkSession, root: str) -> DataFrame:
+    """The area under the ROC curve of each numeric feature against reintubation."""
+    return discrimination(extubation_feature_table(spark, root))
+
+
+def source_table_check(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of repeated rows, unknown or contradictory ids and reversed periods in every source table."""
+    data = IcuData(spark, root)
+    return source_check({name: data.read(name) for name in INPUTS})
+
+
 def cohort_attrition_counts(spark: SparkSession, root: str) -> DataFrame:
     data = IcuData(spark, root)
     return audits.cohort_attrition(data.read("procedureevents", ["itemid"]), data.cohort)

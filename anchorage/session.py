@@ -9,6 +9,8 @@ lineage when an executor is lost.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,10 +54,14 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` so later stages reuse it instead of recomputing it.
 
-    Uses a reliable checkpoint in the session's checkpoint folder; without one,
-    persists to memory and disk.
+    Writes Parquet to the session's checkpoint folder and reads it back.  Unlike a checkpoint, the
+    files tell Spark the table's true size, so that a small one is broadcast and large tables that
+    meet it are not shuffled.  Without a checkpoint folder, persists to memory and disk.
     """
     spark = df.sparkSession
-    if checkpoint_dir(spark):
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    folder = checkpoint_dir(spark)
+    if not folder:
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+    path = f"{folder.rstrip('/')}/materialised-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -1,5 +1,7 @@
 """Plan shape: no products or nested loops, no Python in the plan, pruned scans."""
 
+from pathlib import Path
+
 import pytest
 
 from anchorage.operators.blocks import summarize
@@ -31,6 +33,19 @@ def test_scans_read_only_needed_columns_and_push_filters(spark, data_dir):
     assert "wbc" not in scan[0] and "alt" not in scan[0]
 
 
+def test_a_large_event_table_is_not_shuffled_to_meet_the_cohort(spark, data_dir):
+    size = Path(f"{data_dir}/sf0.01/vital_signs.parquet").stat().st_size
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", str(size // 4))
+    try:
+        summary = jobs.vital_sign_window_means(spark, f"{data_dir}/sf0.01")
+        summary.collect()
+        plan = _plan(summary).split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    joined = [line for line in plan.splitlines() if "charttime" in line and "Join" in line]
+    assert joined and all("BroadcastHashJoin" in line for line in joined)
+
+
 def test_feature_blocks_scan_each_event_source_once(spark, data_dir):
     data = IcuData(spark, f"{data_dir}/sf0.001")
     summary = summarize(data.anchors, feature_blocks(), B.block_sources(data.read), B.KEY, B.T)

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from anchorage.operators.temporal import (TimeWindow, interval_endpoints, nearest_value, range_join,
-                                          valid_at_join)
+                                          surrounding_values, valid_at_join)
 
 BASE = datetime(2131, 3, 1)
 
@@ -81,7 +81,7 @@ def test_valid_at_join_short_and_long_intervals(spark):
     intervals = []
     for i in range(300):
         s = BASE + timedelta(hours=rnd.randrange(-24 * 10, 24 * 30))
-        length = rnd.choice([timedelta(hours=4), timedelta(days=2), timedelta(days=40), timedelta(0),
+        length = rnd.choice([timedelta(hours=4), timedelta(days=2), timedelta(days=40), timedelta(days=90_000), timedelta(0),
                              -timedelta(hours=3)])
         e = s + length if rnd.random() > 0.05 else None
         intervals.append((i, rnd.randrange(4), s, e))
@@ -117,6 +117,29 @@ def test_nearest_value_ties_and_nulls(spark):
     assert got == {1: 170.0, 2: 180.0, 3: 155.0}
 
 
+def test_surrounding_values_equal_brute_force(spark):
+    rnd = random.Random(8)
+    anchors = [(rnd.randrange(5), BASE + timedelta(hours=rnd.randrange(0, 24 * 40))) for _ in range(60)]
+    # One key has its readings on few days, so that most anchors must look far.
+    events = [(k, BASE + timedelta(hours=rnd.randrange(0, 24 * (40 if k else 2))), rnd.choice([None, 1.0, 2.0, 3.0]))
+              for k in (rnd.randrange(4) for _ in range(400))]
+    events += [(k, t, 0.5) for k, t in anchors[:5]] + [(None, BASE, 1.0), (1, None, 1.0)]
+    got = surrounding_values(spark.createDataFrame([*anchors, (None, BASE)], "k long, t timestamp_ntz"),
+                             spark.createDataFrame(events, "key long, et timestamp_ntz, h double"), {"k": "key"}, "et", "h", "t").collect()
+
+    def side(key, times, pick):
+        if not times:
+            return None
+        t = pick(times)
+        return t, min((h for k, et, h in events if k == key and et == t and h is not None), default=None)
+
+    expected = set()
+    for k, t in anchors:
+        times = [et for key, et, _ in events if key == k and et is not None]
+        expected.add((k, t, side(k, [x for x in times if x <= t], max), side(k, [x for x in times if x >= t], min)))
+    assert {(r["k"], r["t"], r["previous"] and tuple(r["previous"]), r["next"] and tuple(r["next"])) for r in got} == expected
+
+
 def test_spread_rank_equals_window_rank_with_a_hot_key(spark):
     from anchorage.operators.rank import event_rank, spread_rank
     rnd = random.Random(5)
