@@ -9,15 +9,18 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Encoding, Tokenizer
+from tokenizers import Encoding, Tokenizer, pre_tokenizers
 
-MAX_WORDS = 400_000  # new words after which a worker forgets those it has not met again since the last time
+MAX_WORDS = 690_000  # words remembered by a worker before it starts anew; one more makes the table twice as large
+
+_LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+").fullmatch
 
 MARK = "\x01"  # stands between words that are encoded together; its own token ends no other word
 
@@ -32,34 +35,35 @@ def word_encoder(path: str) -> Callable[[list[str | None]], list[np.ndarray]]:
     """A function from texts to their arrays of token ids, without special tokens; null gives none."""
     tokenizer = Tokenizer.from_file(path)
     seen: dict[str, bytes] = {}
-    earlier: dict[str, bytes] = {}
+    # To words of plain letters the normalizer does nothing but lower their case, and nothing cuts them.
+    letters = Tokenizer(tokenizer.model)
+    letters.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
     [mark] = tokenizer.encode(MARK, add_special_tokens=False).ids
 
     def ids(encoding: Encoding) -> bytes:
         return np.array(encoding.ids, "<u4").tobytes()
 
     def encode(texts: list[str | None]) -> list[np.ndarray]:
-        nonlocal seen, earlier
         if len(seen) > MAX_WORDS:
-            seen, earlier = {}, seen
+            seen.clear()
         # Only these characters are white space to the tokenizer and to every rule before it.
         split = [(t or "").replace("\n", " ").replace("\t", " ").split(" ") for t in texts]
-        new = set().union(*split).difference(seen)
-        seen.update((w, earlier[w]) for w in new.intersection(earlier))
-        new.difference_update(earlier)
+        new = {w for words in split for w in words}.difference(seen)
         marked = [w for w in new if MARK in w]
         seen.update((w, ids(e)) for w, e in zip(marked, tokenizer.encode_batch_fast(marked, add_special_tokens=False), strict=True))
-        # Words encoded as one line cost less than half as much as one by one.
-        plain = list(new.difference(marked))
-        lines = [plain[start:start + 200] for start in range(0, len(plain), 200)]
-        encodings = tokenizer.encode_batch_fast([f" {MARK} ".join(line) for line in lines], add_special_tokens=False)
-        for line, encoding in zip(lines, encodings, strict=True):
-            found = np.array(encoding.ids, "<u4")
-            ends = np.append(np.flatnonzero(found == mark), len(found)).tolist()
-            data, start = found.tobytes(), 0
-            for word, end in zip(line, ends, strict=True):
-                seen[word] = data[4 * start:4 * end]
-                start = end + 1
+        # Words encoded as one line cost less than half as much as one by one, and plain ones less again.
+        rest = new.difference(marked)
+        simple = set(filter(_LETTERS, rest))
+        for encoder, words in ((letters, list(simple)), (tokenizer, list(rest - simple))):
+            for line in (words[start:start + 200] for start in range(0, len(words), 200)):
+                text = f" {MARK} ".join(line)
+                [encoding] = encoder.encode_batch_fast([text.lower() if encoder is letters else text], add_special_tokens=False)
+                found = np.array(encoding.ids, "<u4")
+                ends = np.append(np.flatnonzero(found == mark), len(found)).tolist()
+                data, start = found.tobytes(), 0
+                for word, end in zip(line, ends, strict=True):
+                    seen[word] = data[4 * start:4 * end]
+                    start = end + 1
         return [np.frombuffer(b"".join(map(seen.__getitem__, words)), "<u4") for words in split]
 
     return encode
