@@ -1,7 +1,8 @@
 """Reading named input tables with declared schemas, and storing stage results."""
 
+from anchorage.sources.parts import PartTable
 from anchorage.sources.schemas import SCHEMAS
 from anchorage.sources.store import TableStore
 from anchorage.sources.tables import Tables
 
-__all__ = ["SCHEMAS", "TableStore", "Tables"]
+__all__ = ["SCHEMAS", "PartTable", "TableStore", "Tables"]

@@ -15,6 +15,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from anchorage.sources.parts import PartTable
+
 
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -67,8 +69,13 @@ class TableStore:
         return None
 
     def read(self, table: str, run_id: str | None = None) -> DataFrame:
-        """The newest version, or the table's own folder where a stream keeps it current."""
-        return self.spark.read.parquet(self.version(table, run_id) or self.path(table))
+        """The newest version, or the current parts where a stream keeps the table up to date."""
+        version = self.version(table, run_id)
+        return self.spark.read.parquet(version) if version else self.parts(table).read()
+
+    def parts(self, table: str) -> PartTable:
+        """The table as one whose parts can be replaced."""
+        return PartTable(self.spark, self.path(table))
 
     def is_complete(self, table: str, run_id: str | None = None) -> bool:
         return self.version(table, run_id) is not None

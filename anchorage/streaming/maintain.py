@@ -6,17 +6,13 @@ extubation changes the rank of every later one in its admission, and a late
 reading changes a window mean.  Each job is therefore a ``foreachBatch``
 handler that keeps stored tables equal to the batch jobs over all input so far:
 
-* appended inputs are written to a partition per micro-batch id; a batch that
-  is replayed after a restart overwrites its own partition, so nothing is lost
-  or doubled, and Structured Streaming's checkpoint records which batches are
-  done;
-* derived tables are partitioned by a hash bucket of their key; a batch
-  recomputes only the buckets it touched, from the stored inputs, and replaces
-  those partitions (dynamic partition overwrite).  A touched bucket that ends
-  up empty gets one placeholder row so that its old rows are replaced too.
-
-Nothing is dropped for lateness, and the work per batch is bounded by the
-touched buckets, not by the whole history.
+* every stored table is cut into buckets of its key, which a batch replaces or adds to in one step
+  together with its own number (see ``anchorage.sources.parts``).  A stop at any point leaves a
+  whole table, and a batch that is replayed after a restart is neither lost nor doubled;
+* a batch rebuilds derived rows only in the buckets of the admissions or stays it touches, and reads only the
+  stored inputs of these buckets.
+
+Nothing is dropped for lateness.
 """
 
 from __future__ import annotations
@@ -33,10 +29,8 @@ from anchorage.plans.icu.stages import (COHORT_COLUMNS, IN_EXTUBATION_COLUMNS, L
                                         outcome_labels, procedure_events)
 from anchorage.sources.store import TableStore
 
-BUCKETS = 32
+BUCKETS = 64
 BUCKET = "key_bucket"
-BATCH = "batch_id"
-PLACEHOLDER = "is_placeholder"
 
 PROCEDURE_COLUMNS = ["subject_id", "hadm_id", "stay_id", "itemid", "starttime"]
 VENTILATION_COLUMNS = ["stay_id", "starttime", "endtime", "ventilation_status"]
@@ -54,58 +48,13 @@ def key_bucket(col: str, buckets: int = BUCKETS) -> Column:
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
-def _dynamic_write(df: DataFrame, path: str, partition: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path))
-
-
-def _placeholders(rows: DataFrame, keys: DataFrame, part: str) -> DataFrame:
-    columns = [c for c in rows.columns if c != part]
-    return keys.select(*[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in columns],
-                       F.lit(True).alias(PLACEHOLDER), part)
-
-
-def append_batch(store: TableStore, table: str, rows: DataFrame, batch_id: int) -> None:
-    """Write a micro-batch's rows as the partition of its id (replays overwrite it).
-
-    The partition always holds one placeholder row, so even an empty batch
-    leaves a readable table behind."""
-    rows = rows.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-    mark = _placeholders(rows, rows.sparkSession.range(1).select(F.lit(batch_id).cast("bigint").alias(BATCH)),
-                         BATCH)
-    body = rows.select(*[c for c in rows.columns if c != BATCH], F.lit(False).alias(PLACEHOLDER), BATCH)
-    _dynamic_write(body.unionByName(mark), store.path(table), BATCH)
-
-
-def read_rows(store: TableStore, table: str, batch_id: int | None = None) -> DataFrame:
-    """Rows of an appended or bucketed table, placeholders removed."""
-    df = store.read(table)
-    if batch_id is not None:
-        df = df.where(F.col(BATCH) == batch_id)
-    return df.where(~F.col(PLACEHOLDER)).drop(PLACEHOLDER)
-
-
-def replace_buckets(store: TableStore, table: str, rows: DataFrame, touched: DataFrame) -> None:
-    """Replace the partitions of the touched buckets with ``rows`` (which carry ``BUCKET``).
-
-    Each touched bucket, and a fixed sentinel bucket, get a placeholder row so
-    that emptied buckets are replaced and the table is never without files."""
-    sentinel = rows.sparkSession.range(1).select(F.lit(-1).alias(BUCKET))
-    marks = _placeholders(rows, touched.select(BUCKET).unionByName(sentinel), BUCKET)
-    body = rows.select(*[c for c in rows.columns if c != BUCKET], F.lit(False).alias(PLACEHOLDER), BUCKET)
-    _dynamic_write(body.unionByName(marks), store.path(table), BUCKET)
+def _bucketed(df: DataFrame, key: str) -> DataFrame:
+    return df.withColumn(BUCKET, key_bucket(key))
 
 
-def read_current(store: TableStore, table: str, columns: list[str]) -> DataFrame:
-    """The rows of a bucketed table, placeholders removed."""
-    return read_rows(store, table).select(*columns)
-
-
-def _touched_buckets(df: DataFrame, key: str) -> DataFrame:
-    return df.select(key_bucket(key).alias(BUCKET)).distinct()
-
-
-def _in_buckets(df: DataFrame, key: str, touched: DataFrame) -> DataFrame:
-    return df.withColumn(BUCKET, key_bucket(key)).join(touched, BUCKET, "left_semi")
+def _touched(df: DataFrame, key: str) -> list[int]:
+    """The buckets of the keys in ``df``: at most ``BUCKETS`` numbers."""
+    return [r[0] for r in df.select(key_bucket(key)).distinct().collect()]
 
 
 def _start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
@@ -117,8 +66,10 @@ def _start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpo
 # --- airway procedure events ----------------------------------------------------
 
 def procedure_events_handler(store: TableStore, table: str = "in_extubation"):
+    events = store.parts(table)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        append_batch(store, table, procedure_events(batch.select(*PROCEDURE_COLUMNS)), batch_id)
+        events.append(_bucketed(procedure_events(batch.select(*PROCEDURE_COLUMNS)), "hadm_id"), BUCKET, batch_id)
     return handle
 
 
@@ -128,25 +79,32 @@ def start_procedure_events(stream: DataFrame, store: TableStore, checkpoint: str
 
 
 def stored_in_extubation(store: TableStore) -> DataFrame:
-    return read_rows(store, "in_extubation").select(*IN_EXTUBATION_COLUMNS)
+    return store.parts("in_extubation").read().select(*IN_EXTUBATION_COLUMNS)
 
 
 # --- extubation cohort -------------------------------------------------------------
 
-def _update_cohort(store: TableStore, airway: DataFrame, ages: DataFrame) -> DataFrame:
-    """Recompute the cohort buckets touched by new extubations; returns the touched buckets."""
-    touched = _touched_buckets(airway.where(F.col("procedure") == EXTUBATION), "hadm_id").persist()
-    in_ext = _in_buckets(stored_in_extubation(store), "hadm_id", touched).drop(BUCKET)
-    cohort = index_cohort(in_ext, ages).withColumn(BUCKET, key_bucket("hadm_id"))
-    replace_buckets(store, "extubation_cohort", cohort, touched)
-    return touched
+class _Cohort:
+    """The stored events and the cohort made from them, both in buckets of admissions."""
+
+    def __init__(self, store: TableStore, ages: DataFrame):
+        self.events, self.cohort, self.ages = store.parts("in_extubation"), store.parts("extubation_cohort"), ages
+
+    def update(self, airway: DataFrame, batch_id: int) -> None:
+        """Add ``airway`` and rebuild the cohort where it has an extubation, from the events of the same buckets."""
+        self.events.append(_bucketed(airway, "hadm_id"), BUCKET, batch_id)
+        touched = _touched(airway.where(F.col("procedure") == EXTUBATION), "hadm_id")
+        rebuilt = index_cohort(self.events.read(touched).select(*IN_EXTUBATION_COLUMNS), self.ages)
+        self.cohort.replace(_bucketed(rebuilt, "hadm_id"), BUCKET, touched, batch_id)
 
 
 def cohort_handler(store: TableStore, ages: DataFrame):
+    current = _Cohort(store, ages)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        airway = procedure_events(batch.select(*PROCEDURE_COLUMNS))
-        append_batch(store, "in_extubation", airway, batch_id)
-        _update_cohort(store, read_rows(store, "in_extubation", batch_id), ages).unpersist()
+        batch = batch.persist()
+        current.update(procedure_events(batch.select(*PROCEDURE_COLUMNS)), batch_id)
+        batch.unpersist()
     return handle
 
 
@@ -160,7 +118,7 @@ def start_cohort(stream: DataFrame, ages: DataFrame, store: TableStore, checkpoi
 
 
 def stored_cohort(store: TableStore) -> DataFrame:
-    return read_current(store, "extubation_cohort", COHORT_COLUMNS)
+    return store.parts("extubation_cohort").read().select(*COHORT_COLUMNS)
 
 
 # --- outcome labels -------------------------------------------------------------------
@@ -177,28 +135,24 @@ def label_inputs(procedures: DataFrame, ventilation: DataFrame) -> DataFrame:
 
 
 def labels_handler(store: TableStore, admissions: DataFrame):
-    ages = admissions.select("hadm_id", "age")
+    current = _Cohort(store, admissions.select("hadm_id", "age"))
+    periods, stored = store.parts("ventilation_durations"), store.parts("extubation_labels")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         airway = procedure_events(batch.where(F.col("source") == "procedure").select(*PROCEDURE_COLUMNS))
         vent = batch.where(F.col("source") == "ventilation").select(*VENTILATION_COLUMNS)
-        append_batch(store, "in_extubation", airway, batch_id)
-        append_batch(store, "ventilation_durations", vent, batch_id)
-        new_airway = read_rows(store, "in_extubation", batch_id)
-        _update_cohort(store, new_airway, ages).unpersist()
-        cohort = stored_cohort(store)
-        new_vent = read_rows(store, "ventilation_durations", batch_id).select("stay_id")
-        by_airway = new_airway.where(F.col("procedure").isin(EXTUBATION, INTUBATION)).select("hadm_id")
-        by_vent = cohort.join(new_vent.distinct(), "stay_id", "left_semi").select("hadm_id")
-        touched = _touched_buckets(by_airway.unionByName(by_vent), "hadm_id").persist()
-        cohort_b = _in_buckets(cohort, "hadm_id", touched).drop(BUCKET)
-        in_ext_b = _in_buckets(stored_in_extubation(store), "hadm_id", touched).drop(BUCKET)
-        vd = read_rows(store, "ventilation_durations").select(*VENTILATION_COLUMNS)
-        vd_b = vd.join(cohort_b.select("stay_id").distinct(), "stay_id", "left_semi")
-        labels = outcome_labels(cohort_b, in_ext_b, admissions, vd_b).withColumn(BUCKET, key_bucket("hadm_id"))
-        replace_buckets(store, "extubation_labels", labels, touched)
-        touched.unpersist()
+        current.update(airway, batch_id)
+        periods.append(_bucketed(vent, "stay_id"), BUCKET, batch_id)
+        by_airway = airway.where(F.col("procedure").isin(EXTUBATION, INTUBATION)).select("hadm_id")
+        # Ventilation rows name only their stay; the cohort's ids lead to the admission.
+        by_vent = current.cohort.read().join(vent.select("stay_id").distinct(), "stay_id", "left_semi").select("hadm_id")
+        touched = _touched(by_airway.unionByName(by_vent), "hadm_id")
+        cohort = current.cohort.read(touched).select(*COHORT_COLUMNS)
+        stays = periods.read(_touched(cohort, "stay_id")).select(*VENTILATION_COLUMNS)
+        labels = outcome_labels(cohort, current.events.read(touched).select(*IN_EXTUBATION_COLUMNS), admissions, stays.join(
+            cohort.select("stay_id").distinct(), "stay_id", "left_semi"))
+        stored.replace(_bucketed(labels, "hadm_id"), BUCKET, touched, batch_id)
         batch.unpersist()
     return handle
 
@@ -216,13 +170,12 @@ def start_labels(procedures: DataFrame, ventilation: DataFrame, admissions: Data
 
 
 def stored_labels(store: TableStore) -> DataFrame:
-    return read_current(store, "extubation_labels", LABEL_COLUMNS)
+    return store.parts("extubation_labels").read().select(*LABEL_COLUMNS)
 
 
 # --- vital-sign window means ---------------------------------------------------------
 
 SUMS = "vital_window_sums"
-_SUM = "double"
 
 
 def _sum_columns() -> list[str]:
@@ -231,41 +184,27 @@ def _sum_columns() -> list[str]:
 
 def initialize_vital_means(store: TableStore, anchors: DataFrame) -> None:
     """Start the stored sums with one row per anchor stay and no readings yet."""
-    keyed = anchors.select("stay_id").distinct().withColumn(BUCKET, key_bucket("stay_id"))
-    empty = keyed.select("stay_id", *[c for m in VITAL_MEASURES for c in (
-        F.lit(0).cast(_SUM).alias(f"s_{m}"), F.lit(0).cast("bigint").alias(f"n_{m}"))],
-        F.lit(-1).cast("bigint").alias("last_batch"), BUCKET)
-    replace_buckets(store, SUMS, empty, keyed.select(BUCKET).distinct())
+    empty = anchors.select("stay_id").distinct().select("stay_id", *[c for m in VITAL_MEASURES for c in (
+        F.lit(0.0).alias(f"s_{m}"), F.lit(0).cast("bigint").alias(f"n_{m}"))])
+    store.parts(SUMS).replace(_bucketed(empty, "stay_id"), BUCKET, range(BUCKETS))
 
 
 def vital_means_handler(store: TableStore, anchors: DataFrame):
-    keyed = anchors.select("stay_id", "subject_id", "extubate_time")
+    keyed, sums = anchors.select("stay_id", "subject_id", "extubate_time"), store.parts(SUMS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch_id <= sums.applied:  # stopped after the sums were stored
+            return
         readings = batch.select("subject_id", "charttime", *[e.alias(m) for m, e in _vital_readings().items()])
         pairs = range_join(keyed, readings, ["subject_id"], "charttime", TimeWindow.lookback(LOOKBACK),
                            "extubate_time")
-        deltas = pairs.groupBy("stay_id").agg(*[
-            agg for m in VITAL_MEASURES for agg in (
-                F.sum(F.col(m).cast(_SUM)).alias(f"d_s_{m}"), F.count(m).alias(f"d_n_{m}"))])
-        deltas = deltas.withColumn(BUCKET, key_bucket("stay_id")).persist()
-        touched = deltas.select(BUCKET).distinct().persist()
-        state = read_rows(store, SUMS).join(touched, BUCKET, "left_semi")
-        merged = state.join(deltas.drop(BUCKET), "stay_id", "left")
-        fresh = F.col("last_batch") < F.lit(batch_id)
-        updated = merged.select(
-            "stay_id",
-            *[c for m in VITAL_MEASURES for c in (
-                F.when(fresh, F.col(f"s_{m}") + F.coalesce(F.col(f"d_s_{m}"), F.lit(0).cast(_SUM)))
-                .otherwise(F.col(f"s_{m}")).cast(_SUM).alias(f"s_{m}"),
-                F.when(fresh, F.col(f"n_{m}") + F.coalesce(F.col(f"d_n_{m}"), F.lit(0)))
-                .otherwise(F.col(f"n_{m}")).cast("bigint").alias(f"n_{m}"))],
-            F.greatest(F.col("last_batch"), F.lit(batch_id).cast("bigint")).alias("last_batch"), BUCKET)
-        # The new rows are staged first, so the table is never read while it is replaced.
-        staged = store.write(updated, f"{SUMS}_staged")
-        replace_buckets(store, SUMS, staged, touched)
-        touched.unpersist()
-        deltas.unpersist()
+        new = pairs.groupBy("stay_id").agg(*[
+            agg for m in VITAL_MEASURES for agg in (F.sum(F.col(m).cast("double")).alias(f"s_{m}"), F.count(m).alias(f"n_{m}"))]).persist()
+        touched = _touched(new, "stay_id")
+        both = sums.read(touched).select("stay_id", *_sum_columns()).unionByName(new)
+        added = both.groupBy("stay_id").agg(*[F.sum(c).alias(c) for c in _sum_columns()])
+        sums.replace(_bucketed(added, "stay_id"), BUCKET, touched, batch_id)
+        new.unpersist()
     return handle
 
 
@@ -274,15 +213,14 @@ def start_vital_means(stream: DataFrame, anchors: DataFrame, store: TableStore,
 
     The state is a sum and count per stay and measure, bucketed
     by stay.  Each batch adds the readings that fall in some anchor's window to
-    the touched buckets only; every bucket row records the last batch applied,
-    so a batch replayed after a restart is not added twice, and the state does
-    not grow with the number of batches.
+    the touched buckets only.  New sums and the number of their batch are stored in one step,
+    so a batch replayed after a restart is not added twice.
     """
     return _start(stream, vital_means_handler(store, anchors), checkpoint, "vital_window_means")
 
 
 def stored_vital_means(store: TableStore) -> DataFrame:
-    sums = read_current(store, SUMS, ["stay_id", *_sum_columns()])
+    sums = store.parts(SUMS).read()
     return sums.select("stay_id", *[
         F.try_divide(F.col(f"s_{m}").cast("double"), F.col(f"n_{m}").cast("double")).alias(m)
         for m in VITAL_MEASURES])

@@ -7,8 +7,11 @@ import tempfile
 from collections import Counter
 from datetime import datetime, timedelta
 
+import pytest
+
 from anchorage import streaming as S
 from anchorage.plans.icu import stages
+from anchorage.sources.parts import PartTable
 from anchorage.sources.schemas import SCHEMAS
 from anchorage.sources.store import TableStore
 
@@ -54,3 +57,60 @@ def test_cohort_stream_reranks_late_extubations_across_a_restart(spark):
     assert ranks[(100, T + D)] == (2, 1) and ranks[(100, T)] == (1, 0)
     in_ext = S.stored_in_extubation(store)
     assert in_ext.count() == sum(len(b) for b in BATCHES)
+
+
+def test_a_part_table_is_whole_wherever_a_job_stops(spark, tmp_path, monkeypatch):
+    table = PartTable(spark, str(tmp_path / "table"))
+
+    def rows(*values):
+        return spark.createDataFrame(values, "bucket int, x int")
+
+    def now():
+        return sorted(tuple(r) for r in PartTable(spark, str(tmp_path / "table")).read().collect())
+
+    table.append(rows((0, 1), (1, 1)), "bucket", 0)
+    table.append(rows((1, 2)), "bucket", 1)
+    assert not table.append(rows((1, 2)), "bucket", 1) and now() == [(0, 1), (1, 1), (1, 2)]
+    with monkeypatch.context() as patch:
+        patch.setattr(PartTable, "_swap", lambda *_: 1 / 0)  # the job dies after its files are written
+        with pytest.raises(ZeroDivisionError):
+            table.replace(rows((0, 9), (2, 9)), "bucket", [0, 1, 2], 2)
+    assert now() == [(0, 1), (1, 1), (1, 2)] and table.applied == 1
+    table.replace(rows((0, 9), (2, 9)), "bucket", [0, 1, 2], 2)
+    assert now() == [(0, 9), (2, 9)]
+    for i in range(3, 25):
+        table.append(rows((0, i)), "bucket", i)
+    assert len(now()) == 24 and len(list((tmp_path / "table").glob("parts-*"))) < 20  # joined, and the old files removed
+
+
+def test_vital_means_survive_a_stop_before_and_after_the_swap(spark, monkeypatch):
+    run = tempfile.mkdtemp(prefix="anchorage-stream-test-")
+    landing, store, swap = f"{run}/landing", TableStore(spark, f"{run}/store"), PartTable._swap
+    anchors = spark.createDataFrame([(100, 1, T), (200, 2, T)], "stay_id long, subject_id long, extubate_time timestamp_ntz")
+    S.initialize_vital_means(store, anchors)
+    schema = SCHEMAS["vital_signs"]
+
+    def run_once():
+        q = S.start_vital_means(spark.readStream.schema(schema).parquet(landing), anchors, store, f"{run}/checkpoint")
+        try:
+            q.processAllAvailable()
+        finally:
+            q.stop()
+
+    def dies_after(self, following):
+        swap(self, following)
+        raise RuntimeError("stopped")
+
+    def dies_before(self, following):
+        raise RuntimeError("stopped")
+
+    for i, crash in enumerate((None, dies_before, dies_after)):
+        rows = [{"subject_id": s, "charttime": T - timedelta(minutes=10 + i), "heart_rate": 60.0 + 10 * i + s} for s in (1, 2)]
+        spark.createDataFrame([tuple(r.get(f.name) for f in schema.fields) for r in rows], schema).write.mode("append").parquet(landing)
+        if crash:
+            with monkeypatch.context() as patch:
+                patch.setattr(PartTable, "_swap", crash)
+                with pytest.raises(Exception, match="stopped"):
+                    run_once()
+        run_once()
+    assert {r["stay_id"]: r["heart_rate"] for r in S.stored_vital_means(store).collect()} == {100: 71.0, 200: 72.0}
