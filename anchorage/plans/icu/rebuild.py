@@ -11,16 +11,21 @@ inputs rebuild from scratch.
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from anchorage.plans.icu import stages
 from anchorage.plans.icu.features import feature_table
 from anchorage.sources.store import TableStore
-from anchorage.sources.tables import Tables
+from anchorage.sources.tables import CatalogTables, Tables
 
 STORE_DATABASE = "extubation"
 STAGES = ["in_extubation", "extubation_cohort", "extubation_labels", "extubation_features"]
+# What the stages are called in a catalog.
+CATALOG_NAMES = dict(zip(STAGES, ["in_extubation", "extubation_cohort", "extubation_outcome_labels", "extubation_feature_table"]))
 INPUTS = ["procedureevents", "patients", "admissions", "icustays", "vital_signs", "lab_results", "blood_gas",
           "ventilator_charting", "stay_events", "drug_intervals", "ventilation_durations", "stay_intervals"]
 
@@ -30,7 +35,7 @@ def input_fingerprint(spark: SparkSession, tables: Tables) -> str:
     return tables.fingerprint(INPUTS)
 
 
-def build_stage(stage: str, store: TableStore, tables: Tables, run_id: str) -> DataFrame:
+def build_stage(stage: str, store: TableStore, tables: Tables | CatalogTables, run_id: str) -> DataFrame:
     """Build one stage from the stored stages of the same run, store it, and return the stored rows."""
     read = tables.read
     if stage == "in_extubation":
@@ -87,3 +92,29 @@ def extubation_full_rebuild(spark: SparkSession, root: str) -> DataFrame:
         part = store.read(s, run_id).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(s).alias("stage"), "rows")
         sizes = part if sizes is None else sizes.unionByName(part)
     return summary.join(sizes, "stage", "left").select("position", "stage", "run_id", "status", "rows")
+
+
+def catalog_rebuild(spark: SparkSession, sources: str, target: str) -> DataFrame:
+    """Run the study on the tables of the catalog database ``sources`` and leave its four stages as tables in ``target``.
+
+    A stage is written in full before the catalog points to it, so readers see the old table or the new one.
+    Every run reads its sources anew.  Returns each stored table's rows, columns and nulls, read back by name.
+    """
+    tables, store, run_id = CatalogTables(spark, sources), TableStore.in_warehouse(spark, f"{target}-stages"), uuid.uuid4().hex
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {target}")
+    for stage in STAGES:
+        build_stage(stage, store, tables, run_id)
+        name, path = f"{target}.{CATALOG_NAMES[stage]}", store.version(stage, run_id)
+        if spark.catalog.tableExists(name):
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(name)
+        else:
+            spark.catalog.createTable(name, path=path, source="parquet")
+
+    def summary(stage: str) -> DataFrame:
+        table = spark.table(f"{target}.{CATALOG_NAMES[stage]}")
+        nulls = reduce(lambda a, b: a + b, [F.col(c).isNull().cast("int") for c in table.columns])
+        return table.agg(F.count("*").alias("row_count"), F.lit(len(table.columns)).alias("column_count"), F.coalesce(F.sum(nulls), F.lit(0))
+                         .alias("null_values")).select(F.lit(CATALOG_NAMES[stage]).alias("table_name"), "*")
+
+    return reduce(DataFrame.unionByName, map(summary, STAGES))

@@ -3,6 +3,6 @@
 from anchorage.sources.parts import PartTable
 from anchorage.sources.schemas import SCHEMAS
 from anchorage.sources.store import TableStore
-from anchorage.sources.tables import Tables
+from anchorage.sources.tables import CatalogTables, Tables
 
-__all__ = ["SCHEMAS", "PartTable", "TableStore", "Tables"]
+__all__ = ["SCHEMAS", "CatalogTables", "PartTable", "TableStore", "Tables"]

@@ -1,10 +1,11 @@
-"""A folder of named Parquet tables, read with declared schemas."""
+"""Named tables, from a folder of Parquet files or from the catalog, read with declared schemas."""
 
 from __future__ import annotations
 
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from anchorage.sources.schemas import SCHEMAS
 
@@ -35,20 +36,30 @@ class Tables:
     __call__ = read
 
     def fingerprint(self, names: list[str]) -> str:
-        """Hash of the named tables' paths, sizes, file counts and modification times.
+        """Hash of the paths, sizes and modification times of all files of the named tables.
 
-        Two calls a table, however many files it has; any rewrite of an input changes it.
+        One Spark job lists the files without opening them, so a rewrite is noticed in any subfolder and at any size.
         """
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        parts = []
-        for name in names:
-            path = jvm.org.apache.hadoop.fs.Path(self.path(name))
-            fs = path.getFileSystem(conf)
-            if not fs.exists(path):
-                parts.append(f"{name}:missing")
-                continue
-            size = fs.getContentSummary(path)
-            changed = fs.getFileStatus(path).getModificationTime()
-            parts.append(f"{self.path(name)}:{size.getLength()}:{size.getFileCount()}:{changed}")
-        return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:16]
+        jvm, conf = self.spark.sparkContext._jvm, self.spark.sparkContext._jsc.hadoopConfiguration()
+        paths = {name: jvm.org.apache.hadoop.fs.Path(self.path(name)) for name in names}
+        found = [self.path(name) for name, path in paths.items() if path.getFileSystem(conf).exists(path)]
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(found) if found else None
+        state = files and files.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+        return hashlib.sha256(f"{self.root} {names} {found} {state}".encode()).hexdigest()[:16]
+
+
+class CatalogTables:
+    """Reads the tables of one catalog database by name, as they are at the time of the call."""
+
+    def __init__(self, spark: SparkSession, database: str):
+        self.spark, self.database = spark, database
+
+    def read(self, name: str, columns: list[str] | None = None) -> DataFrame:
+        table = f"{self.database}.{name}"
+        self.spark.catalog.refreshTable(table)  # it may have been replaced since this session read it
+        df = self.spark.table(table)
+        if name in SCHEMAS:
+            df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields])
+        return df.select(*columns) if columns else df
+
+    __call__ = read
