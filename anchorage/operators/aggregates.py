@@ -9,8 +9,7 @@ Aggregates and masks are written as Spark SQL expression text and turned into
 columns by one ``F.expr`` call each, which keeps building plans with a hundred
 aggregates cheap on the driver.
 
-Means and sums use exact decimal summation, so results do not depend on
-partitioning.  All aggregates are algebraic, so Spark computes them as partial
+Means and sums take doubles as stored, so their last digits may depend on the order of rows.  All aggregates are algebraic, so Spark computes them as partial
 aggregates before the shuffle.
 """
 

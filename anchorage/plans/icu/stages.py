@@ -39,7 +39,7 @@ def index_cohort(in_extubation: DataFrame, ages: DataFrame) -> DataFrame:
     """Stage 2: one anchor per distinct extubation, ranked within its admission.
 
     ``ext_num`` is the rank by time within ``hadm_id`` (ties share a rank),
-    computed over range partitions so no admission gathers in one task;
+    computed day by day so no admission gathers in one task;
     ``excluded`` is 1 for patients under 18 or for later extubations of an
     admission, and a missing age alone never excludes.  Excluded rows are kept.
     ``ages`` has ``hadm_id, age``.
