@@ -1,6 +1,6 @@
 """Aggregates over anchor-event pairs, each with its value for an empty window.
 
-An ``Agg`` builds its aggregate expression from an optional row mask: when
+An ``Agg`` names a function and the value it takes from each row.  Its expression can carry a row mask: when
 several feature blocks share one source and one join, each block's event filter
 becomes a mask on its own aggregates, so one scan and one join serve them all.
 ``empty`` is the final value for an anchor with no counted row (None = null).
@@ -16,7 +16,7 @@ aggregates before the shuffle.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Any, Callable
+from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -59,13 +59,24 @@ def below(column: str, limit: float) -> str:
 
 @dataclass(frozen=True, eq=False)
 class Agg:
+    """``function`` (avg, sum, min, max or count_distinct) of ``value``, divided by ``divisor`` if given."""
+
     name: str
-    build: Callable[[str | None], str]
+    function: str
+    value: str
     empty: Any = None
     dtype: str | None = None
+    divisor: float | None = None
+
+    def masked(self, mask: str | None = None) -> str:
+        """The value of a row, null for rows outside the mask."""
+        return self.value if mask is None else f"CASE WHEN {mask} THEN {self.value} END"
 
     def sql(self, mask: str | None = None) -> str:
-        e = self.build(mask)
+        value = self.masked(mask)
+        e = f"count(DISTINCT {value})" if self.function == "count_distinct" else f"{self.function}({value})"
+        if self.divisor is not None:
+            e = f"{e} / {sql_literal(self.divisor)}"
         return f"CAST({e} AS {self.dtype})" if self.dtype else e
 
     def expr(self, mask: str | None = None) -> Column:
@@ -80,16 +91,8 @@ class Agg:
         return F.expr(c).alias(self.name)
 
 
-def _m(value: str, mask: str | None) -> str:
-    return value if mask is None else f"CASE WHEN {mask} THEN {value} END"
-
-
-def _mean(value: str) -> str:
-    return f"avg(CAST({value} AS DOUBLE))"
-
-
-def _sum(value: str) -> str:
-    return f"sum(CAST({value} AS DOUBLE))"
+def _double(value: str) -> str:
+    return f"CAST({value} AS DOUBLE)"
 
 
 def _us(start: str, end: str) -> str:
@@ -99,90 +102,90 @@ def _us(start: str, end: str) -> str:
 def window_mean(name: str, col: str | None = None) -> Agg:
     """Unweighted mean of the non-null values; null when none."""
     src = sql_name(col or name)
-    return Agg(name, lambda m: _mean(_m(src, m)))
+    return Agg(name, "avg", _double(src))
 
 
 def fallback_mean(name: str, primary: str, backup: str) -> Agg:
     """Per row the primary reading, else the backup, then the mean."""
     v = f"coalesce({sql_name(primary)}, {sql_name(backup)})"
-    return Agg(name, lambda m: _mean(_m(v, m)))
+    return Agg(name, "avg", _double(v))
 
 
 def valid_range_mean(name: str, col: str, lo: float, hi: float) -> Agg:
     """Mean over values within ``[lo, hi]``; the row still counts elsewhere."""
     c = sql_name(col)
     v = f"CASE WHEN {c} BETWEEN {sql_literal(lo)} AND {sql_literal(hi)} THEN {c} END"
-    return Agg(name, lambda m: _mean(_m(v, m)))
+    return Agg(name, "avg", _double(v))
 
 
 def window_min(name: str, col: str | None = None) -> Agg:
     """The lowest value; null when none."""
     src = sql_name(col or name)
-    return Agg(name, lambda m: f"min({_m(src, m)})")
+    return Agg(name, "min", src)
 
 
 def window_total(name: str, col: str) -> Agg:
     """Total of the non-null values; 0 when none."""
     src = sql_name(col)
-    return Agg(name, lambda m: _sum(_m(src, m)), empty=0.0, dtype="double")
+    return Agg(name, "sum", _double(src), empty=0.0, dtype="double")
 
 
 def category_total(name: str, category: str, value: str, amount: str) -> Agg:
     """Total amount of rows whose category equals ``value`` exactly; 0 when none."""
     v = f"CASE WHEN {equals(category, value)} THEN {sql_name(amount)} END"
-    return Agg(name, lambda m: _sum(_m(v, m)), empty=0.0, dtype="double")
+    return Agg(name, "sum", _double(v), empty=0.0, dtype="double")
 
 
 def success_count(name: str, flag: str) -> Agg:
     """Number of successes (sum of a 0/1 flag); 0 when none."""
     f = sql_name(flag)
-    return Agg(name, lambda m: f"sum({_m(f, m)})", empty=0, dtype="bigint")
+    return Agg(name, "sum", f, empty=0, dtype="bigint")
 
 
 def failure_count(name: str, flag: str) -> Agg:
     """Number of failures (sum of 1 - flag); a null flag counts as neither."""
     v = f"1 - {sql_name(flag)}"
-    return Agg(name, lambda m: f"sum({_m(v, m)})", empty=0, dtype="bigint")
+    return Agg(name, "sum", v, empty=0, dtype="bigint")
 
 
 def horizon_flag(name: str, flag: str, time: str, anchor_time: str, hours: int) -> Agg:
     """1 if some row at or after T - hours has flag 1, else 0."""
     v = (f"CASE WHEN {sql_name(time)} >= {sql_name(anchor_time)} - INTERVAL {int(hours)} HOURS "
          f"THEN {sql_name(flag)} ELSE 0 END")
-    return Agg(name, lambda m: f"max({_m(v, m)})", empty=0, dtype="int")
+    return Agg(name, "max", v, empty=0, dtype="int")
 
 
 def exposure_flag(name: str) -> Agg:
     """1 if any event matched the anchor, else 0 (a semi-join kept as a column)."""
-    return Agg(name, lambda m: f"max({_m('1', m)})", empty=0, dtype="int")
+    return Agg(name, "max", "1", empty=0, dtype="int")
 
 
 def distinct_count(name: str, col: str) -> Agg:
     """Exact, case-sensitive number of distinct non-null values; 0 when none."""
     src = sql_name(col)
-    return Agg(name, lambda m: f"count(DISTINCT {_m(src, m)})", empty=0, dtype="bigint")
+    return Agg(name, "count_distinct", src, empty=0, dtype="bigint")
 
 
 def keyword_flag(name: str, col: str, word: str) -> Agg:
     """1 if some value contains ``word`` ignoring case, else 0."""
     v = f"CASE WHEN contains(lower({sql_name(col)}), {sql_literal(word.lower())}) THEN 1 ELSE 0 END"
-    return Agg(name, lambda m: f"max({_m(v, m)})", empty=0, dtype="int")
+    return Agg(name, "max", v, empty=0, dtype="int")
 
 
 def first_time(name: str, col: str) -> Agg:
     """The earliest time; null when none."""
     src = sql_name(col)
-    return Agg(name, lambda m: f"min({_m(src, m)})")
+    return Agg(name, "min", src)
 
 
 def total_duration(name: str, start: str, end: str, unit: str) -> Agg:
     """Sum of interval lengths in ``unit``, unclipped and unrounded; rows
     with a null end are skipped; null when nothing counts."""
     us = _us(sql_name(start), sql_name(end))
-    return Agg(name, lambda m: f"sum({_m(us, m)}) / {sql_literal(float(MICROS[unit]))}", dtype="double")
+    return Agg(name, "sum", us, dtype="double", divisor=float(MICROS[unit]))
 
 
 def clipped_duration(name: str, start: str, end: str, anchor_time: str, unit: str) -> Agg:
     """Sum of interval lengths cut off at T (a null end counts as T)."""
     us = _us(sql_name(start), f"least({sql_name(end)}, {sql_name(anchor_time)})")
-    return Agg(name, lambda m: f"sum({_m(us, m)}) / {sql_literal(float(MICROS[unit]))}", dtype="double")
+    return Agg(name, "sum", us, dtype="double", divisor=float(MICROS[unit]))

@@ -8,7 +8,7 @@ come from validity intervals and repeat an anchor when intervals overlap.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from anchorage.functions.time import rounded_elapsed
@@ -65,21 +65,42 @@ def feature_blocks() -> list:
             *B.invasive_ventilation_blocks()]
 
 
+def with_attributes(rows: DataFrame, read) -> DataFrame:
+    """``rows`` with the attributes of their admission, patient and stay."""
+    out = lookup_join(rows, read("admissions"), ["hadm_id"], {
+        "hypertension": "hypertension", "dm": "dm", "copd": "copd", "chf": "chf", "mi": "mi", "ckd": "ckd",
+        "leu": "leu", "st": "st", "ca": "ca", "ld": "ld", "charlson": "charlson_comorbidity_index", "age": "age",
+        "admission_type": "admission_type", "ethnicity": "ethnicity"})
+    out = lookup_join(out, read("patients"), ["subject_id"], ["gender", "anchor_year_group"])
+    return lookup_join(out, read("icustays"), ["stay_id"], ["sapsii", "intime"])
+
+
+def table_columns(names: list[str]) -> list[Column]:
+    """The named columns of the table, from joined attributes and block summaries."""
+    derived = {
+        "bmi": B.body_mass_index(F.col("weight"), F.col("height")),
+        "io_time": capped(rounded_elapsed("intime", B.T, "hour"), float(IO_TIME_CAP_HOURS)),
+        **{name: prefer_source(a, b) for name, (a, b) in _LAB_PREFERENCE.items()},
+    }
+    rsb, sf, rox = B.respiratory_ratios(F.col("resp_rate"), F.col("tidal_volume"), F.col("bg_so2"), F.col("bg_fio2"))
+    derived.update({"rsb": rsb, "spo2fio2ratio": sf, "rox_index": rox})
+    derived.update({c: F.col(f"bg_{c}") for c in ("ph", "pao2", "paco2", "fio2", "pao2fio2ratio", "so2", "baseexcess",
+                                                  "aado2", "totalco2", "sodium", "lactate")})
+    cols = []
+    for c in names:
+        e = derived.get(c, F.col(c))
+        cols.append((F.coalesce(e, F.lit(0)) if c in _ZERO_WHEN_MISSING else e).alias(c))
+    return cols
+
+
 def feature_table(cohort: DataFrame, labels: DataFrame, read) -> DataFrame:
     """Assemble the wide table from the stored cohort and labels.
 
     ``read(name, columns)`` reads a study table.  All included anchors appear,
     those without a stay with null stay-level features.
     """
-    co = included(cohort).select(*KEY_COLUMNS)
     anchors = stay_anchors(cohort)
-    admissions = read("admissions")
-    attrs = lookup_join(co, admissions, ["hadm_id"], {
-        "hypertension": "hypertension", "dm": "dm", "copd": "copd", "chf": "chf", "mi": "mi", "ckd": "ckd",
-        "leu": "leu", "st": "st", "ca": "ca", "ld": "ld", "charlson": "charlson_comorbidity_index", "age": "age",
-        "admission_type": "admission_type", "ethnicity": "ethnicity"})
-    attrs = lookup_join(attrs, read("patients"), ["subject_id"], ["gender", "anchor_year_group"])
-    attrs = lookup_join(attrs, read("icustays"), ["stay_id"], ["sapsii", "intime"])
+    attrs = with_attributes(included(cohort).select(*KEY_COLUMNS), read)
     stay_intervals = read("stay_intervals")
     stay_events = read("stay_events")
     # Anchors can share a stay and a time; each part has their values once, so that they do not multiply.
@@ -97,27 +118,7 @@ def feature_table(cohort: DataFrame, labels: DataFrame, read) -> DataFrame:
     attrs = attrs.select("*", admission)
     parts = [(sofa, ["stay_id", B.T]), (weight, ["stay_id", B.T]), (height, ["stay_id"]), (summary, ["stay_id"]),
              (label_cols, ["stay_id", "admission"])]
-    derived = {
-        "bmi": B.body_mass_index(F.col("weight"), F.col("height")),
-        "io_time": capped(rounded_elapsed("intime", "extubate_time", "hour"), float(IO_TIME_CAP_HOURS)),
-        **{name: prefer_source(a, b) for name, (a, b) in _LAB_PREFERENCE.items()},
-    }
-    rsb, sf, rox = B.respiratory_ratios(F.col("resp_rate"), F.col("tidal_volume"), F.col("bg_so2"), F.col("bg_fio2"))
-    derived.update({"rsb": rsb, "spo2fio2ratio": sf, "rox_index": rox})
-    renamed_bg = {c: f"bg_{c}" for c in ("ph", "pao2", "paco2", "fio2", "pao2fio2ratio", "so2", "baseexcess",
-                                         "aado2", "totalco2", "sodium", "lactate")}
-    cols = []
-    for c in FEATURE_TABLE_COLUMNS:
-        if c in derived:
-            e = derived[c]
-        elif c in renamed_bg:
-            e = F.col(renamed_bg[c])
-        else:
-            e = F.col(c)
-        if c in _ZERO_WHEN_MISSING:
-            e = F.coalesce(e, F.lit(0))
-        cols.append(e.alias(c))
-    return assemble_features(attrs, parts, cols)
+    return assemble_features(attrs, parts, table_columns(FEATURE_TABLE_COLUMNS))
 
 
 def missingness(features: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from anchorage.plans.icu.features import FEATURE_COLUMNS
@@ -30,13 +30,17 @@ _LATER = {"height", "bmi"}
 MODEL_FEATURES = [c for c in FEATURE_COLUMNS if c not in _TEXT | _LATER] + ["male"]
 
 
+def male() -> Column:
+    """Gender as 1 or 0; null where it is neither M nor F."""
+    return F.when(F.col("gender") == "M", 1.0).when(F.col("gender") == "F", 0.0)
+
+
 def training_rows(features: DataFrame) -> DataFrame:
     """One row per stay: label, fold and numeric features.
 
     A stay repeated by overlapping validity intervals is averaged into one row.
     """
-    rows = features.where(F.col("stay_id").isNotNull()).withColumn(
-        "male", F.when(F.col("gender") == "M", 1.0).when(F.col("gender") == "F", 0.0))
+    rows = features.where(F.col("stay_id").isNotNull()).withColumn("male", male())
     label = F.when(F.col("time_to_reintubation").isNotNull(), 1).otherwise(0)
     agg = rows.groupBy("stay_id").agg(
         F.first("hadm_id", ignorenulls=True).alias("hadm_id"),
@@ -80,14 +84,18 @@ def out_of_fold_scores(rows: DataFrame, features: list[str]) -> DataFrame:
 def train_failure_model(features: DataFrame, store: TableStore) -> DataFrame:
     """Store out-of-fold scores, the final model and its feature list; return the scores."""
     rows = store.write(training_rows(features), "failure_model_rows")
+    scores = store.write(out_of_fold_scores(rows, _usable(rows, MODEL_FEATURES)), "failure_model_scores")
+    store_final_model(rows, store)
+    return scores
+
+
+def store_final_model(rows: DataFrame, store: TableStore) -> PipelineModel:
+    """Fit the final model on all ``rows``, store it with its feature list, and return the stored one."""
     usable = _usable(rows, MODEL_FEATURES)
-    scores = store.write(out_of_fold_scores(rows, usable), "failure_model_scores")
-    final: PipelineModel = _pipeline(usable).fit(rows)
-    final.write().overwrite().save(store.path("failure_model"))
-    spark = features.sparkSession
-    listing = spark.createDataFrame([(i + 1, c) for i, c in enumerate(usable)], "position int, feature string")
+    _pipeline(usable).fit(rows).write().overwrite().save(store.path("failure_model"))
+    listing = rows.sparkSession.createDataFrame([(i + 1, c) for i, c in enumerate(usable)], "position int, feature string")
     store.write(listing, "failure_model_features")
-    return scores
+    return PipelineModel.load(store.path("failure_model"))
 
 
 def extubation_failure_model(spark: SparkSession, root: str) -> DataFrame:
