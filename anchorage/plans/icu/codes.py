@@ -17,6 +17,7 @@ EXTUBATION_CODE = 227194
 INTUBATION_CODE = 224385
 EXTUBATION = "Extubation"
 INTUBATION = "Intubation"
+UNPLANNED_EXTUBATIONS = ("Unplanned Extubation (patient-initiated)", "Unplanned Extubation (non-patient initiated)")
 
 # Study parameters: adult cut-off, feature lookback, reintubation horizon.
 MIN_AGE = 18

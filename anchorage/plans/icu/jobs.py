@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from anchorage.operators.sets import union_sources
 from anchorage.plans.icu import audits
 from anchorage.plans.icu import blocks as B
-from anchorage.plans.icu import stages
+from anchorage.plans.icu import stages, ventilation
+from anchorage.plans.icu.characteristics import characteristics
 from anchorage.plans.icu.codes import NIV_OR_HIGHFLOW_STATUSES
 from anchorage.plans.icu.data import IcuData, included
 from anchorage.plans.icu.features import feature_table, missingness
@@ -276,6 +277,24 @@ def predictor_discrimination(spark: SparkSession, root: str) -> DataFrame:
     return discrimination(extubation_feature_table(spark, root))
 
 
+def cohort_characteristics_by_outcome(spark: SparkSession, root: str) -> DataFrame:
+    """Every pre-extubation feature compared between extubations with and without reintubation."""
+    return characteristics(extubation_feature_table(spark, root))
+
+
+def ventilator_free_days(spark: SparkSession, root: str) -> DataFrame:
+    """Days alive without invasive ventilation in the 28 days after it first starts, per admission."""
+    data = IcuData(spark, root)
+    return ventilation.ventilator_free_days(data.read("ventilation_durations"), data.read("icustays"), data.read("admissions"))
+
+
+def unplanned_extubation_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Unplanned extubations per 1,000 ventilated days, by care unit and period."""
+    data = IcuData(spark, root)
+    return ventilation.unplanned_extubation_rates(
+        data.in_extubation, data.read("ventilation_durations"), data.read("icustays"), data.read("patients"))
+
+
 def source_table_check(spark: SparkSession, root: str) -> DataFrame:
     """Counts of repeated rows, unknown or contradictory ids and reversed periods in every source table."""
     data = IcuData(spark, root)

@@ -439,6 +439,52 @@ WINDOW_COVERAGE_BY_SOURCE_SQL = COHORT_CTES + """
 SELECT source, anchors, with_readings, with_readings / anchors AS share FROM c
 """
 
+_VENTILATION_CTE = """
+, periods AS (
+    SELECT i.hadm_id, i.stay_id, v.starttime AS s, COALESCE(v.endtime, i.outtime) AS e
+    FROM ventilation_durations v JOIN icustays i ON v.stay_id = i.stay_id
+    WHERE v.ventilation_status = 'InvasiveVent' AND COALESCE(v.endtime, i.outtime) > v.starttime
+)
+"""
+
+
+def _covered(source: str, key: str) -> str:
+    """Merges overlapping periods into islands and adds up their lengths."""
+    return f"""
+    SELECT {key}, SUM(EPOCH_US(e) - EPOCH_US(s)) / 86400000000.0 AS days FROM (
+        SELECT {key}, island, MIN(s) AS s, MAX(e) AS e FROM (
+            SELECT *, SUM(CASE WHEN s <= reached THEN 0 ELSE 1 END) OVER (PARTITION BY {key} ORDER BY s, e, n) AS island FROM (
+                SELECT *, MAX(e) OVER (PARTITION BY {key} ORDER BY s, e, n ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reached
+                FROM (SELECT *, ROW_NUMBER() OVER () AS n FROM {source}))) GROUP BY {key}, island) GROUP BY {key}"""
+
+
+VENTILATOR_FREE_DAYS_SQL = COHORT_CTES + _VENTILATION_CTE + f"""
+, starts AS (SELECT hadm_id, MIN(s) AS vent_start FROM periods GROUP BY hadm_id)
+, early AS (
+    SELECT p.hadm_id, p.s, LEAST(p.e, t.vent_start + INTERVAL 28 DAY) AS e FROM periods p JOIN starts t ON p.hadm_id = t.hadm_id
+    WHERE p.s < t.vent_start + INTERVAL 28 DAY
+)
+, covered AS ({_covered("early", "hadm_id")})
+SELECT t.hadm_id, t.vent_start, c.days AS ventilated_days,
+    CASE WHEN a.deathtime <= t.vent_start + INTERVAL 28 DAY THEN 1 ELSE 0 END AS died,
+    CASE WHEN a.deathtime <= t.vent_start + INTERVAL 28 DAY THEN 0.0 ELSE 28 - c.days END AS ventilator_free_days
+FROM starts t JOIN covered c ON t.hadm_id = c.hadm_id LEFT JOIN admissions a ON t.hadm_id = a.hadm_id
+"""
+
+UNPLANNED_EXTUBATION_RATES_SQL = COHORT_CTES + _VENTILATION_CTE + f"""
+, removed AS (SELECT DISTINCT hadm_id, stay_id, charttime FROM in_extubation WHERE procedure LIKE 'Unplanned Extubation%')
+, counted AS (
+    SELECT stay_id, days, 0 AS unplanned, 0 AS reintubated FROM ({_covered("periods", "stay_id")})
+    UNION ALL
+    SELECT stay_id, 0, 1, CASE WHEN EXISTS (SELECT 1 FROM in_extubation t WHERE t.procedure = 'Intubation' AND t.hadm_id = r.hadm_id
+        AND t.charttime > r.charttime AND t.charttime <= r.charttime + INTERVAL 28 DAY) THEN 1 ELSE 0 END FROM removed r
+)
+SELECT i.first_careunit, p.anchor_year_group, SUM(days) AS ventilation_days, CAST(SUM(unplanned) AS BIGINT) AS unplanned,
+    CAST(SUM(reintubated) AS BIGINT) AS reintubated, 1000 * SUM(unplanned) / NULLIF(SUM(days), 0) AS rate
+FROM counted c LEFT JOIN icustays i ON c.stay_id = i.stay_id LEFT JOIN patients p ON i.subject_id = p.subject_id
+GROUP BY i.first_careunit, p.anchor_year_group
+"""
+
 REFERENCE_SQL = {
     "extubation_procedure_events": EXTUBATION_PROCEDURE_EVENTS_SQL,
     "extubation_cohort": EXTUBATION_COHORT_SQL,
@@ -484,4 +530,6 @@ REFERENCE_SQL = {
     "patient_recurrence_counts": PATIENT_RECURRENCE_COUNTS_SQL,
     "outcome_rates_by_careunit": OUTCOME_RATES_BY_CAREUNIT_SQL,
     "window_coverage_by_source": WINDOW_COVERAGE_BY_SOURCE_SQL,
+    "ventilator_free_days": VENTILATOR_FREE_DAYS_SQL,
+    "unplanned_extubation_rates": UNPLANNED_EXTUBATION_RATES_SQL,
 }

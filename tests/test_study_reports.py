@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from anchorage.operators.coverage import covered_time
 from anchorage.operators.rank import totals_below
 from anchorage.plans.icu import jobs
 from anchorage.plans.icu.codes import EXTUBATION, INTUBATION
@@ -86,3 +87,34 @@ def test_the_last_earlier_height(spark, data_dir):
     for row in got:
         own = heights[(heights["subject_id"] == row["subject_id"]) & (heights["charttime"] < anchors[row["stay_id"]])].sort_values(["charttime", "amount"], ascending=[False, True])
         assert row["last_height"] == (own["amount"].iloc[0] if len(own) else None)
+
+
+def test_characteristics_equal_plain_statistics(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    table = jobs.extubation_feature_table(spark, root).where("stay_id is not null").toPandas()
+    event, rows = table["time_to_reintubation"].notna(), jobs.cohort_characteristics_by_outcome(spark, root).collect()
+    levels = {(r["feature"], r["level"]) for r in rows}
+    assert len(levels) == len(rows) and len({f for f, _ in levels}) == 106
+    for r in rows:
+        values = table[r["feature"]].dropna()
+        if r["level"] is None:
+            values = values.astype(float).round(6)
+        else:
+            values = (values.str.strip(" ").str.lower() == r["level"]).astype(float)
+            assert values.any()
+        for g, part in enumerate((values[~event], values[event])):
+            assert r[f"n{g}"] == len(part), r
+            for name, expected in (("mean", part.mean()), ("sd", part.std())):
+                got = r[f"{name}{g}"]
+                assert got is None if expected != expected else got == pytest.approx(expected, abs=1e-9), (r, name)
+        if None in (r["sd0"], r["sd1"]) or r["sd0"] == r["sd1"] == 0:
+            assert r["smd"] is None
+        else:
+            assert r["smd"] == pytest.approx((r["mean1"] - r["mean0"]) / ((r["sd0"] ** 2 + r["sd1"] ** 2) / 2) ** 0.5)
+
+
+def test_covered_time_by_hand(spark):
+    rows = [("a", 0, 30), ("a", 0, 30), ("a", 10, 20), ("a", 30, 31), ("a", 100, 101), ("b", 5, 5), ("b", 9, 3), ("c", 1, 60), (None, 2, 4), (None, 3, 5)]
+    periods = spark.createDataFrame([(k, at(s), at(e)) for k, s, e in rows], "k string, s timestamp_ntz, e timestamp_ntz")
+    got = {r["k"]: r["covered"] / 3.6e9 for r in covered_time(periods, ["k"], "s", "e").collect()}
+    assert got == {"a": 32.0, "c": 59.0, None: 3.0}
