@@ -63,7 +63,7 @@ def summarize_hours(moments: DataFrame, blocks: Sequence[Block], sources: Mappin
         if b.residual is not None:
             raise ValueError(f"block {b.name} tests events against T")
         groups.setdefault((b.source, b.on, b.time), []).append(b)
-    result = moments.withColumn("__hour", bucket_id(moment, 1))
+    base = result = moments.withColumn("__hour", bucket_id(moment, 1))
     for (source, on, time), members in groups.items():
         keys = [a for a, _ in on]
         masks = [b.where for b in members]
@@ -72,7 +72,7 @@ def summarize_hours(moments: DataFrame, blocks: Sequence[Block], sources: Mappin
             events = events.where(" OR ".join(f"({m})" for m in masks))
         sums = events.groupBy(*[F.col(e).alias(a) for a, e in on], bucket_id(time, 1).alias("__hour")).agg(
             *[p for b in members for agg in b.aggs for p in _partials(agg, b.where)])
-        asked = result.select(*keys, "__hour").where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])).distinct()
+        asked = base.select(*keys, "__hour").where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])).distinct()
         line = sums.withColumn("__asked", F.lit(False)).unionByName(asked.withColumn("__asked", F.lit(True)), allowMissingColumns=True)
         by_hour = Window.partitionBy(*keys).orderBy("__hour")
         found = []
