@@ -14,8 +14,9 @@ may still drown; a text is therefore also toxic if one sentence alone weighs mor
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -27,13 +28,16 @@ from anchorage.llm.linear_svm import balanced_cost, calibration, dual_coordinate
 ALIKE = 0.7  # words whose kernel is higher need only one landmark
 TYPICAL = 6.0  # least log-likelihood ratio of a landmark
 DECAY, SPREAD, LONGEST = 0.7, 8, 24  # weight of a step, widest subsequence, longest stretch of a word compared at once
-MAX_WORDS = 200_000  # words remembered by a task before it starts anew
+MAX_WORDS = 400_000  # words remembered by a task before it starts anew
+TEXTS = 500  # texts whose new words are compared together
 CLASSES = 32
 
-_SENTENCES = re.compile(rb"[.!?]+\s|\n")
+# Marks and the white space after them, or a line's end.  A pattern that begins with one set of characters is found fastest.
+_SENTENCES = re.compile(rb"[.!?\n](?:(?<=\n)|[.!?]*\s)")
+_SINGLE = re.compile(rb" \S \S ")  # in every text with spaced letters
 _SPACED = re.compile(rb"(?<!\S)(?:\S[ ]){3,}\S(?!\S)")
 # Marks around or inside a word are left out before it is compared.
-_MARKS = bytes(b for b in range(128) if not chr(b).isalnum())
+_MARKS = bytes(b for b in range(128) if not chr(b).isalnum() and b != 32)
 # Letters have a class each; other bytes share the remaining six.
 _CLASS = np.array([b - 97 if 97 <= b <= 122 else 26 + b % 6 for b in range(256)])
 
@@ -57,10 +61,11 @@ def subsequences(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def sentences(text: bytes | None) -> list[list[bytes]]:
-    """The distinct words of each sentence; the last list has the words whose letters stand spaced apart."""
+    """The distinct words of each sentence, without marks; the last list has the words whose letters stand spaced apart."""
     text = (text or b"").lower()
-    spaced = [found.group().replace(b" ", b"") for found in _SPACED.finditer(text)]
-    return [list(dict.fromkeys(words)) for words in [*map(bytes.split, _SENTENCES.split(text)), spaced] if words]
+    spaced = [found.group().replace(b" ", b"") for found in _SPACED.finditer(text)] if _SINGLE.search(text) else []
+    return [b" ".join(dict.fromkeys(words)).translate(None, _MARKS).split(b" ")
+            for words in [*map(bytes.split, _SENTENCES.split(text)), spaced] if words]
 
 
 class Kernel:
@@ -77,46 +82,90 @@ class Kernel:
         order = np.argsort(codes, kind="stable")
         self.landmark = np.repeat(np.arange(self.size), [len(weights) for _, weights in parts])[order]
         self.weight = np.concatenate([weights for _, weights in parts])[order]
-        self.starts = np.searchsorted(codes[order], np.arange(CLASSES**3 + 1))
+        self.found = np.bincount(codes, minlength=CLASSES**3)
+        self.starts = np.cumsum(self.found) - self.found
         self.seen: dict[bytes, np.ndarray | float] = {}
 
-    def _likeness(self, parts: list[bytes]) -> np.ndarray:
+    def likeness(self, parts: list[bytes]) -> np.ndarray:
+        """Kernels of ``parts``, which all have the same length, with each landmark."""
         codes, weights = subsequences(parts)
-        width, codes = codes.shape[1], codes.ravel()
-        found = self.starts[codes + 1] - self.starts[codes]
-        which = np.repeat(np.arange(len(codes)), found)
-        at = np.arange(len(which)) + np.repeat(self.starts[codes] - np.cumsum(found) + found, found)
-        sums = np.bincount(which // width * self.size + self.landmark[at], weights[which % width] * self.weight[at], len(parts) * self.size)
-        return sums.reshape(len(parts), self.size) ** 4
+        found = self.found[codes]
+        per_part, found, codes = found.sum(axis=1), found.ravel(), codes.ravel()
+        at = np.repeat(self.starts[codes] - np.cumsum(found) + found, found)
+        at += np.arange(len(at))
+        # All places are valid; "clip" spares numpy a slower check of each.
+        sums = np.repeat(np.tile(weights, len(parts)), found)
+        sums *= self.weight.take(at, mode="clip")
+        cells = self.landmark.take(at, mode="clip")
+        cells += np.repeat(np.arange(len(parts)) * self.size, per_part)
+        out = np.bincount(cells, sums, len(parts) * self.size).reshape(len(parts), self.size)
+        return np.square(np.square(out, out=out), out=out)
 
     def learn(self, words: set[bytes]) -> None:
         """Compute the kernels of new words; words that resemble no landmark have 0."""
         by_length: dict[int, list[tuple[bytes, bytes]]] = {}
+        stretched: dict[bytes, np.ndarray | float] = {}
         for word in words.difference(self.seen):
             self.seen[word] = 0.0
-            letters = word.translate(None, _MARKS)
+            if len(word) <= LONGEST:
+                if len(word) >= 3:
+                    by_length.setdefault(len(word), []).append((word, word))
+                continue
             # Very long words are compared in overlapping stretches.
-            for start in range(0, max(1, len(letters) - LONGEST // 2), LONGEST // 2):
-                part = letters[start:start + LONGEST]
-                if len(part) >= 3:
-                    by_length.setdefault(len(part), []).append((word, part))
-        new: dict[bytes, np.ndarray] = {}
+            stretched[word] = 0.0
+            for start in range(0, len(word) - LONGEST // 2, LONGEST // 2):
+                part = word[start:start + LONGEST]
+                by_length.setdefault(len(part), []).append((word, part))
         for pairs in by_length.values():
-            for start in range(0, len(pairs), 256):
-                chunk = pairs[start:start + 256]
-                likeness = self._likeness([part for _, part in chunk])
-                for k in np.flatnonzero(likeness.max(axis=1) > 0.01):
+            for start in range(0, len(pairs), 32):  # so few that the sums stay in the processor's cache
+                chunk = pairs[start:start + 32]
+                likeness = self.likeness([part for _, part in chunk])
+                values = likeness if self.weights is None else (likeness @ self.weights).tolist()
+                for k in np.flatnonzero(likeness.max(axis=1) > 0.01).tolist():
                     word = chunk[k][0]
-                    new[word] = np.maximum(new[word], likeness[k]) if word in new else likeness[k].copy()
-        self.seen.update(new if self.weights is None else {word: float(kernels @ self.weights) for word, kernels in new.items()})
-
-    def sentence_sums(self, text: bytes | None) -> list[tuple[np.ndarray | float, int]]:
-        """For each sentence the sum over its words, and their number."""
-        found = sentences(text)
-        if len(self.seen) > MAX_WORDS:
-            self.seen.clear()
-        self.learn({word for words in found for word in words})
-        return [(sum(map(self.seen.__getitem__, words)), len(words)) for words in found]
+                    if word in stretched:
+                        stretched[word] = np.maximum(stretched[word], likeness[k])
+                    else:
+                        self.seen[word] = values[k]
+        for word, kernels in stretched.items():
+            if np.ndim(kernels):
+                self.seen[word] = kernels if self.weights is None else float(kernels @ self.weights)
+
+    def sentence_sums(self, *texts: bytes | None) -> list[tuple[np.ndarray | float, int]]:
+        """For each sentence of ``texts`` the sum over its words, and their number."""
+        return [sums for found in self.sums_by_text(texts) for sums in found]
+
+    def sums_by_text(self, texts: Iterable[bytes | None]) -> Iterator[list[tuple[np.ndarray | float, int]]]:
+        """For each text its sentences' sums over their words, and the numbers of these."""
+        for some in batched(texts, TEXTS):
+            found = [sentences(text) for text in some]
+            if len(self.seen) > MAX_WORDS:
+                self.seen.clear()
+            self.learn({word for text in found for words in text for word in words})
+            for text in found:
+                yield [(sum(map(self.seen.__getitem__, words)), len(words)) for words in text]
+
+
+def _text_sums(landmarks: list[bytes], texts: Iterable[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
+    """For each text the kernels with ``landmarks`` summed over its sentences' words, and the number of these.
+
+    Each word is compared once, and only a few thousand words' kernels are held at a time.
+    """
+    number: defaultdict[bytes, int] = defaultdict()
+    number.default_factory = number.__len__
+    places = [np.array([number[word] for words in sentences(text) for word in words], np.int64) for text in texts]
+    sizes = np.array([len(at) for at in places])
+    at, text = np.concatenate(places), np.repeat(np.arange(len(places)), sizes)
+    sums, words, step = np.zeros((len(places), len(landmarks))), list(number), 4096
+    rows = list(sums)
+    for start in range(0, len(words), step):
+        kernel, some = Kernel(landmarks), words[start:start + step]
+        kernel.learn(set(some))
+        kernels = [kernel.seen[word] for word in some]
+        mine = np.flatnonzero((at >= start) & (at < start + step))
+        for which, k in zip(text[mine].tolist(), (at[mine] - start).tolist(), strict=True):
+            rows[which] += kernels[k]
+    return sums, sizes
 
 
 def _landmarks(sample: pd.DataFrame) -> list[bytes]:
@@ -135,23 +184,27 @@ def _landmarks(sample: pd.DataFrame) -> list[bytes]:
         if 3 <= len(word) <= LONGEST and n > max(1, chance):
             rated[word] = n * np.log(n / chance) - n + chance
     left = sorted((word for word in rated if rated[word] > TYPICAL), key=lambda word: (-rated[word], word))
-    chosen = []
-    while left:
-        chosen.append(left[0])
-        kernel = Kernel(left[:1])
-        kernel.learn(set(left))
-        left = [word for word in left[1:] if np.max(kernel.seen[word]) <= ALIKE**4]
+    if not left:
+        return []
+    chosen, kernel, free = [], Kernel(left), np.ones(len(left), bool)
+    for k, word in enumerate(left):
+        if free[k]:
+            chosen.append(word)
+            free &= kernel.likeness([word])[0] <= ALIKE**4
     return chosen
 
 
-def _evidence(kernel: Kernel, text: bytes | None, rate: float, offset: float) -> tuple[float, float]:
-    """The weight of the whole text, corrected for its length, and that of its weightiest sentence.
+def _evidence(kernel: Kernel, texts: Iterable[bytes | None], rate: float, offset: float) -> list[tuple[float, float]]:
+    """For each text its weight, corrected for its length, and that of its weightiest sentence.
 
     ``rate`` is what a word that resembles no insult weighs.
     """
-    sums = [(total + rate * n, n) for total, n in kernel.sentence_sums(text)]
-    whole = sum(weight for weight, _ in sums) / max(1, sum(n for _, n in sums)) ** 0.5
-    return whole + offset, max((weight for weight, _ in sums), default=0.0)
+    evidence = []
+    for found in kernel.sums_by_text(texts):
+        sums = [(total + rate * n, n) for total, n in found]
+        whole = sum(weight for weight, _ in sums) / max(1, sum(n for _, n in sums)) ** 0.5
+        evidence.append((whole + offset, max((weight for weight, _ in sums), default=0.0)))
+    return evidence
 
 
 def _margins(evidence: list[tuple[float, float]], bar: float) -> np.ndarray:
@@ -175,16 +228,15 @@ def _fit(sample: pd.DataFrame) -> bytes:
     values, vectors = np.linalg.eigh((own + own.T) / 2)
     white = vectors / np.sqrt(np.maximum(values, 0.05)) @ vectors.T
     rows = np.ones((fit.sum(), len(landmarks) + 2))
-    for row, text in zip(rows, sample["text"][fit], strict=True):
-        sums = kernel.sentence_sums(text)
-        root = max(1, sum(n for _, n in sums)) ** 0.5
-        row[:-2] = (np.zeros(len(landmarks)) + sum(total for total, _ in sums)) / root @ white
-        row[-2] = root / 30  # about as large as the others
+    sums, sizes = _text_sums(landmarks, sample["text"][fit])
+    roots = np.sqrt(np.maximum(1, sizes))
+    rows[:, :-2] = sums / roots[:, None] @ white
+    rows[:, -2] = roots / 30  # about as large as the others
     weights = dual_coordinate_descent([(np.arange(rows.shape[1]), row) for row in rows], np.where(labels[fit] == 1, 1, -1),
                                       rows.shape[1], balanced_cost(labels[fit], 1.0))
     combined, rate, offset = white @ weights[:-2], weights[-2] / 30, weights[-1]
     kernel = Kernel(landmarks, combined)
-    evidence = np.array([_evidence(kernel, text, rate, offset) for text in sample["text"]])
+    evidence = np.array(_evidence(kernel, sample["text"], rate, offset))
     bar = max(1.0, np.quantile(evidence[fit & (labels != 1), 1], 0.99))
     apart = ~fit if len(set(labels[~fit])) == 2 else fit
     slope, shift = calibration(np.clip(_margins(evidence[apart], bar), -2, 2), labels[apart])
@@ -208,7 +260,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, max_examples: int = 10_0
         rate, offset, bar, slope, shift = numbers[-5:].tolist()
         kernel = Kernel(landmarks, numbers[:-5])
         for batch in batches:
-            margins = _margins([_evidence(kernel, text, rate, offset) for text in batch["text"]], bar)
+            margins = _margins(_evidence(kernel, batch["text"], rate, offset), bar)
             yield pd.DataFrame({"doc_id": batch["doc_id"].array, "score": 1 / (1 + np.exp(-np.clip(slope * margins + shift, -30, 30)))})
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").cast("binary").alias("text"))

@@ -268,6 +268,17 @@ def test_insults_count_wherever_they_stand(spark):
     assert toxic == {*range(0, 400, 4), 401}
 
 
+def test_new_words_of_many_texts_are_compared_together(monkeypatch):
+    rnd = random.Random(16)
+    # Made-up texts of words that occur once, a quarter of them with a mild insult.
+    texts = [" ".join("".join(rnd.choices("abcdefghij", k=rnd.randint(5, 10))) for _ in range(10)) + " nitwit" * (i % 4 == 0) for i in range(400)]
+    sample = pd.DataFrame({"doc_id": range(400), "text": [t.encode() for t in texts], "label": [int(i % 4 == 0) for i in range(400)]})
+    calls, real = [], toxicity.subsequences
+    monkeypatch.setattr(toxicity, "subsequences", lambda words: calls.append(len(words)) or real(words))
+    assert toxicity._fit(sample).startswith(b"nitwit\n")
+    assert len(calls) < 600 and sum(calls) >= 2 * 320 * 10
+
+
 def test_landmarks_cover_rare_families_of_insults():
     rnd = random.Random(13)
     # Made-up insults: one family with a hundred endings, and a rare word.
