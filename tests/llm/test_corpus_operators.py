@@ -6,6 +6,7 @@ All texts are made up for the tests, personal data and secrets included.
 import math
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -279,6 +280,24 @@ def test_new_words_of_many_texts_are_compared_together(monkeypatch):
     assert len(calls) < 600 and sum(calls) >= 2 * 320 * 10
 
 
+def test_few_texts_are_split_into_words_at_a_time():
+    encode, texts = tokens.word_encoder(tokens.tokenizer_file()), [f"{'some words ' * 200}{i % 9}" for i in range(4000)]
+    encode(texts[:9])
+    tracemalloc.start()
+    try:
+        ids = encode(texts)
+        assert tracemalloc.get_traced_memory()[1] < 40e6
+    finally:
+        tracemalloc.stop()
+    assert len(ids) == 4000
+
+
+def test_token_counts_equal_the_tokenizer_s():
+    texts = ["Two  words\n\tand 3,5 more.", "", None, "a\x01b \x01 c", "Größe ça và l'été", "x" * 300]
+    exact = Tokenizer.from_file(tokens.tokenizer_file())
+    assert tokens.word_counter(tokens.tokenizer_file())(texts) == [len(exact.encode(t or "", add_special_tokens=False).ids) for t in texts]
+
+
 def test_landmarks_cover_rare_families_of_insults():
     rnd = random.Random(13)
     # Made-up insults: one family with a hundred endings, and a rare word.
