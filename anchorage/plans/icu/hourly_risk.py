@@ -72,12 +72,13 @@ def hourly_features(hours: DataFrame, read) -> DataFrame:
     sources = B.block_sources(read)
     sources["ventilation_changes"] = ventilation_changes(read("ventilation_durations"))
     blocks = [b for b in feature_blocks() if b.name not in ("sbt", "vent_duration")] + _history_blocks()
-    rows = summarize_hours(hours, blocks, sources, B.T).withColumn(
-        "vent_duration", F.col("open_periods") * _epoch_hours(B.T) - F.col("open_since"))
     valid = B.valid_intervals(hours.select("stay_id", B.T), read("stay_intervals"))
     scores = [F.avg(F.when(F.col("kind") == "sofa", F.coalesce(c, F.lit(0)))).alias(c) for c in B.SOFA_COLUMNS]
     valid = valid.groupBy("stay_id", B.T).agg(*scores, F.avg(F.when(F.col("kind") == "weight", F.col("weight"))).alias("weight"))
-    known = with_attributes(rows, read).join(valid, ["stay_id", B.T], "left")
+    # Attributes come first, while rows are narrow; every source then asks for these hours, so they are made once.
+    attributed = cut_lineage(with_attributes(hours, read).join(valid, ["stay_id", B.T], "left"))
+    known = summarize_hours(attributed, blocks, sources, B.T).withColumn(
+        "vent_duration", F.col("open_periods") * _epoch_hours(B.T) - F.col("open_since"))
     columns = table_columns([c for c in MODEL_FEATURES if c != "male"])
     table = known.withColumn("height", F.lit(None).cast("double")).select("stay_id", B.T, male().alias("male"), *columns)
     return table.select("stay_id", B.T, *[F.col(c).cast("double").alias(c) for c in MODEL_FEATURES])

@@ -1,13 +1,16 @@
 """Hourly features against the anchor joins, ventilated hours by hand, and the quality of hourly scores."""
 
 import tempfile
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from anchorage.operators.blocks import summarize
+from anchorage.operators import aggregates as A
+from anchorage.operators.blocks import block, summarize
+from anchorage.operators.hourly import summarize_hours
+from anchorage.operators.temporal import TimeWindow
 from anchorage.plans.icu import blocks as B
 from anchorage.plans.icu import jobs
 from anchorage.plans.icu.features import feature_blocks
@@ -32,6 +35,28 @@ def test_ventilated_hours_by_hand(spark, table_dir):
     assert sorted((r["stay_id"], r[B.T].hour) for r in got) == [(1, 4), (1, 5), (1, 6), (1, 11), (1, 12), (3, 2)]
 
 
+def test_bounded_windows_cross_midnight_and_leave_unasked_hours_out(spark):
+    def at(day, hour, minute=0):
+        return datetime(2131, 3, day, hour, minute)
+
+    moments = spark.createDataFrame([(1, at(5, 0)), (1, at(5, 2)), (1, at(5, 2)), (1, at(6, 1)), (2, at(5, 0)), (None, at(5, 0))],
+                                    "k int, t timestamp_ntz")
+    rows = [(1, at(4, 1), 100.0), (1, at(4, 20), 1.0), (1, at(4, 22, 30), 2.0), (1, at(4, 23, 59), None), (1, at(5, 0), 6.0),
+            (1, at(5, 2), 50.0), (1, None, 9.0), (None, at(4, 23), 9.0)]
+    events = spark.createDataFrame(rows, "k int, time timestamp_ntz, v double")
+    blocks = [block(f"b{n}", "events", ["k"], "time", TimeWindow.lookback(timedelta(hours=n)),
+                    [A.window_mean(f"mean{n}", "v"), A.window_total(f"total{n}", "v"), A.distinct_count(f"values{n}", "v")]) for n in (4, 24)]
+    found = summarize_hours(moments, blocks, {"events": events}, "t")
+    key = lambda r: (r[0] is None, r[0] or 0, r[1])
+    assert sorted((tuple(r) for r in found.collect()), key=key) == [
+        (1, at(5, 0), 1.5, 3.0, 2, pytest.approx(103 / 3), 103.0, 3),
+        (1, at(5, 2), 4.0, 8.0, 2, 3.0, 9.0, 3), (1, at(5, 2), 4.0, 8.0, 2, 3.0, 9.0, 3),
+        (1, at(6, 1), None, 0.0, 0, 50.0, 50.0, 1),
+        (2, at(5, 0), None, 0.0, 0, None, 0.0, 0), (None, at(5, 0), None, 0.0, 0, None, 0.0, 0)]
+    # A window function would slide over every hour of a patient, asked for or not.
+    assert "Window" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_sliding_windows_equal_the_anchor_joins(spark, data_dir):
     read = Tables(spark, f"{data_dir}/sf0.01").read
     hours = ventilated_hours(read("ventilation_durations"), read("icustays"))
